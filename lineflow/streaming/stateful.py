@@ -1,0 +1,124 @@
+"""Per-key running state on streams, emitting one row for every input row.
+
+A streaming ``groupBy().count()`` emits one row per changed key per
+micro-batch, and row-frame windows are not allowed on streams. These
+operators use ``applyInPandasWithState`` instead: Spark shuffles each
+micro-batch by key, hands every key's rows to a Python function as Arrow
+batches together with the key's state, and keeps that state in the
+checkpointed state store, so a restarted query continues where it stopped.
+
+Order is micro-batch order, then ``seq`` within a batch. The running values
+are computed with ``cumsum`` over a key's rows of one batch, never with a
+Python loop per row. A key's rows in one micro-batch are bounded by the
+source's per-trigger limit (``maxFilesPerTrigger``), which is what bounds
+the work of one task when a key is hot.
+
+The state functions are built as closures that use only pandas and numpy, so
+Python workers can run them without importing this package.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+COUNT_OUTPUT = "seq long, word string, cnt long"
+COUNT_STATE = "cnt long"
+
+SALES_OUTPUT = (
+    "seq long, month string, category string, first_category string, first_product string, "
+    "profit_sum long, cnt long"
+)
+SALES_STATE = "profit_sum long, cnt long, first_category string, first_product string"
+
+
+def _count_step(order: str):
+    def step(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        start = state.get[0] if state.exists else 0
+        counts = start + np.arange(1, len(rows) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        yield pd.DataFrame({"seq": rows[order].to_numpy(dtype="int64"), "word": key[0], "cnt": counts})
+
+    return step
+
+
+def running_count_stream(words: DataFrame, key: str = "word", order: str = "seq") -> DataFrame:
+    """``seq, word, cnt`` for every row: the running count of its exact word."""
+    return (
+        words.select(order, key)
+        .groupBy(key)
+        .applyInPandasWithState(_count_step(order), COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def _sales_step(init_sum: int, init_count: int):
+    def step(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            base_sum, base_cnt, first_category, first_product = state.get
+        else:
+            base_sum, base_cnt = init_sum, init_count
+            first_category, first_product = rows["category"].iloc[0], rows["product"].iloc[0]
+        sums = base_sum + rows["profit"].to_numpy(dtype="int64").cumsum()
+        counts = base_cnt + np.arange(1, len(rows) + 1, dtype="int64")
+        state.update((int(sums[-1]), int(counts[-1]), first_category, first_product))
+        yield pd.DataFrame(
+            {
+                "seq": rows["seq"].to_numpy(dtype="int64"),
+                "month": key[0],
+                "category": rows["category"].to_numpy(),
+                "first_category": first_category,
+                "first_product": first_product,
+                "profit_sum": sums,
+                "cnt": counts,
+            }
+        )
+
+    return step
+
+
+def running_sales_stream(sales: DataFrame, init_sum: int = 0, init_count: int = 0) -> DataFrame:
+    """Per month and for every valid sales row: running profit sum and count.
+
+    Carries the row's own category, and the month's first category and
+    product, so the sum, reduce, fold and average forms are projections.
+    """
+    return (
+        sales.select("seq", "month", "category", "product", "profit")
+        .groupBy("month")
+        .applyInPandasWithState(
+            _sales_step(init_sum, init_count), SALES_OUTPUT, SALES_STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+
+
+def as_running_sum(state_rows: DataFrame) -> DataFrame:
+    return state_rows.select(
+        "seq", "month", state_rows.first_category.alias("category"), state_rows.first_product.alias("product"), "profit_sum"
+    )
+
+
+def as_running_reduce(state_rows: DataFrame) -> DataFrame:
+    return state_rows.select(
+        "seq",
+        "month",
+        state_rows.first_category.alias("category"),
+        state_rows.first_product.alias("product"),
+        "profit_sum",
+        "cnt",
+    )
+
+
+def as_running_fold(state_rows: DataFrame) -> DataFrame:
+    return state_rows.select("seq", "month", "category", "profit_sum", "cnt")
+
+
+def as_running_average(state_rows: DataFrame) -> DataFrame:
+    return state_rows.select("seq", "month", "cnt", (state_rows.profit_sum / state_rows.cnt).alias("avg_profit"))
