@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lineflow.operators import records
 from lineflow.operators.aggregates import key_summary, prefix_word_count
-from lineflow.plans.reference_sql import sql_ints
+from lineflow.plans.reference_sql import sql_ints, sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
 from lineflow.streaming import stateful
@@ -501,3 +501,54 @@ FEED_PREFIX_TOTALS_SQL = (
     "SELECT line AS word, count(*)::BIGINT AS cnt FROM feed_lines "
     "WHERE line IS NOT NULL AND starts_with(line, 'N') GROUP BY line"
 )
+
+
+# --- fan-out of one read to independent sinks ------------------------------------
+
+
+def sales_fan_out_job(lines: DataFrame, raw: str, valid: str, quarantine: str, checkpoint: str, until_done: bool = True):
+    """One read of sales lines feeding three sinks in one job.
+
+    ``raw`` archives every line with its seq, ``valid`` stores the parsed
+    valid records, ``quarantine`` the rejected lines. Each micro-batch is read
+    once and persisted while the three writers consume it.
+    """
+    parsed = records.parse_sales(lines, keep=("seq", "line"))
+    routes = {
+        "raw": _append_parquet(raw, ["seq", "line"]),
+        "valid": lambda b, i: _append_parquet(valid, ["seq", "month", "category", "product", "profit"])(b.where("valid"), i),
+        "quarantine": lambda b, i: _append_parquet(quarantine, ["seq", "line"])(b.where(~F.col("valid")), i),
+    }
+    return _foreach(parsed, routed_batches(routes), checkpoint, until_done)
+
+
+def stream_fan_out_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Fan profit_lines out to three sinks; returns ``branch, rows`` written per sink."""
+    work = run_folder(spark, "fan-out")
+    sales_fan_out_job(stream_table(spark, folder, "profit_lines"), work + "/raw", work + "/valid", work + "/quarantine", work + "/checkpoint")
+    counts = [
+        read_batches(spark, work + "/" + name, schema).select(F.lit(branch).alias("branch"))
+        for branch, name, schema in [
+            ("raw", "raw", "seq long, line string"),
+            ("valid", "valid", "seq long, month string, category string, product string, profit int"),
+            ("invalid", "quarantine", "seq long, line string"),
+        ]
+    ]
+    rows = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return rows.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def text_lines_job(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int | None = None, until_done: bool = True):
+    """Store every line of the text files landing in ``folder`` as ``value`` rows."""
+    from lineflow.sources.text import stream_text_scan
+
+    lines = stream_text_scan(spark, folder, files_per_trigger)
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
+    return _start(writer, until_done)
+
+
+FAN_OUT_SQL = f"""
+SELECT 'raw' AS branch, count(*)::BIGINT AS rows FROM profit_lines
+UNION ALL SELECT 'valid', count(*)::BIGINT FROM {sql_sales()} WHERE valid
+UNION ALL SELECT 'invalid', count(*)::BIGINT FROM {sql_sales()} WHERE NOT valid
+"""
