@@ -23,11 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Files one micro-batch takes from a landing folder by default. It bounds the
+# rows a single hot key can bring into one task of a stateful step.
+FILES_PER_TRIGGER = 32
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream read of table ``name``: every Parquet file that lands for it, once.
 
