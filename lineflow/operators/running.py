@@ -54,9 +54,34 @@ def running_totals(
     ``init_sums`` and ``init_count`` seed the accumulators (a fold that does
     not start from zero). All input columns are kept.
     """
+    rows, _ = running_parts(df, key, order, sums, count, firsts, block, init_sums, init_count)
+    return rows
+
+
+def running_parts(
+    df: DataFrame,
+    key: str,
+    order: str = "seq",
+    sums: dict[str, str] | None = None,
+    count: str | None = "cnt",
+    firsts: dict[str, str] | None = None,
+    block: int = DEFAULT_BLOCK,
+    init_sums: dict[str, int] | None = None,
+    init_count: int = 0,
+    base: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Running rows plus the final totals per key, optionally continuing ``base``.
+
+    ``base`` holds earlier totals, one row per key with the output names of
+    ``sums``, ``count`` and ``firsts``; its values are added before every row
+    of the key and its first-row values win. The second result has the same
+    columns as ``base``: the totals after the last row of each key (``base``
+    keys without rows here are not included).
+    """
     sums = dict(sums or {})
     firsts = dict(firsts or {})
     init_sums = dict(init_sums or {})
+    count_name = count or "_cnt"
     cols = df.columns
 
     staged = df.withColumn(_BLK, block_of(order, block))
@@ -81,13 +106,42 @@ def running_totals(
     if firsts:
         offset_exprs.append(F.first("_bf").over(w_upto).alias("_first"))
     offsets = blocks.select(key, _BLK, *offset_exprs)
+    if base is not None:
+        # Earlier totals: one row per key, joined to one row per (key, block).
+        prior = base.select(
+            F.col(key),
+            *[F.col(o).alias(f"_p_{o}") for o in sums],
+            F.col(count_name).alias("_p_cnt"),
+            *([F.struct(*[F.col(o) for o in firsts]).alias("_p_first")] if firsts else []),
+        )
+        offsets = offsets.join(prior, key, "left").select(
+            key,
+            _BLK,
+            *[(F.col(f"_os_{o}") + F.coalesce(F.col(f"_p_{o}"), F.lit(0))).alias(f"_os_{o}") for o in sums],
+            (F.col("_oc") + F.coalesce(F.col("_p_cnt"), F.lit(0))).alias("_oc"),
+            *([F.coalesce(F.col("_p_first"), F.col("_first")).alias("_first")] if firsts else []),
+        )
 
     joined = local.join(offsets, [key, _BLK], "inner")
     out_exprs = [(F.col(f"_ls_{o}") + F.col(f"_os_{o}")).alias(o) for o in sums]
     if count:
         out_exprs.append((F.col("_lc") + F.col("_oc")).alias(count))
     out_exprs += [F.col(f"_first.{o}").alias(o) for o in firsts]
-    return joined.select(*cols, *out_exprs)
+    rows = joined.select(*cols, *out_exprs)
+
+    last_block = Window.partitionBy(key).orderBy(F.col(_BLK).desc())
+    totals = (
+        offsets.join(blocks, [key, _BLK], "inner")
+        .withColumn("_rank", F.row_number().over(last_block))
+        .where("_rank = 1")
+        .select(
+            key,
+            *[(F.col(f"_os_{o}") + F.col(f"_bs_{o}")).alias(o) for o in sums],
+            (F.col("_oc") + F.col("_bc")).alias(count_name),
+            *[F.col(f"_first.{o}").alias(o) for o in firsts],
+        )
+    )
+    return rows, totals
 
 
 def running_count(words: DataFrame, key: str = "word", order: str = "seq", block: int = DEFAULT_BLOCK) -> DataFrame:

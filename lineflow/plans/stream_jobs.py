@@ -13,6 +13,8 @@ a fresh run folder, and return its result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from lineflow.operators.aggregates import key_summary, prefix_word_count
 from lineflow.plans.reference_sql import sql_ints, sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
-from lineflow.streaming import stateful
+from lineflow.operators.running import DEFAULT_BLOCK
+from lineflow.streaming.carried_totals import CarriedTotals, carried_totals_batches
 from lineflow.streaming.runner import batch_folder, drain, print_rows, routed_batches
 from lineflow.streaming.totals import latest_snapshot, run_totals
 from lineflow.workspace import run_folder
@@ -29,10 +32,6 @@ from lineflow.workspace import run_folder
 # --- stream building blocks --------------------------------------------------
 
 
-def valid_sales_stream(lines: DataFrame) -> DataFrame:
-    return records.valid_sales(lines)
-
-
 def _start(writer, until_done: bool):
     if until_done:
         drain(writer.trigger(availableNow=True).start())
@@ -73,32 +72,89 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- running aggregates as streams --------------------------------------------
 
 
-def running_count_job(words: DataFrame, output: str, checkpoint: str, until_done: bool = True):
-    """Append ``seq, word, cnt`` for every non-null line of a stream of lines."""
-    counted = stateful.running_count_stream(records.pair_with_one(words))
-    writer = counted.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", output), until_done)
+def carried_state(checkpoint: str) -> str:
+    """Where a job keeps its per-key totals: beside the checkpoint, tied to its batch ids."""
+    return checkpoint.rstrip("/") + "/carried_totals"
 
 
-SALES_FORMS = {
-    "sum": stateful.as_running_sum,
-    "reduce": stateful.as_running_reduce,
-    "fold": stateful.as_running_fold,
-    "avg": stateful.as_running_average,
-}
+def word_counts(checkpoint: str, block: int = DEFAULT_BLOCK) -> CarriedTotals:
+    return CarriedTotals(carried_state(checkpoint), "word", "seq", count="cnt", block=block)
 
 
-def running_sales_job(lines: DataFrame, form: str, output: str, checkpoint: str, until_done: bool = True):
-    """Append the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines."""
-    rows = SALES_FORMS[form](stateful.running_sales_stream(valid_sales_stream(lines)))
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", output), until_done)
+def month_totals(checkpoint: str, block: int = DEFAULT_BLOCK) -> CarriedTotals:
+    return CarriedTotals(
+        carried_state(checkpoint),
+        "month",
+        "seq",
+        sums={"profit_sum": "profit"},
+        count="cnt",
+        firsts={"first_category": "category", "first_product": "product"},
+        block=block,
+    )
+
+
+def _words(batch: DataFrame) -> DataFrame:
+    return records.pair_with_one(batch).select("seq", "word")
+
+
+def _sales(batch: DataFrame) -> DataFrame:
+    return records.valid_sales(batch)
+
+
+def as_running_sum(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum")
+
+
+def as_running_reduce(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum", "cnt"
+    )
+
+
+def as_running_fold(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", "category", "profit_sum", "cnt")
+
+
+def as_running_average(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", "cnt", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
+
+
+SALES_FORMS = {"sum": as_running_sum, "reduce": as_running_reduce, "fold": as_running_fold, "avg": as_running_average}
+
+
+def _store(path: str, project: Callable[[DataFrame], DataFrame]):
+    def route(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        project(rows).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+    return route
+
+
+def running_count_job(words: DataFrame, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK):
+    """Store ``seq, word, cnt`` for every non-null line of a stream of lines."""
+    run = carried_totals_batches(word_counts(checkpoint, block), _words, {"store": _store(output, lambda r: r)})
+    return _foreach(words, run, checkpoint, until_done)
+
+
+def running_sales_job(
+    lines: DataFrame, form: str, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK
+):
+    """Store the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines."""
+    run = carried_totals_batches(month_totals(checkpoint, block), _sales, {"store": _store(output, SALES_FORMS[form])})
+    return _foreach(lines, run, checkpoint, until_done)
+
+
+RUNNING_SCHEMAS = {
+    "sum": "seq long, month string, category string, product string, profit_sum long",
+    "reduce": "seq long, month string, category string, product string, profit_sum long, cnt long",
+    "fold": "seq long, month string, category string, profit_sum long, cnt long",
+    "avg": "seq long, month string, cnt long, avg_profit double",
+}
 
 
 def _running_over(spark: SparkSession, folder: str, form: str) -> DataFrame:
     work = run_folder(spark, f"running-{form}")
     running_sales_job(stream_table(spark, folder, "profit_lines"), form, work + "/out", work + "/checkpoint")
-    return spark.read.parquet(work + "/out")
+    return read_batches(spark, work + "/out", RUNNING_SCHEMAS[form])
 
 
 def stream_running_sum_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +181,7 @@ def stream_running_count_over(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per exact line of word_lines read as a stream."""
     work = run_folder(spark, "running-count")
     running_count_job(stream_table(spark, folder, "word_lines"), work + "/out", work + "/checkpoint")
-    return spark.read.parquet(work + "/out")
+    return read_batches(spark, work + "/out", "seq long, word string, cnt long")
 
 
 # --- average profit jobs with quarantine and console ----------------------------
@@ -142,36 +198,31 @@ def monthly_avg_profit_job(
 ):
     """Running monthly average profit of a stream of sales lines.
 
-    One pass: valid lines update the month state (by reduction, or by a fold
-    from zero; both give the same averages) and emit ``seq, month,
-    avg_profit``, which is printed and stored; invalid lines are stored in
-    ``quarantine`` with their seq.
+    One pass per micro-batch: valid lines continue their month's totals and
+    emit ``seq, month, avg_profit``, which is printed and stored; invalid
+    lines are stored in ``quarantine`` with their seq. The month totals are
+    carried either as a reduction (seeded by the month's first row) or as a
+    fold from a zero sum and count; both reach the same averages, so one
+    carried state serves both.
     """
-    parsed = records.parse_sales(lines, keep=("seq", "line"))
-    valid = parsed.where("valid").select("seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit"))
     if carry not in ("reduce", "fold"):
         raise ValueError(f"carry must be 'reduce' or 'fold', not {carry!r}")
-    # A reduction seeds the state with the first row; a fold starts from a zero
-    # sum and count. Both reach the same totals, so one state function serves.
-    state = stateful.running_sales_stream(valid, init_sum=0, init_count=0)
-    averages = stateful.as_running_average(state)
-    tagged = averages.select(
-        F.lit("avg").alias("route"), "seq", "month", "avg_profit", F.lit(None).cast("string").alias("line")
-    ).unionByName(
-        parsed.where(~F.col("valid")).select(
-            F.lit("invalid").alias("route"), "seq", F.lit(None).cast("string").alias("month"),
-            F.lit(None).cast("double").alias("avg_profit"), "line",
-        )
-    )
+
+    def averages(rows: DataFrame) -> DataFrame:
+        return rows.select("seq", "month", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
+
     routes = {
-        "store": lambda b, i: _append_parquet(output, ["seq", "month", "avg_profit"])(b.where("route = 'avg'"), i),
-        "quarantine": lambda b, i: _append_parquet(quarantine, ["seq", "line"])(b.where("route = 'invalid'"), i),
+        "store": _store(output, averages),
+        "quarantine": lambda batch, rows, i: _append_parquet(quarantine, ["seq", "line"])(
+            records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
+        ),
     }
     if console:
-        routes["console"] = lambda b, i: print_rows(
-            b.where("route = 'avg'"), F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
+        routes["console"] = lambda batch, rows, i: print_rows(
+            averages(rows), F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
         )
-    return _foreach(tagged, routed_batches(routes), checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint), _sales, routes)
+    return _foreach(lines, run, checkpoint, until_done)
 
 
 def _avg_over(spark: SparkSession, folder: str, carry: str) -> DataFrame:
@@ -211,32 +262,20 @@ def monthly_profit_sum_fanout_job(
     (first category and product of the month), and stores the same rows with
     their seq in ``table_output``. Invalid lines go to ``quarantine``.
     """
-    parsed = records.parse_sales(lines, keep=("seq", "line"))
-    valid = parsed.where("valid").select("seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit"))
-    sums = stateful.as_running_sum(stateful.running_sales_stream(valid))
-    empty = F.lit(None).cast("string")
-    tagged = sums.select(
-        F.lit("sum").alias("route"), "seq", "month", "category", "product", "profit_sum", empty.alias("line")
-    ).unionByName(
-        parsed.select(
-            F.when(F.col("valid"), F.lit("raw")).otherwise(F.lit("invalid")).alias("route"),
-            "seq", empty.alias("month"), empty.alias("category"), empty.alias("product"),
-            F.lit(None).cast("bigint").alias("profit_sum"), "line",
-        )
-    )
     sum_text = F.concat(
         F.lit("("), F.concat_ws(",", "month", "category", "product", F.col("profit_sum").cast("string")), F.lit(")")
     )
     routes = {
-        "text": lambda b, i: _append_text(text_output, sum_text)(b.where("route = 'sum'"), i),
-        "table": lambda b, i: _append_parquet(table_output, ["seq", "month", "category", "product", "profit_sum"])(
-            b.where("route = 'sum'"), i
+        "text": lambda batch, rows, i: _append_text(text_output, sum_text)(as_running_sum(rows), i),
+        "table": _store(table_output, as_running_sum),
+        "quarantine": lambda batch, rows, i: _append_parquet(quarantine, ["seq", "line"])(
+            records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
         ),
-        "quarantine": lambda b, i: _append_parquet(quarantine, ["seq", "line"])(b.where("route = 'invalid'"), i),
     }
     if console:
-        routes["console"] = lambda b, i: print_rows(b.where("route <> 'sum'"), F.col("line"))
-    return _foreach(tagged, routed_batches(routes), checkpoint, until_done)
+        routes["console"] = lambda batch, rows, i: print_rows(batch, F.col("line"))
+    run = carried_totals_batches(month_totals(checkpoint), _sales, routes)
+    return _foreach(lines, run, checkpoint, until_done)
 
 
 def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,11 +447,16 @@ def live_prefix_running_count_job(
     feed: DataFrame, output: str, checkpoint: str, prefix: str = "N", console: bool = True, until_done: bool = True
 ):
     """For every feed line starting with ``prefix``: its running count, printed and stored."""
-    counted = stateful.running_count_stream(records.pair_with_one(records.prefix_filter(feed, prefix)))
-    routes = {"store": _append_parquet(output)}
+
+    def matching(batch: DataFrame) -> DataFrame:
+        return _words(records.prefix_filter(batch, prefix))
+
+    routes = {"store": _store(output, lambda r: r)}
     if console:
-        routes["console"] = lambda b, i: print_rows(b, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")))
-    return _foreach(counted, routed_batches(routes), checkpoint, until_done)
+        routes["console"] = lambda batch, rows, i: print_rows(
+            rows, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
+        )
+    return _foreach(feed, carried_totals_batches(word_counts(checkpoint), matching, routes), checkpoint, until_done)
 
 
 def live_prefix_running_count_over(spark: SparkSession, folder: str) -> DataFrame:

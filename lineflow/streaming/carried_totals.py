@@ -1,0 +1,91 @@
+"""Running totals per key on a stream, computed in the JVM micro-batch by micro-batch.
+
+Each micro-batch is handled by ``foreachBatch`` with the same two-phase
+prefix sums as the table form (:func:`lineflow.operators.running.running_parts`),
+continued from the totals the previous batch left behind. So a hot key is
+split into ``seq`` blocks inside every batch, and no row passes through
+Python.
+
+The per-key totals live next to the output as one snapshot per batch,
+``<state>/version=<batch id>``. Batch ``n`` reads version ``n - 1`` and
+writes version ``n``; its output rows go to ``<output>/batch=<n>``. A batch
+that fails and is replayed with the same id reads the same version and
+overwrites its own outputs, so the job stays exactly-once with an
+at-least-once ``foreachBatch``. Old versions are kept; batch ids of one
+checkpoint are consecutive, which is what links version ``n`` to ``n - 1``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lineflow.operators.running import DEFAULT_BLOCK, running_parts
+
+
+def version_path(state: str, batch_id: int) -> str:
+    return f"{state.rstrip('/')}/version={batch_id}"
+
+
+def read_totals(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """Totals after batch ``batch_id``, or None before the first batch."""
+    if batch_id < 0:
+        return None
+    return spark.read.parquet(version_path(state, batch_id))
+
+
+class CarriedTotals:
+    """Running sums, count and first values per key, carried across micro-batches."""
+
+    def __init__(
+        self,
+        state: str,
+        key: str,
+        order: str = "seq",
+        sums: dict[str, str] | None = None,
+        count: str = "cnt",
+        firsts: dict[str, str] | None = None,
+        block: int = DEFAULT_BLOCK,
+    ):
+        self.state, self.key, self.order = state, key, order
+        self.sums, self.count, self.firsts, self.block = dict(sums or {}), count, dict(firsts or {}), block
+
+    def step(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Running rows of this batch; writes the key totals after it as version ``batch_id``."""
+        prior = read_totals(batch.sparkSession, self.state, batch_id - 1)
+        rows, totals = running_parts(
+            batch, self.key, self.order, self.sums, self.count, self.firsts, self.block, base=prior
+        )
+        if prior is not None:
+            untouched = prior.join(totals.select(self.key), self.key, "left_anti")
+            totals = totals.unionByName(untouched)
+        totals.write.mode("overwrite").parquet(version_path(self.state, batch_id))
+        return rows
+
+
+def carried_totals_batches(
+    carried: CarriedTotals,
+    prepare: Callable[[DataFrame], DataFrame],
+    routes: dict[str, Callable[[DataFrame, DataFrame, int], None]],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: running rows of ``prepare(batch)``, then every route.
+
+    Each route gets the persisted raw batch, the persisted running rows and
+    the batch id, and must write idempotently for that id.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = carried.step(prepare(batch), batch_id).persist()
+            try:
+                for route in routes.values():
+                    route(batch, rows, batch_id)
+            finally:
+                rows.unpersist()
+        finally:
+            batch.unpersist()
+
+    return run

@@ -38,16 +38,24 @@ def drain_to_parquet(stream: DataFrame, path: str, checkpoint: str, name: str |
 def print_rows(df: DataFrame, text: F.Column | None = None) -> None:
     """Print every row on the executors' standard output, one line per row.
 
-    Rendering happens in the JVM; each task prints its own partition, so
-    nothing is gathered on the driver.
+    Rows are rendered to text in the JVM and printed an Arrow batch at a time
+    by the task that holds them, so nothing is gathered on the driver.
     """
     rendered = df.select((text if text is not None else F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])).alias("v"))
 
-    def emit(rows):
-        for row in rows:
-            print(row[0])
+    def emit(batches):
+        import sys
 
-    rendered.foreachPartition(emit)
+        import pyarrow as pa
+
+        for batch in batches:
+            values = ["null" if v is None else v for v in batch.column(0).to_pylist()]
+            if values:
+                sys.stdout.write("\n".join(values) + "\n")
+                sys.stdout.flush()
+            yield pa.RecordBatch.from_pylist([], schema=pa.schema([("v", pa.string())]))
+
+    rendered.mapInArrow(emit, "v string").write.format("noop").mode("overwrite").save()
 
 
 def routed_batches(

@@ -69,9 +69,9 @@ def test_running_sales_stream_equals_batch(spark, scratch, form, chunks):
     land(landing, first, chunks)
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
     stream = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
-    stream_jobs.running_sales_job(stream(), form, out, chk)
+    stream_jobs.running_sales_job(stream(), form, out, chk, block=4)
     land(landing, second, chunks, start=100)
-    stream_jobs.running_sales_job(stream(), form, out, chk)
+    stream_jobs.running_sales_job(stream(), form, out, chk, block=4)
 
     sales = records.valid_sales(batch_of(spark, SALES))
     batch = {
@@ -80,7 +80,7 @@ def test_running_sales_stream_equals_batch(spark, scratch, form, chunks):
         "fold": running.running_fold,
         "avg": running.running_average,
     }[form](sales, block=2)
-    got = spark.read.parquet(out)
+    got = stream_jobs.read_batches(spark, out, stream_jobs.RUNNING_SCHEMAS[form])
     assert got.columns == batch.columns
     assert bag(got.collect()) == bag(batch.collect())
 
@@ -107,11 +107,11 @@ def test_running_count_stream_equals_batch(spark, scratch, chunks):
     landing = os.path.join(scratch, "landing")
     land(landing, WORDS[:4], chunks)
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
-    stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
+    stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, block=2)
     land(landing, WORDS[4:], chunks, start=100)
-    stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
+    stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, block=2)
     batch = running.running_count(records.pair_with_one(batch_of(spark, WORDS)), block=2)
-    got = spark.read.parquet(out)
+    got = stream_jobs.read_batches(spark, out, "seq long, word string, cnt long")
     assert bag(got.collect()) == bag(batch.collect())
     nora = sorted(r.cnt for r in got.collect() if r.word == "Nora")
     assert nora == [1, 2, 3, 4]
@@ -176,3 +176,24 @@ def test_monthly_latest_equals_final_batch(spark, scratch):
     want = key_summary(records.valid_sales(batch_of(spark, SALES)))
     assert bag(latest_snapshot(spark, out).collect()) == bag(want.collect())
     assert spark.read.parquet(bad).count() == 6
+
+
+def test_state_store_forms_equal_batch(spark, scratch):
+    from lineflow.streaming import stateful
+
+    landing = os.path.join(scratch, "landing")
+    land(landing, SALES, 5)
+
+    def drained(stream, name):
+        out = os.path.join(scratch, name)
+        query = stream.writeStream.format("parquet").option("checkpointLocation", out + "-chk").trigger(availableNow=True).start(out)
+        query.awaitTermination()
+        return spark.read.parquet(out)
+
+    source = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
+    table = records.valid_sales(batch_of(spark, SALES))
+    state_rows = stateful.running_sales_stream(records.valid_sales(source()))
+    assert bag(drained(stateful.as_running_reduce(state_rows), "reduce").collect()) == bag(running.running_reduce(table).collect())
+    counts = stateful.running_count_stream(records.pair_with_one(source()).select("seq", "word"))
+    want = running.running_count(records.pair_with_one(batch_of(spark, SALES)))
+    assert bag(drained(counts, "count").collect()) == bag(want.collect())

@@ -90,3 +90,41 @@ def test_map_filter_and_tagged_rows_columns_first(spark):
         [(1, "main", 0, None), (1, "even", 0, "0"), (2, "main", -3, None), (2, "odd", -3, None),
          (3, "main", 8, None), (3, "even", 8, "8")]
     )
+
+
+def test_stream_forms_of_reduce_and_fold_equal_tables(spark, scratch):
+    import os
+
+    from lineflow.operators import records
+    from lineflow.sources.tables import stream_parquet_folder
+    from tests.test_streaming import LINE_SCHEMA, SALES, land
+
+    landing = os.path.join(scratch, "landing")
+    land(landing, SALES, 4)
+
+    def drained(stream, name):
+        out = os.path.join(scratch, name)
+        query = (
+            stream.writeStream.format("parquet").option("checkpointLocation", out + "-chk")
+            .trigger(availableNow=True).start(out)
+        )
+        query.awaitTermination()
+        return spark.read.parquet(out)
+
+    def valid_stream():
+        return records.valid_sales(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1))
+
+    reduce_in = valid_stream().select(
+        "seq", "month", "category", "product", F.col("profit").alias("profit_sum"), F.lit(1).cast("bigint").alias("cnt")
+    )
+    reduced = user_aggregates.stream_reduce_rows(
+        reduce_in, "month", "seq", u.keep_first_add_totals,
+        "month string, category string, product string, profit_sum bigint, cnt bigint", keep=["seq"],
+    )
+    folded = user_aggregates.stream_fold_rows(
+        valid_stream().select("seq", "month", "category", "profit"), "month", "seq", u.fold_latest_category,
+        "category string, profit_sum bigint, cnt bigint", init=u.FOLD_START, keep=["seq", "month"],
+    )
+    table = records.valid_sales(spark.createDataFrame(SALES, LINE_SCHEMA))
+    assert bag(drained(reduced, "reduced").collect()) == bag(running.running_reduce(table).collect())
+    assert bag(drained(folded, "folded").collect()) == bag(running.running_fold(table).collect())
