@@ -394,14 +394,7 @@ def odd_even_split_over(spark: SparkSession, folder: str) -> DataFrame:
 def int_text_sink_job(lines: DataFrame, output: str, checkpoint: str, until_done: bool = True):
     """Write every valid int line as its plain decimal text, appending per batch."""
     ints = records.parse_int_lines(lines).where("valid")
-    writer = (
-        ints.select(F.col("n").cast("string").alias("value"))
-        .writeStream.format("text")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-    )
-    return _start(writer, until_done)
+    return _start(sinks.stream_text_sink(ints, output, checkpoint, F.col("n").cast("string")), until_done)
 
 
 def stream_text_sink_over(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def space_separated(df: DataFrame, sep: str = " ") -> Column:
@@ -51,8 +51,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def stream_text_sink(df: DataFrame, path: str, checkpoint: str, text: Column | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Append every record of a stream as one text line under ``path``.
+def stream_text_sink(df: DataFrame, path: str, checkpoint: str, text: Column | None = None) -> DataStreamWriter:
+    """A writer appending every record of a stream as one text line under ``path``.
 
     The file sink commits each micro-batch to its metadata log together with
     the checkpoint, so a restart neither loses nor repeats a line. Start it
@@ -60,10 +60,12 @@ def stream_text_sink(df: DataFrame, path: str, checkpoint: str, text: Column | N
     other.
     """
     rendered = df.select((text if text is not None else space_separated(df)).alias("value"))
-    writer = rendered.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start(path)
+    return (
+        rendered.writeStream.format("text")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", path)
+    )
 
 
 def stream_console_sink(df: DataFrame, checkpoint: str | None = None, rows: int = 1000, trigger_once: bool = False) -> StreamingQuery:

@@ -22,19 +22,6 @@ def drain(writer_query) -> None:
         raise RuntimeError(f"streaming query failed: {failure}")
 
 
-def drain_to_parquet(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:
-    """Append every row of ``stream`` to the Parquet table ``path`` until the input ends."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    drain(writer.start(path))
-
-
 def print_rows(df: DataFrame, text: F.Column | None = None) -> None:
     """Print every row on the executors' standard output, one line per row.
 
