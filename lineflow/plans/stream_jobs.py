@@ -132,7 +132,7 @@ def _store(path: str, project: Callable[[DataFrame], DataFrame]):
 def running_count_job(words: DataFrame, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK):
     """Store ``seq, word, cnt`` for every non-null line of a stream of lines."""
     run = carried_totals_batches(word_counts(checkpoint, block), _words, {"store": _store(output, lambda r: r)})
-    return _foreach(words, run, checkpoint, until_done)
+    return _foreach(words.select("seq", "line"), run, checkpoint, until_done)
 
 
 def running_sales_job(
@@ -140,7 +140,7 @@ def running_sales_job(
 ):
     """Store the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines."""
     run = carried_totals_batches(month_totals(checkpoint, block), _sales, {"store": _store(output, SALES_FORMS[form])})
-    return _foreach(lines, run, checkpoint, until_done)
+    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 RUNNING_SCHEMAS = {
@@ -221,8 +221,8 @@ def monthly_avg_profit_job(
         routes["console"] = lambda batch, rows, i: print_rows(
             averages(rows), F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
         )
-    run = carried_totals_batches(month_totals(checkpoint), _sales, routes)
-    return _foreach(lines, run, checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint), _sales, routes, reuse_batch=True)
+    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 def _avg_over(spark: SparkSession, folder: str, carry: str) -> DataFrame:
@@ -274,8 +274,8 @@ def monthly_profit_sum_fanout_job(
     }
     if console:
         routes["console"] = lambda batch, rows, i: print_rows(batch, F.col("line"))
-    run = carried_totals_batches(month_totals(checkpoint), _sales, routes)
-    return _foreach(lines, run, checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint), _sales, routes, reuse_batch=True)
+    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +449,7 @@ def live_prefix_running_count_job(
         routes["console"] = lambda batch, rows, i: print_rows(
             rows, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
         )
-    return _foreach(feed, carried_totals_batches(word_counts(checkpoint), matching, routes), checkpoint, until_done)
+    return _foreach(feed.select("seq", "line"), carried_totals_batches(word_counts(checkpoint), matching, routes), checkpoint, until_done)
 
 
 def live_prefix_running_count_over(spark: SparkSession, folder: str) -> DataFrame:

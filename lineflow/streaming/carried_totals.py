@@ -53,11 +53,17 @@ class CarriedTotals:
         self.sums, self.count, self.firsts, self.block = dict(sums or {}), count, dict(firsts or {}), block
 
     def step(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Running rows of this batch; writes the key totals after it as version ``batch_id``."""
+        """Running rows of this batch, persisted; writes the key totals after it as version ``batch_id``.
+
+        The totals are the last running row of each key (the one with the
+        highest count), taken from the persisted rows, so the windows run once.
+        """
         prior = read_totals(batch.sparkSession, self.state, batch_id - 1)
-        rows, totals = running_parts(
-            batch, self.key, self.order, self.sums, self.count, self.firsts, self.block, base=prior
-        )
+        rows, _ = running_parts(batch, self.key, self.order, self.sums, self.count, self.firsts, self.block, base=prior)
+        rows = rows.persist()
+        carried = [*self.sums, self.count, *self.firsts]
+        last = F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(self.count))
+        totals = rows.groupBy(self.key).agg(last.alias("_t")).select(self.key, *[F.col(f"_t.{c}").alias(c) for c in carried])
         if prior is not None:
             untouched = prior.join(totals.select(self.key), self.key, "left_anti")
             totals = totals.unionByName(untouched)
@@ -69,23 +75,27 @@ def carried_totals_batches(
     carried: CarriedTotals,
     prepare: Callable[[DataFrame], DataFrame],
     routes: dict[str, Callable[[DataFrame, DataFrame, int], None]],
+    reuse_batch: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: running rows of ``prepare(batch)``, then every route.
 
-    Each route gets the persisted raw batch, the persisted running rows and
-    the batch id, and must write idempotently for that id.
+    Each route gets the raw batch, the persisted running rows and the batch
+    id, and must write idempotently for that id. With ``reuse_batch`` the raw
+    batch is persisted too, for routes that read it besides ``prepare``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if reuse_batch:
+            batch.persist()
         try:
-            rows = carried.step(prepare(batch), batch_id).persist()
+            rows = carried.step(prepare(batch), batch_id)
             try:
                 for route in routes.values():
                     route(batch, rows, batch_id)
             finally:
                 rows.unpersist()
         finally:
-            batch.unpersist()
+            if reuse_batch:
+                batch.unpersist()
 
     return run
