@@ -36,8 +36,10 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 def broadcast_fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Whether ``df`` is provably small enough to broadcast.
 
-    Reads at most ``max_rows + 1`` rows (the limit stops the scan early) and
-    sums their string bytes plus a fixed per-field overhead.
+    Counts up to ``max_rows + 1`` rows and sums their string bytes plus a
+    fixed per-field overhead. Only the side's own columns are read, and each
+    input partition stops after ``max_rows + 1`` rows, so the probe costs at
+    most one pass over those columns and usually far less.
     """
     size = F.lit(16)
     for field in df.schema.fields:

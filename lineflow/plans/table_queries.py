@@ -270,3 +270,30 @@ MONTHLY_AVG_SQL = f"""
 SELECT seq, month, (sum(profit) OVER {_W})::DOUBLE / (count(*) OVER {_W}) AS avg_profit
 FROM {sql_valid_sales()}
 """
+
+# --- join sizing -------------------------------------------------------------
+
+
+def join_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id: valid person lines, valid location lines and the joined rows they make.
+
+    Sizes a join before running it: ids whose ``joined_rows`` dwarf the rest
+    are the hot keys that adaptive skew splitting will have to break up. Both
+    sides are counted per id first (partial aggregation), so the full join
+    here is between one row per id on each side.
+    """
+    person_counts = persons(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("person_rows"))
+    location_counts = locations(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("location_rows"))
+    both = person_counts.join(location_counts, "id", "full")
+    p = F.coalesce(F.col("person_rows"), F.lit(0))
+    q = F.coalesce(F.col("location_rows"), F.lit(0))
+    return both.select("id", p.alias("person_rows"), q.alias("location_rows"), (p * q).alias("joined_rows"))
+
+
+JOIN_KEY_PROFILE_SQL = f"""
+WITH p AS (SELECT id, count(*) AS c FROM {sql_persons()} GROUP BY id),
+     l AS (SELECT id, count(*) AS c FROM {sql_locations()} GROUP BY id)
+SELECT coalesce(p.id, l.id) AS id, coalesce(p.c, 0)::BIGINT AS person_rows, coalesce(l.c, 0)::BIGINT AS location_rows,
+       (coalesce(p.c, 0) * coalesce(l.c, 0))::BIGINT AS joined_rows
+FROM p FULL JOIN l ON p.id = l.id
+"""

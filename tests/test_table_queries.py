@@ -30,6 +30,7 @@ CASES = [
     (q.running_reduce_batch, q.RUNNING_REDUCE_SQL),
     (q.running_fold_batch, q.RUNNING_FOLD_SQL),
     (q.running_avg_batch, q.RUNNING_AVG_SQL),
+    (q.join_key_profile, q.JOIN_KEY_PROFILE_SQL),
 ]
 
 
