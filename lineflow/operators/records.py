@@ -16,7 +16,10 @@ from lineflow.functions.parsing import int32_or_null, java_split_fields, starts_
 
 def id_value_columns(line: Column) -> tuple[Column, Column, Column]:
     """``(valid, id, value)`` for an ``id,value`` line; id and value null when invalid."""
-    fields = java_split_fields(line)
+    return _id_value_from(java_split_fields(line))
+
+
+def _id_value_from(fields: Column) -> tuple[Column, Column, Column]:
     parsed_id = int32_or_null(fields[0])
     valid = F.coalesce((F.size(fields) >= 2) & parsed_id.isNotNull(), F.lit(False))
     return valid, F.when(valid, parsed_id), F.when(valid, fields[1])
@@ -27,9 +30,11 @@ def parse_id_value(lines: DataFrame, value_name: str = "value", keep: tuple[str,
 
     Later fields are ignored and trailing empty fields are dropped first, so
     ``"1,"`` and ``"1"`` are invalid while ``"1,,x"`` gives an empty value.
+    The fields are split once per line and shared by every output column.
     """
-    valid, parsed_id, value = id_value_columns(F.col("line"))
-    return lines.select(*keep, valid.alias("valid"), parsed_id.alias("id"), value.alias(value_name))
+    split = lines.select(*keep, java_split_fields(F.col("line")).alias("_fields"))
+    valid, parsed_id, value = _id_value_from(F.col("_fields"))
+    return split.select(*keep, valid.alias("valid"), parsed_id.alias("id"), value.alias(value_name))
 
 
 def valid_id_values(lines: DataFrame, value_name: str) -> DataFrame:
@@ -43,7 +48,10 @@ def sales_columns(line: Column) -> dict[str, Column]:
     The date is not read. ``month``, ``category`` and ``product`` are kept as
     written; ``profit`` must be a 32-bit int. All are null when invalid.
     """
-    fields = java_split_fields(line)
+    return _sales_from(java_split_fields(line))
+
+
+def _sales_from(fields: Column) -> dict[str, Column]:
     profit = int32_or_null(fields[4])
     valid = F.coalesce((F.size(fields) >= 5) & profit.isNotNull(), F.lit(False))
     return {
@@ -57,9 +65,13 @@ def sales_columns(line: Column) -> dict[str, Column]:
 
 
 def parse_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Parse sales lines into month, category, product, int profit and a count of one."""
-    cols = sales_columns(F.col("line"))
-    return lines.select(*keep, *[c.alias(name) for name, c in cols.items()])
+    """Parse sales lines into month, category, product, int profit and a count of one.
+
+    The fields are split once per line and shared by every output column.
+    """
+    split = lines.select(*keep, java_split_fields(F.col("line")).alias("_fields"))
+    cols = _sales_from(F.col("_fields"))
+    return split.select(*keep, *[c.alias(name) for name, c in cols.items()])
 
 
 def valid_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:

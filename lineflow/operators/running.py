@@ -10,10 +10,10 @@ So the prefix sums are computed in two phases:
 
 1. Rows are cut into blocks of ``block`` consecutive ``seq`` values. Each
    ``(key, block)`` group is small and is scanned by an ordinary window.
-2. Per key, the totals of earlier blocks (one row per block) are summed by a
-   second, tiny window and joined back on ``(key, block)``. The big side is
-   already hash-partitioned on exactly those columns by phase 1, so only the
-   small offsets table moves.
+2. Per key, the totals of earlier blocks (one row per block, pre-aggregated
+   before their shuffle) are summed by a second, tiny window and joined back
+   on ``(key, block)``. The big side is already hash-partitioned and sorted on
+   exactly those columns by phase 1, so only the small offsets table moves.
 
 Rows that share a ``seq`` are identical redeliveries; a ``ROWS`` frame counts
 each of them, and their relative order cannot change any output value.
@@ -90,11 +90,14 @@ def running_parts(
     local_exprs.append(F.count(F.lit(1)).over(w_row).alias("_lc"))
     local = staged.select(*cols, _BLK, *local_exprs)
 
-    block_exprs = [F.max_by(F.col(f"_ls_{out}"), F.col("_lc")).alias(f"_bs_{out}") for out in sums]
-    block_exprs.append(F.max("_lc").alias("_bc"))
+    # Block totals come straight from the input with a map-side partial
+    # aggregate, so only one row per (key, block) and map task is shuffled
+    # for them; the full rows are shuffled once, for the window above.
+    block_exprs = [F.sum(F.col(src).cast("bigint")).alias(f"_bs_{out}") for out, src in sums.items()]
+    block_exprs.append(F.count(F.lit(1)).alias("_bc"))
     if firsts:
         block_exprs.append(F.min_by(F.struct(*[F.col(src).alias(out) for out, src in firsts.items()]), F.col(order)).alias("_bf"))
-    blocks = local.groupBy(key, _BLK).agg(*block_exprs)
+    blocks = staged.groupBy(key, _BLK).agg(*block_exprs)
 
     w_before = Window.partitionBy(key).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     w_upto = Window.partitionBy(key).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
