@@ -8,10 +8,12 @@ On tables they run as a parallel prefix scan, so no key -- however hot -- is
 ever gathered into one task:
 
 1. rows are cut into ``(key, block)`` groups of consecutive ``order`` values
-   and each group is folded on its own, from the identity ``zero``;
+   and each group is folded on its own, from the identity ``zero``, to one
+   total per group;
 2. the per-key chain of block totals (one row per block) is combined into an
    offset for every block;
-3. every row's state is ``combine(offset, local state)``.
+3. each group is scanned again starting from its offset, emitting the state
+   after every row.
 
 This is exact when ``combine`` is associative with identity ``zero`` and
 ``step(combine(a, b), row) == combine(a, step(b, row))``. A reduce with an
@@ -59,30 +61,25 @@ def running_fold_rows(
     keep = list(keep or df.columns)
     state_type = _schema(df, state_schema)
     names = state_type.names
-    kept = [df.schema[c] for c in keep]
-    carried = keep + ([key] if key not in keep else [])
     blk = "_blk"
     staged = df.withColumn(blk, block_of(order, block))
+    key_type = df.schema[key].dataType.simpleString()
 
-    def local_scan(rows):
+    def fold_group(rows):
         import pandas as pd
 
-        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+        rows = rows.sort_values(order, kind="stable")
         acc = None if zero is None else dict(zero)
-        states = []
         for record in rows.to_dict("records"):
             acc = step(acc, record)
-            states.append(acc)
-        out = rows[carried + [blk]].copy()
-        for name in names:
-            out["_s_" + name] = [s[name] for s in states]
-        out["_last"] = [False] * (len(out) - 1) + [True]
-        return out
-
-    local_ddl = ", ".join([_ddl([df.schema[c] for c in carried]), f"`{blk}` bigint", _ddl([StructField("_s_" + f.name, f.dataType) for f in state_type.fields]), "`_last` boolean"])
-    local = staged.groupBy(key, blk).applyInPandas(local_scan, local_ddl)
+        total = {key: rows[key].iloc[0], blk: rows[blk].iloc[0]}
+        total.update({"_s_" + n: acc[n] for n in names})
+        return pd.DataFrame([total], columns=[key, blk] + ["_s_" + n for n in names])
 
-    key_type = df.schema[key].dataType.simpleString()
+    totals_ddl = ", ".join(
+        [f"`{key}` {key_type}", f"`{blk}` bigint", _ddl([StructField("_s_" + f.name, f.dataType) for f in state_type.fields])]
+    )
+    totals = staged.groupBy(key, blk).applyInPandas(fold_group, totals_ddl)
 
     def block_offsets(blocks):
         import pandas as pd
@@ -91,37 +88,36 @@ def running_fold_rows(
         acc = None if init is None else dict(init)
         out = []
         for record in blocks.to_dict("records"):
-            total = {name: record["_s_" + name] for name in names}
             row = {key: record[key], blk: record[blk], "_has_off": acc is not None}
             for name in names:
                 row["_o_" + name] = None if acc is None else acc[name]
             out.append(row)
-            acc = combine(acc, total)
+            acc = combine(acc, {name: record["_s_" + name] for name in names})
         return pd.DataFrame(out, columns=[key, blk, "_has_off"] + ["_o_" + n for n in names])
 
     offsets_ddl = ", ".join(
         [f"`{key}` {key_type}", f"`{blk}` bigint", "`_has_off` boolean", _ddl([StructField("_o_" + f.name, f.dataType) for f in state_type.fields])]
     )
-    totals = local.where("_last").select(key, blk, *["_s_" + n for n in names])
     offsets = totals.groupBy(key).applyInPandas(block_offsets, offsets_ddl)
 
-    joined = local.join(offsets, [key, blk], "inner")
-
-    def finish(batches):
+    def scan_from_offset(rows):
         import pandas as pd
 
-        for part in batches:
-            result = part[keep].copy()
-            finals = []
-            for record in part.to_dict("records"):
-                offset = {n: record["_o_" + n] for n in names} if record["_has_off"] else None
-                local_state = {n: record["_s_" + n] for n in names}
-                finals.append(combine(offset, local_state))
-            for name in names:
-                result[name] = [s[name] for s in finals]
-            yield result
+        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+        first = rows.iloc[0]
+        acc = {n: first["_o_" + n] for n in names} if first["_has_off"] else (None if zero is None else dict(zero))
+        states = []
+        for record in rows.to_dict("records"):
+            acc = step(acc, record)
+            states.append(acc)
+        out = rows[keep].copy()
+        for name in names:
+            out[name] = [state[name] for state in states]
+        return out
 
-    return joined.mapInPandas(finish, ", ".join([_ddl(kept), _ddl(state_type.fields)]))
+    out_ddl = ", ".join([_ddl([df.schema[c] for c in keep]), _ddl(state_type.fields)])
+    with_offsets = staged.join(offsets, [key, blk], "inner")
+    return with_offsets.groupBy(key, blk).applyInPandas(scan_from_offset, out_ddl)
 
 
 def running_reduce_rows(

@@ -263,11 +263,12 @@ def monthly_profit_sum_fanout_job(
     (first category and product of the month), and stores the same rows with
     their seq in ``table_output``. Invalid lines go to ``quarantine``.
     """
-    sum_text = F.concat(
-        F.lit("("), F.concat_ws(",", "month", "category", "product", F.col("profit_sum").cast("string")), F.lit(")")
-    )
+    def sum_lines(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        sums = as_running_sum(rows).drop("seq")
+        _append_text(text_output, sinks.tuple_text(sums))(sums, batch_id)
+
     routes = {
-        "text": lambda batch, rows, i: _append_text(text_output, sum_text)(as_running_sum(rows), i),
+        "text": sum_lines,
         "table": _store(table_output, as_running_sum),
         "quarantine": lambda batch, rows, i: _append_parquet(quarantine, ["seq", "line"])(
             records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i

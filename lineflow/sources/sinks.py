@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def space_separated(df: DataFrame, sep: str = " ") -> Column:
@@ -66,13 +66,3 @@ def stream_text_sink(df: DataFrame, path: str, checkpoint: str, text: Column | N
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
-
-
-def stream_console_sink(df: DataFrame, checkpoint: str | None = None, rows: int = 1000, trigger_once: bool = False) -> StreamingQuery:
-    """Print every record of a stream, untruncated, micro-batch by micro-batch."""
-    writer = df.writeStream.format("console").outputMode("append").option("truncate", "false").option("numRows", rows)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

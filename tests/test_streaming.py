@@ -197,3 +197,16 @@ def test_state_store_forms_equal_batch(spark, scratch):
     counts = stateful.running_count_stream(records.pair_with_one(source()).select("seq", "word"))
     want = running.running_count(records.pair_with_one(batch_of(spark, SALES)))
     assert bag(drained(counts, "count").collect()) == bag(want.collect())
+
+
+def test_fanout_writes_tuple_text_and_quarantine(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, SALES, 3)
+    text, table, bad, chk = (os.path.join(scratch, k) for k in ("text", "table", "bad", "chk"))
+    stream_jobs.monthly_profit_sum_fanout_job(
+        stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), text, table, bad, chk, console=False
+    )
+    sums = running.running_sum(records.valid_sales(batch_of(spark, SALES))).collect()
+    want = sorted(f"({r.month},{r.category},{r.product},{r.profit_sum})" for r in sums)
+    assert sorted(r.line for r in read_lines(spark, text).collect()) == want
+    assert spark.read.parquet(bad).count() == 6
