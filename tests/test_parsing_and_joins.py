@@ -14,6 +14,7 @@ def one_col(spark, values, name="line"):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"seq long, {name} string")
 
 
+# Made-up int spellings, valid and deliberately malformed, with the expected value.
 INTS = {
     "+7": 7, "007": 7, "-3": -3, "-0": 0, "０": 0, "１２": 12, "٣٤": 34, "2147483647": 2147483647,
     "-2147483648": -2147483648, "0000000000000000012": 12,
@@ -45,6 +46,7 @@ def test_field_split_drops_trailing_empties(spark, line, fields):
 
 
 def test_id_value_cases(spark):
+    # Made-up id,value lines, several deliberately malformed.
     lines = ["1,a,b", "1,,x", "+7,a", "007,a", "1", "1,", "x,a", " 1,a", "", "1,a\r", "12 ,x", "9999999999,a"]
     got = {r.seq: (r.valid, r.id, r.value) for r in records.parse_id_value(one_col(spark, lines)).collect()}
     assert got == {

@@ -34,7 +34,7 @@ def skew_settings(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_hot_location_id_is_split(spark, skew_settings, how):
-    # Made-up data: a third of all locations carry id 42; persons hold it twice.
+    # Made-up data: a third of all locations carry id 42; persons hold it three times.
     locations = spark.range(0, 30000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, F.lit(42)).otherwise(F.col("id")).cast("int").alias("id"),
         F.concat(F.lit("loc-"), F.col("id").cast("string")).alias("location"),

@@ -99,6 +99,8 @@ def test_category_first_versus_latest(spark):
     assert folded == {1: "C5", 2: "C4"}
 
 
+# Made-up name lines with deliberate dirt: a trailing carriage return, a null,
+# a leading space, lower case, a redelivered seq and two names on one line.
 WORDS = [(1, "Nora"), (2, "Nora\r"), (3, None), (4, " Nora"), (5, "Nora"), (5, "Nora"), (6, "nora"), (7, "Nola Tam"), (8, "Nora")]
 
 
@@ -117,6 +119,7 @@ def test_running_count_stream_equals_batch(spark, scratch, chunks):
     assert nora == [1, 2, 3, 4]
 
 
+# Made-up number lines, some deliberately malformed.
 NUMBERS = [(1, "454"), (2, "565"), (3, "45654"), (4, "0"), (5, "-3"), (6, "008"), (7, "+7"), (8, "-0"),
            (9, " 12"), (10, "1.5"), (11, "2147483648"), (12, "１２"), (12, "１２"), (13, "abc"), (14, "")]
 
