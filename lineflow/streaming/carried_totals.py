@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,23 @@ def version_path(state: str, batch_id: int) -> str:
 
 
 def read_totals(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
-    """Totals after batch ``batch_id``, or None before the first batch."""
+    """Totals after batch ``batch_id``, or None before the first batch.
+
+    Batch ids of one checkpoint are consecutive, so version ``batch_id``
+    normally exists; if it does not, the newest earlier version is used.
+    """
     if batch_id < 0:
         return None
-    return spark.read.parquet(version_path(state, batch_id))
+    try:
+        return spark.read.parquet(version_path(state, batch_id))
+    except AnalysisException:
+        pass
+    try:
+        versions = spark.read.parquet(state).select("version").distinct()
+    except AnalysisException:
+        return None
+    newest = versions.where(F.col("version") <= batch_id).agg(F.max("version")).first()[0]
+    return None if newest is None else spark.read.parquet(version_path(state, newest))
 
 
 class CarriedTotals:

@@ -213,3 +213,16 @@ def test_fanout_writes_tuple_text_and_quarantine(spark, scratch):
     want = sorted(f"({r.month},{r.category},{r.product},{r.profit_sum})" for r in sums)
     assert sorted(r.line for r in read_lines(spark, text).collect()) == want
     assert spark.read.parquet(bad).count() == 6
+
+
+def test_carried_totals_fall_back_to_newest_earlier_version(spark, scratch):
+    from lineflow.streaming.carried_totals import read_totals, version_path
+
+    state = os.path.join(scratch, "state")
+    assert read_totals(spark, state, 4) is None
+    for version, total in [(0, 5), (2, 9)]:
+        spark.createDataFrame([("June", total)], "month string, profit_sum long").write.parquet(version_path(state, version))
+    assert read_totals(spark, state, -1) is None
+    assert read_totals(spark, state, 0).first().profit_sum == 5
+    assert read_totals(spark, state, 1).first().profit_sum == 5
+    assert read_totals(spark, state, 3).first().profit_sum == 9
