@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from lineflow.operators import records, user_aggregates, user_functions
 from lineflow.plans.reference_sql import sql_ints, sql_locations, sql_persons
 from lineflow.plans.table_queries import locations, persons, sales
-from lineflow.sources.tables import read_table
+from lineflow.sources.tables import read_table, stream_table
+from lineflow.streaming.runner import drain
+from lineflow.workspace import run_folder
 
 # --- caller code --------------------------------------------------------------
 
@@ -174,3 +176,44 @@ def udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
         init=FOLD_START,
         keep=["seq", "month"],
     )
+
+
+# --- the same caller code on a stream ---------------------------------------------
+
+
+def _drain_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    work = run_folder(spark, job)
+    query = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", work + "/checkpoint")
+        .trigger(availableNow=True)
+        .start(work + "/out")
+    )
+    drain(query)
+    return spark.read.parquet(work + "/out")
+
+
+def stream_udaf_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
+    """profit_lines read as a stream, reduced per month by the caller's reducer."""
+    rows = records.valid_sales(stream_table(spark, folder, "profit_lines")).select(
+        "seq", "month", "category", "product", F.col("profit").alias("profit_sum"), F.lit(1).cast("bigint").alias("cnt")
+    )
+    reduced = user_aggregates.stream_reduce_rows(
+        rows,
+        "month",
+        "seq",
+        keep_first_add_totals,
+        "month string, category string, product string, profit_sum bigint, cnt bigint",
+        keep=["seq"],
+    )
+    return _drain_rows(spark, reduced, "stream-reduce-udaf")
+
+
+def stream_udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
+    """profit_lines read as a stream, folded per month from a zero start by the caller's step."""
+    rows = records.valid_sales(stream_table(spark, folder, "profit_lines")).select("seq", "month", "category", "profit")
+    folded = user_aggregates.stream_fold_rows(
+        rows, "month", "seq", fold_latest_category, "category string, profit_sum bigint, cnt bigint",
+        init=FOLD_START, keep=["seq", "month"],
+    )
+    return _drain_rows(spark, folded, "stream-fold-udaf")
