@@ -204,3 +204,28 @@ def running_average(sales: DataFrame, key: str = "month", order: str = "seq", bl
     """Running average profit per key: ``seq, key, cnt, avg_profit`` (unrounded double)."""
     out = running_totals(sales.select(order, key, "profit"), key, order, sums={"profit_sum": "profit"}, count="cnt", block=block)
     return out.select(order, key, "cnt", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
+
+
+# Projections of running sales rows (``seq, month, category, first_category,
+# first_product, profit_sum, cnt``) onto the reduce, sum, fold and average forms.
+
+
+def as_running_sum(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum")
+
+
+def as_running_reduce(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum", "cnt"
+    )
+
+
+def as_running_fold(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", "category", "profit_sum", "cnt")
+
+
+def as_running_average(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "month", "cnt", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
+
+
+SALES_FORMS = {"sum": as_running_sum, "reduce": as_running_reduce, "fold": as_running_fold, "avg": as_running_average}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lineflow.operators import records
 from lineflow.operators.aggregates import key_summary, prefix_word_count
-from lineflow.operators.running import DEFAULT_BLOCK
+from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
 from lineflow.plans.reference_sql import sql_ints, sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
@@ -102,27 +102,6 @@ def _sales(batch: DataFrame) -> DataFrame:
     return records.valid_sales(batch)
 
 
-def as_running_sum(rows: DataFrame) -> DataFrame:
-    return rows.select("seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum")
-
-
-def as_running_reduce(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "seq", "month", F.col("first_category").alias("category"), F.col("first_product").alias("product"), "profit_sum", "cnt"
-    )
-
-
-def as_running_fold(rows: DataFrame) -> DataFrame:
-    return rows.select("seq", "month", "category", "profit_sum", "cnt")
-
-
-def as_running_average(rows: DataFrame) -> DataFrame:
-    return rows.select("seq", "month", "cnt", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
-
-
-SALES_FORMS = {"sum": as_running_sum, "reduce": as_running_reduce, "fold": as_running_fold, "avg": as_running_average}
-
-
 def _store(path: str, project: Callable[[DataFrame], DataFrame]):
     def route(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
         project(rows).write.mode("overwrite").parquet(batch_folder(path, batch_id))

@@ -15,6 +15,11 @@ the work of one task when a key is hot.
 
 The state functions are built as closures that use only pandas and numpy, so
 Python workers can run them without importing this package.
+
+These operators fit inside a larger streaming query (their output is itself a
+stream). The jobs in :mod:`lineflow.plans.stream_jobs` use
+:mod:`lineflow.streaming.carried_totals` instead, which splits hot keys inside
+each micro-batch and keeps every row in the JVM.
 """
 
 from __future__ import annotations
@@ -88,7 +93,8 @@ def running_sales_stream(sales: DataFrame, init_sum: int = 0, init_count: int =
     """Per month and for every valid sales row: running profit sum and count.
 
     Carries the row's own category, and the month's first category and
-    product, so the sum, reduce, fold and average forms are projections.
+    product, so the sum, reduce, fold and average forms are projections
+    (:data:`lineflow.operators.running.SALES_FORMS`).
     """
     return (
         sales.select("seq", "month", "category", "product", "profit")
@@ -97,28 +103,3 @@ def running_sales_stream(sales: DataFrame, init_sum: int = 0, init_count: int =
             _sales_step(init_sum, init_count), SALES_OUTPUT, SALES_STATE, "append", GroupStateTimeout.NoTimeout
         )
     )
-
-
-def as_running_sum(state_rows: DataFrame) -> DataFrame:
-    return state_rows.select(
-        "seq", "month", state_rows.first_category.alias("category"), state_rows.first_product.alias("product"), "profit_sum"
-    )
-
-
-def as_running_reduce(state_rows: DataFrame) -> DataFrame:
-    return state_rows.select(
-        "seq",
-        "month",
-        state_rows.first_category.alias("category"),
-        state_rows.first_product.alias("product"),
-        "profit_sum",
-        "cnt",
-    )
-
-
-def as_running_fold(state_rows: DataFrame) -> DataFrame:
-    return state_rows.select("seq", "month", "category", "profit_sum", "cnt")
-
-
-def as_running_average(state_rows: DataFrame) -> DataFrame:
-    return state_rows.select("seq", "month", "cnt", (state_rows.profit_sum / state_rows.cnt).alias("avg_profit"))

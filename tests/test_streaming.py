@@ -196,7 +196,7 @@ def test_state_store_forms_equal_batch(spark, scratch):
     source = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
     table = records.valid_sales(batch_of(spark, SALES))
     state_rows = stateful.running_sales_stream(records.valid_sales(source()))
-    assert bag(drained(stateful.as_running_reduce(state_rows), "reduce").collect()) == bag(running.running_reduce(table).collect())
+    assert bag(drained(running.as_running_reduce(state_rows), "reduce").collect()) == bag(running.running_reduce(table).collect())
     counts = stateful.running_count_stream(records.pair_with_one(source()).select("seq", "word"))
     want = running.running_count(records.pair_with_one(batch_of(spark, SALES)))
     assert bag(drained(counts, "count").collect()) == bag(want.collect())
