@@ -226,3 +226,19 @@ def test_carried_totals_fall_back_to_newest_earlier_version(spark, scratch):
     assert read_totals(spark, state, 0).first().profit_sum == 5
     assert read_totals(spark, state, 1).first().profit_sum == 5
     assert read_totals(spark, state, 3).first().profit_sum == 9
+
+
+def test_live_feed_keeps_reading_until_stopped(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    land(landing, WORDS[:3], 1)
+    query = stream_jobs.live_lines_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, until_done=False)
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(out).count() == 3
+        land(landing, WORDS[3:], 2, start=100)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r.seq, r.line) for r in spark.read.parquet(out).collect())
+    assert got == sorted(WORDS, key=lambda r: (r[0], r[1] or ""))
