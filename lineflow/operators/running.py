@@ -45,6 +45,7 @@ def running_totals(
     block: int = DEFAULT_BLOCK,
     init_sums: dict[str, int] | None = None,
     init_count: int = 0,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums, a running count and first-row values per ``key``.
 
@@ -53,30 +54,10 @@ def running_totals(
     input column whose value is taken from the key's lowest ``order`` row.
     ``init_sums`` and ``init_count`` seed the accumulators (a fold that does
     not start from zero). All input columns are kept.
-    """
-    rows, _ = running_parts(df, key, order, sums, count, firsts, block, init_sums, init_count)
-    return rows
 
-
-def running_parts(
-    df: DataFrame,
-    key: str,
-    order: str = "seq",
-    sums: dict[str, str] | None = None,
-    count: str | None = "cnt",
-    firsts: dict[str, str] | None = None,
-    block: int = DEFAULT_BLOCK,
-    init_sums: dict[str, int] | None = None,
-    init_count: int = 0,
-    base: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Running rows plus the final totals per key, optionally continuing ``base``.
-
-    ``base`` holds earlier totals, one row per key with the output names of
-    ``sums``, ``count`` and ``firsts``; its values are added before every row
-    of the key and its first-row values win. The second result has the same
-    columns as ``base``: the totals after the last row of each key (``base``
-    keys without rows here are not included).
+    ``base`` continues earlier totals: one row per key with the output names
+    of ``sums``, ``count`` and ``firsts``. Its values are added before every
+    row of the key and its first-row values win.
     """
     sums = dict(sums or {})
     firsts = dict(firsts or {})
@@ -130,21 +111,7 @@ def running_parts(
     if count:
         out_exprs.append((F.col("_lc") + F.col("_oc")).alias(count))
     out_exprs += [F.col(f"_first.{o}").alias(o) for o in firsts]
-    rows = joined.select(*cols, *out_exprs)
-
-    last_block = Window.partitionBy(key).orderBy(F.col(_BLK).desc())
-    totals = (
-        offsets.join(blocks, [key, _BLK], "inner")
-        .withColumn("_rank", F.row_number().over(last_block))
-        .where("_rank = 1")
-        .select(
-            key,
-            *[(F.col(f"_os_{o}") + F.col(f"_bs_{o}")).alias(o) for o in sums],
-            (F.col("_oc") + F.col("_bc")).alias(count_name),
-            *[F.col(f"_first.{o}").alias(o) for o in firsts],
-        )
-    )
-    return rows, totals
+    return joined.select(*cols, *out_exprs)
 
 
 def running_count(words: DataFrame, key: str = "word", order: str = "seq", block: int = DEFAULT_BLOCK) -> DataFrame:

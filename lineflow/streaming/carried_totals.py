@@ -1,7 +1,7 @@
 """Running totals per key on a stream, computed in the JVM micro-batch by micro-batch.
 
 Each micro-batch is handled by ``foreachBatch`` with the same two-phase
-prefix sums as the table form (:func:`lineflow.operators.running.running_parts`),
+prefix sums as the table form (:func:`lineflow.operators.running.running_totals`),
 continued from the totals the previous batch left behind. So a hot key is
 split into ``seq`` blocks inside every batch, and no row passes through
 Python.
@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.operators.running import DEFAULT_BLOCK, running_parts
+from lineflow.operators.running import DEFAULT_BLOCK, running_totals
 
 
 def version_path(state: str, batch_id: int) -> str:
@@ -73,8 +73,9 @@ class CarriedTotals:
         highest count), taken from the persisted rows, so the windows run once.
         """
         prior = read_totals(batch.sparkSession, self.state, batch_id - 1)
-        rows, _ = running_parts(batch, self.key, self.order, self.sums, self.count, self.firsts, self.block, base=prior)
-        rows = rows.persist()
+        rows = running_totals(
+            batch, self.key, self.order, self.sums, self.count, self.firsts, self.block, base=prior
+        ).persist()
         carried = [*self.sums, self.count, *self.firsts]
         last = F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(self.count))
         totals = rows.groupBy(self.key).agg(last.alias("_t")).select(self.key, *[F.col(f"_t.{c}").alias(c) for c in carried])
