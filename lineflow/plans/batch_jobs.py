@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators import aggregates, joins, records
-from lineflow.plans.reference_sql import sql_persons
+from lineflow.plans.sql_rules import sql_persons
 from lineflow.sources import sinks
 from lineflow.sources.tables import read_table
 from lineflow.workspace import run_folder, shared_folder

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lineflow.operators import records
 from lineflow.operators.aggregates import key_summary, prefix_word_count
 from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
-from lineflow.plans.reference_sql import sql_ints, sql_sales
+from lineflow.plans.sql_rules import sql_ints, sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
 from lineflow.sources.text import stream_text_scan

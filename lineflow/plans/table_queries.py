@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators import aggregates, joins, records, running
-from lineflow.plans.reference_sql import (
+from lineflow.plans.sql_rules import (
     sql_ints,
     sql_locations,
     sql_persons,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators import records, user_aggregates, user_functions
-from lineflow.plans.reference_sql import sql_ints, sql_locations, sql_persons
+from lineflow.plans.sql_rules import sql_ints, sql_locations, sql_persons
 from lineflow.plans.table_queries import locations, persons, sales
 from lineflow.sources.tables import read_table, stream_table
 from lineflow.streaming.runner import drain
