@@ -1,4 +1,10 @@
-"""Streaming jobs over line tables that arrive as files.
+"""Streaming jobs that keep per-key running values and totals.
+
+Running counts, sums, reductions, folds and averages per key, the monthly
+average job with its quarantine and console output, the running-sum fan-out
+job, and up-to-date totals. Routing jobs live in
+:mod:`lineflow.plans.routing_jobs`, feed, sink and console jobs in
+:mod:`lineflow.plans.feed_jobs`.
 
 Every job takes its input stream, its output folders and a checkpoint
 folder. Run with ``until_done=True`` a job processes what has landed and
@@ -21,55 +27,13 @@ from pyspark.sql import functions as F
 from lineflow.operators import records
 from lineflow.operators.aggregates import key_summary, prefix_word_count
 from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
-from lineflow.plans.sql_rules import sql_ints, sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
-from lineflow.sources.text import stream_text_scan
 from lineflow.streaming.carried_totals import CarriedTotals, carried_totals_batches
-from lineflow.streaming.runner import batch_folder, drain, print_rows, routed_batches
+from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, read_batches, start, text_route
 from lineflow.streaming.totals import latest_snapshot, run_totals
 from lineflow.workspace import run_folder
 
-# --- stream building blocks --------------------------------------------------
-
-
-def _start(writer, until_done: bool):
-    if until_done:
-        drain(writer.trigger(availableNow=True).start())
-        return None
-    return writer.start()
-
-
-def _foreach(stream: DataFrame, run, checkpoint: str, until_done: bool):
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return _start(writer, until_done)
-
-
-def _append_parquet(path: str, columns: list[str] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if columns is None else batch.select(*columns)
-        out.write.mode("overwrite").parquet(batch_folder(path, batch_id))
-
-    return write
-
-
-def _append_text(path: str, text):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(text.alias("value")).write.mode("overwrite").text(batch_folder(path, batch_id))
-
-    return write
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by a routed output, or an empty table if none were."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 # --- running aggregates as streams --------------------------------------------
 
 
@@ -94,15 +58,15 @@ def month_totals(checkpoint: str, block: int = DEFAULT_BLOCK) -> CarriedTotals:
     )
 
 
-def _words(batch: DataFrame) -> DataFrame:
+def words_of(batch: DataFrame) -> DataFrame:
     return records.pair_with_one(batch).select("seq", "word")
 
 
-def _sales(batch: DataFrame) -> DataFrame:
+def sales_of(batch: DataFrame) -> DataFrame:
     return records.valid_sales(batch)
 
 
-def _store(path: str, project: Callable[[DataFrame], DataFrame]):
+def store_route(path: str, project: Callable[[DataFrame], DataFrame]):
     def route(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
         project(rows).write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
@@ -111,16 +75,16 @@ def _store(path: str, project: Callable[[DataFrame], DataFrame]):
 
 def running_count_job(words: DataFrame, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK):
     """Store ``seq, word, cnt`` for every non-null line of a stream of lines."""
-    run = carried_totals_batches(word_counts(checkpoint, block), _words, {"store": _store(output, lambda r: r)})
-    return _foreach(words.select("seq", "line"), run, checkpoint, until_done)
+    run = carried_totals_batches(word_counts(checkpoint, block), words_of, {"store": store_route(output, lambda r: r)})
+    return foreach_batch(words.select("seq", "line"), run, checkpoint, until_done)
 
 
 def running_sales_job(
     lines: DataFrame, form: str, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK
 ):
     """Store the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines."""
-    run = carried_totals_batches(month_totals(checkpoint, block), _sales, {"store": _store(output, SALES_FORMS[form])})
-    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint, block), sales_of, {"store": store_route(output, SALES_FORMS[form])})
+    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 RUNNING_SCHEMAS = {
@@ -192,8 +156,8 @@ def monthly_avg_profit_job(
         return rows.select("seq", "month", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
 
     routes = {
-        "store": _store(output, averages),
-        "quarantine": lambda batch, rows, i: _append_parquet(quarantine, ["seq", "line"])(
+        "store": store_route(output, averages),
+        "quarantine": lambda batch, rows, i: parquet_route(quarantine, ["seq", "line"])(
             records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
         ),
     }
@@ -201,8 +165,8 @@ def monthly_avg_profit_job(
         routes["console"] = lambda batch, rows, i: print_rows(
             averages(rows), F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
         )
-    run = carried_totals_batches(month_totals(checkpoint), _sales, routes, reuse_batch=True)
-    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint), sales_of, routes, reuse_batch=True)
+    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 def _avg_over(spark: SparkSession, folder: str, carry: str) -> DataFrame:
@@ -244,19 +208,19 @@ def monthly_profit_sum_fanout_job(
     """
     def sum_lines(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
         sums = as_running_sum(rows).drop("seq")
-        _append_text(text_output, sinks.tuple_text(sums))(sums, batch_id)
+        text_route(text_output, sinks.tuple_text(sums))(sums, batch_id)
 
     routes = {
         "text": sum_lines,
-        "table": _store(table_output, as_running_sum),
-        "quarantine": lambda batch, rows, i: _append_parquet(quarantine, ["seq", "line"])(
+        "table": store_route(table_output, as_running_sum),
+        "quarantine": lambda batch, rows, i: parquet_route(quarantine, ["seq", "line"])(
             records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
         ),
     }
     if console:
         routes["console"] = lambda batch, rows, i: print_rows(batch, F.col("line"))
-    run = carried_totals_batches(month_totals(checkpoint), _sales, routes, reuse_batch=True)
-    return _foreach(lines.select("seq", "line"), run, checkpoint, until_done)
+    run = carried_totals_batches(month_totals(checkpoint), sales_of, routes, reuse_batch=True)
+    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,172 +238,6 @@ def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-# --- odd/even routing ----------------------------------------------------------
-
-
-def routed_numbers(lines: DataFrame) -> DataFrame:
-    """Every valid int line as two rows: ``main`` and ``even`` or ``odd``.
-
-    ``text`` is the even value's plain decimal (``"008"`` gives ``"8"``); it
-    is null on the other routes. Invalid lines give one ``invalid`` row.
-    """
-    parsed = records.parse_int_lines(lines, keep=("seq", "line"))
-    n = F.col("n")
-    main = F.struct(F.lit("main").alias("route"), n.alias("n"), F.lit(None).cast("string").alias("text"))
-    side = F.struct(
-        records.parity(n).alias("route"), n.alias("n"), F.when(n % 2 == 0, n.cast("string")).alias("text")
-    )
-    bad = F.struct(F.lit("invalid").alias("route"), F.lit(None).cast("int").alias("n"), F.col("line").alias("text"))
-    routes = F.when(F.col("valid"), F.array(main, side)).otherwise(F.array(bad))
-    return parsed.select("seq", F.explode(routes).alias("r")).select("seq", "r.route", "r.n", "r.text")
-
-
-def split_outputs_job(
-    lines: DataFrame, main: str, even: str, odd: str, checkpoint: str, quarantine: str | None = None, until_done: bool = True
-):
-    """Route one pass over int lines to three typed outputs.
-
-    ``main`` stores ``seq, n INT``, ``even`` stores ``seq, text STRING`` and
-    ``odd`` stores ``seq, n INT``; invalid lines go to ``quarantine``.
-    """
-    routes = {
-        "main": lambda b, i: _append_parquet(main, ["seq", "n"])(b.where("route = 'main'"), i),
-        "even": lambda b, i: _append_parquet(even, ["seq", "text"])(b.where("route = 'even'"), i),
-        "odd": lambda b, i: _append_parquet(odd, ["seq", "n"])(b.where("route = 'odd'"), i),
-    }
-    if quarantine:
-        routes["quarantine"] = lambda b, i: _append_parquet(quarantine, ["seq", F.col("text").alias("line")])(
-            b.where("route = 'invalid'"), i
-        )
-    return _foreach(routed_numbers(lines), routed_batches(routes), checkpoint, until_done)
-
-
-def stream_split_outputs_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Split number_lines into main, even and odd outputs; returns all routed rows."""
-    work = run_folder(spark, "split")
-    split_outputs_job(stream_table(spark, folder, "number_lines"), work + "/main", work + "/even", work + "/odd", work + "/checkpoint")
-    main = read_batches(spark, work + "/main", "seq long, n int")
-    even = read_batches(spark, work + "/even", "seq long, text string")
-    odd = read_batches(spark, work + "/odd", "seq long, n int")
-    none_text = F.lit(None).cast("string")
-    return (
-        main.select("seq", F.lit("main").alias("route"), "n", none_text.alias("text"))
-        .unionByName(even.select("seq", F.lit("even").alias("route"), F.col("text").cast("int").alias("n"), "text"))
-        .unionByName(odd.select("seq", F.lit("odd").alias("route"), "n", none_text.alias("text")))
-    )
-
-
-def odd_even_split_job(
-    lines: DataFrame,
-    even: str,
-    odd: str,
-    routed: str,
-    quarantine: str,
-    checkpoint: str,
-    console: bool = True,
-    until_done: bool = True,
-):
-    """Parse int lines once: print main values, write evens and odds as text.
-
-    Each micro-batch's evens (plain decimal text) and odds (decimal int
-    lines) are written as text under their folders; every routed row is also
-    stored as ``seq, route, n`` in ``routed``; invalid lines go to
-    ``quarantine``.
-    """
-    routes = {
-        "even": lambda b, i: _append_text(even, F.col("text"))(b.where("route = 'even'"), i),
-        "odd": lambda b, i: _append_text(odd, F.col("n").cast("string"))(b.where("route = 'odd'"), i),
-        "routed": lambda b, i: _append_parquet(routed, ["seq", "route", "n"])(b.where("route <> 'invalid'"), i),
-        "quarantine": lambda b, i: _append_parquet(quarantine, ["seq", F.col("text").alias("line")])(
-            b.where("route = 'invalid'"), i
-        ),
-    }
-    if console:
-        routes["console"] = lambda b, i: print_rows(b.where("route = 'main'"), F.col("n").cast("string"))
-    return _foreach(routed_numbers(lines), routed_batches(routes), checkpoint, until_done)
-
-
-def odd_even_split_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Odd/even routing job over number_lines; returns ``seq, route, n``."""
-    work = run_folder(spark, "odd-even")
-    odd_even_split_job(
-        stream_table(spark, folder, "number_lines"),
-        work + "/even", work + "/odd", work + "/routed", work + "/quarantine", work + "/checkpoint",
-    )
-    return read_batches(spark, work + "/routed", "seq long, route string, n int")
-
-
-# --- text sink and console -------------------------------------------------------
-
-
-def int_text_sink_job(lines: DataFrame, output: str, checkpoint: str, until_done: bool = True):
-    """Write every valid int line as its plain decimal text, appending per batch."""
-    ints = records.parse_int_lines(lines).where("valid")
-    return _start(sinks.stream_text_sink(ints, output, checkpoint, F.col("n").cast("string")), until_done)
-
-
-def stream_text_sink_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid number_lines written as text by a streaming file sink, read back."""
-    work = run_folder(spark, "text-sink")
-    int_text_sink_job(stream_table(spark, folder, "number_lines"), work + "/out", work + "/checkpoint")
-    return sinks.read_lines(spark, work + "/out")
-
-
-def console_job(lines: DataFrame, record: str, checkpoint: str, until_done: bool = True):
-    """Print every record of a stream; keep what was printed in ``record``."""
-    routes = {
-        "console": lambda b, i: print_rows(b, F.concat_ws(" ", F.col("seq").cast("string"), F.col("line"))),
-        "record": _append_parquet(record, ["seq", "line"]),
-    }
-    return _foreach(lines.select("seq", "line"), routed_batches(routes), checkpoint, until_done)
-
-
-def stream_console_sink_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Print feed_lines as a stream; returns the printed ``seq, line`` rows."""
-    work = run_folder(spark, "console")
-    console_job(stream_table(spark, folder, "feed_lines"), work + "/printed", work + "/checkpoint")
-    return read_batches(spark, work + "/printed", "seq long, line string")
-
-
-# --- live feed -----------------------------------------------------------------
-
-
-def live_lines_job(feed: DataFrame, output: str, checkpoint: str, until_done: bool = True):
-    """Store every received ``seq, line`` of a feed once, resuming from the checkpoint."""
-    writer = feed.select("seq", "line").writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", output), until_done)
-
-
-def stream_live_lines_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest feed_lines as a stream of received lines."""
-    work = run_folder(spark, "live-lines")
-    live_lines_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
-    return spark.read.parquet(work + "/out")
-
-
-def live_prefix_running_count_job(
-    feed: DataFrame, output: str, checkpoint: str, prefix: str = "N", console: bool = True, until_done: bool = True
-):
-    """For every feed line starting with ``prefix``: its running count, printed and stored."""
-
-    def matching(batch: DataFrame) -> DataFrame:
-        return _words(records.prefix_filter(batch, prefix))
-
-    routes = {"store": _store(output, lambda r: r)}
-    if console:
-        routes["console"] = lambda batch, rows, i: print_rows(
-            rows, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
-        )
-    return _foreach(feed.select("seq", "line"), carried_totals_batches(word_counts(checkpoint), matching, routes), checkpoint, until_done)
-
-
-def live_prefix_running_count_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Running prefix word counts of feed_lines read as a stream."""
-    work = run_folder(spark, "live-count")
-    live_prefix_running_count_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
-    return read_batches(spark, work + "/out", "seq long, word string, cnt long")
-
-
 # --- up-to-date totals -------------------------------------------------------------
 
 
@@ -475,7 +273,7 @@ def monthly_profit_latest_job(
     valid = parsed.where("valid").select("seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit"))
     bad = parsed.where(~F.col("valid")).select("seq", "line")
     writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint + "/quarantine").option("path", quarantine)
-    first = _start(writer, until_done)
+    first = start(writer, until_done)
     second = run_totals(key_summary(valid), output, checkpoint + "/totals", until_done)
     return None if until_done else (first, second)
 
@@ -487,84 +285,7 @@ def monthly_profit_latest_over(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(spark, work + "/out")
 
 
-# --- the same results in DuckDB SQL ------------------------------------------------
-
-_INTS = sql_ints()
-
-ODD_EVEN_ROUTED_SQL = f"""
-SELECT seq, 'main' AS route, n FROM {_INTS} WHERE valid
-UNION ALL
-SELECT seq, CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS route, n FROM {_INTS} WHERE valid
-"""
-
-SPLIT_OUTPUTS_SQL = f"""
-SELECT seq, 'main' AS route, n, NULL::VARCHAR AS text FROM {_INTS} WHERE valid
-UNION ALL
-SELECT seq, CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS route, n,
-       CASE WHEN n % 2 = 0 THEN CAST(n AS VARCHAR) END AS text
-FROM {_INTS} WHERE valid
-"""
-
-INT_TEXT_SQL = f"SELECT CAST(n AS VARCHAR) AS line FROM {_INTS} WHERE valid"
-
-LIVE_LINES_SQL = "SELECT seq, line FROM feed_lines"
-
-LIVE_RUNNING_COUNT_SQL = """
-SELECT seq, line AS word,
-       count(*) OVER (PARTITION BY line ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt
-FROM feed_lines WHERE line IS NOT NULL AND starts_with(line, 'N')
-"""
-
 FEED_PREFIX_TOTALS_SQL = (
     "SELECT line AS word, count(*)::BIGINT AS cnt FROM feed_lines "
     "WHERE line IS NOT NULL AND starts_with(line, 'N') GROUP BY line"
 )
-
-
-# --- fan-out of one read to independent sinks ------------------------------------
-
-
-def sales_fan_out_job(lines: DataFrame, raw: str, valid: str, quarantine: str, checkpoint: str, until_done: bool = True):
-    """One read of sales lines feeding three sinks in one job.
-
-    ``raw`` archives every line with its seq, ``valid`` stores the parsed
-    valid records, ``quarantine`` the rejected lines. Each micro-batch is read
-    once and persisted while the three writers consume it.
-    """
-    parsed = records.parse_sales(lines, keep=("seq", "line"))
-    routes = {
-        "raw": _append_parquet(raw, ["seq", "line"]),
-        "valid": lambda b, i: _append_parquet(valid, ["seq", "month", "category", "product", "profit"])(b.where("valid"), i),
-        "quarantine": lambda b, i: _append_parquet(quarantine, ["seq", "line"])(b.where(~F.col("valid")), i),
-    }
-    return _foreach(parsed, routed_batches(routes), checkpoint, until_done)
-
-
-def stream_fan_out_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Fan profit_lines out to three sinks; returns ``branch, rows`` written per sink."""
-    work = run_folder(spark, "fan-out")
-    sales_fan_out_job(stream_table(spark, folder, "profit_lines"), work + "/raw", work + "/valid", work + "/quarantine", work + "/checkpoint")
-    counts = [
-        read_batches(spark, work + "/" + name, schema).select(F.lit(branch).alias("branch"))
-        for branch, name, schema in [
-            ("raw", "raw", "seq long, line string"),
-            ("valid", "valid", "seq long, month string, category string, product string, profit int"),
-            ("invalid", "quarantine", "seq long, line string"),
-        ]
-    ]
-    rows = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return rows.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def text_lines_job(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int | None = None, until_done: bool = True):
-    """Store every line of the text files landing in ``folder`` as ``value`` rows."""
-    lines = stream_text_scan(spark, folder, files_per_trigger)
-    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
-    return _start(writer, until_done)
-
-
-FAN_OUT_SQL = f"""
-SELECT 'raw' AS branch, count(*)::BIGINT AS rows FROM profit_lines
-UNION ALL SELECT 'valid', count(*)::BIGINT FROM {sql_sales()} WHERE valid
-UNION ALL SELECT 'invalid', count(*)::BIGINT FROM {sql_sales()} WHERE NOT valid
-"""

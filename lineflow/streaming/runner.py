@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,44 @@ def routed_batches(
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id}"
+
+
+def start(writer, until_done: bool):
+    """Start a query; with ``until_done`` run it to the end of its input and stop."""
+    if until_done:
+        drain(writer.trigger(availableNow=True).start())
+        return None
+    return writer.start()
+
+
+def foreach_batch(stream: DataFrame, run, checkpoint: str, until_done: bool):
+    """Run ``run(batch, batch_id)`` on every micro-batch of ``stream``."""
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return start(writer, until_done)
+
+
+def parquet_route(path: str, columns: list[str] | None = None):
+    """A route writing a batch (or some of its columns) to ``<path>/batch=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch if columns is None else batch.select(*columns)
+        out.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+    return write
+
+
+def text_route(path: str, text):
+    """A route writing one text line per row to ``<path>/batch=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(text.alias("value")).write.mode("overwrite").text(batch_folder(path, batch_id))
+
+    return write
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by a routed output, or an empty table if none were."""
+    try:
+        return spark.read.parquet(path).drop("batch")
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return spark.createDataFrame([], schema)
+        raise

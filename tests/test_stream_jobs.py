@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lineflow.plans import batch_jobs
+from lineflow.plans import feed_jobs as fj
+from lineflow.plans import routing_jobs as r
 from lineflow.plans import stream_jobs as s
 from lineflow.plans import table_queries as q
 from tests.oracle import assert_same_rows
@@ -18,12 +20,12 @@ CASES = [
     (s.monthly_avg_profit_reduce_over, q.MONTHLY_AVG_SQL),
     (s.monthly_avg_profit_fold_over, q.MONTHLY_AVG_SQL),
     (s.monthly_profit_sum_fanout_over, q.RUNNING_SUM_SQL),
-    (s.odd_even_split_over, s.ODD_EVEN_ROUTED_SQL),
-    (s.stream_split_outputs_over, s.SPLIT_OUTPUTS_SQL),
-    (s.stream_text_sink_over, s.INT_TEXT_SQL),
-    (s.stream_live_lines_over, s.LIVE_LINES_SQL),
-    (s.stream_console_sink_over, s.LIVE_LINES_SQL),
-    (s.live_prefix_running_count_over, s.LIVE_RUNNING_COUNT_SQL),
+    (r.odd_even_split_over, r.ODD_EVEN_ROUTED_SQL),
+    (r.stream_split_outputs_over, r.SPLIT_OUTPUTS_SQL),
+    (fj.stream_text_sink_over, fj.INT_TEXT_SQL),
+    (fj.stream_live_lines_over, fj.LIVE_LINES_SQL),
+    (fj.stream_console_sink_over, fj.LIVE_LINES_SQL),
+    (fj.live_prefix_running_count_over, fj.LIVE_RUNNING_COUNT_SQL),
     (s.prefix_word_totals_stream_over, batch_jobs.PREFIX_WORD_COUNT_SQL),
     (s.live_prefix_word_totals_over, s.FEED_PREFIX_TOTALS_SQL),
     (s.monthly_profit_latest_over, q.MONTHLY_PROFIT_FINAL_SQL),

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineflow.operators import records, running
-from lineflow.plans import stream_jobs
+from lineflow.plans import feed_jobs, routing_jobs, stream_jobs
 from lineflow.sources.sinks import read_lines
 from lineflow.sources.tables import stream_parquet_folder
 from lineflow.streaming.totals import latest_snapshot
@@ -128,7 +128,7 @@ def test_split_outputs_restart_and_laws(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land(landing, NUMBERS[:6], 2)
     paths = {k: os.path.join(scratch, k) for k in ("main", "even", "odd", "chk", "bad")}
-    run = lambda: stream_jobs.split_outputs_job(
+    run = lambda: routing_jobs.split_outputs_job(
         stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), paths["main"], paths["even"], paths["odd"], paths["chk"], paths["bad"]
     )
     run()
@@ -148,10 +148,10 @@ def test_text_sink_restart_neither_loses_nor_repeats(spark, scratch):
     landing = os.path.join(scratch, "landing")
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
     land(landing, NUMBERS[:7], 3)
-    stream_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
-    stream_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
+    feed_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
+    feed_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
     land(landing, NUMBERS[7:], 3, start=100)
-    stream_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
+    feed_jobs.int_text_sink_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
     lines = sorted(r.line for r in read_lines(spark, out).collect())
     assert lines == sorted(["454", "565", "45654", "0", "-3", "8", "7", "0", "12", "12"])
 
@@ -232,7 +232,7 @@ def test_live_feed_keeps_reading_until_stopped(spark, scratch):
     landing = os.path.join(scratch, "landing")
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
     land(landing, WORDS[:3], 1)
-    query = stream_jobs.live_lines_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, until_done=False)
+    query = feed_jobs.live_lines_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, until_done=False)
     try:
         query.processAllAvailable()
         assert spark.read.parquet(out).count() == 3
