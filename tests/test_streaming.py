@@ -242,3 +242,15 @@ def test_live_feed_keeps_reading_until_stopped(spark, scratch):
         query.stop()
     got = sorted((r.seq, r.line) for r in spark.read.parquet(out).collect())
     assert got == sorted(WORDS, key=lambda r: (r[0], r[1] or ""))
+
+
+def test_live_prefix_running_count_resumes(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    feed = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
+    land(landing, WORDS[:5], 2)
+    feed_jobs.live_prefix_running_count_job(feed(), out, chk, console=False)
+    land(landing, WORDS[5:], 2, start=100)
+    feed_jobs.live_prefix_running_count_job(feed(), out, chk, console=False)
+    got = sorted(tuple(r) for r in stream_jobs.read_batches(spark, out, "seq long, word string, cnt long").collect())
+    assert got == [(1, "Nora", 1), (2, "Nora\r", 1), (5, "Nora", 2), (5, "Nora", 3), (7, "Nola Tam", 1), (8, "Nora", 4)]
