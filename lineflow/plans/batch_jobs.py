@@ -58,11 +58,18 @@ def prefix_word_count_job(
 
 
 def fixed_output_folder(spark: SparkSession) -> str:
-    """The configured output folder of the fixed-path word count."""
+    """The configured output folder of the fixed-path word count.
+
+    Without ``spark.lineflow.wordcount.output`` it is a fixed place under the
+    configured ``spark.checkpoint.dir`` (the same for every session that
+    names that folder), and only failing that under this session's own
+    checkpoint directory.
+    """
     configured = spark.conf.get(FIXED_OUTPUT_SETTING, None)
     if configured:
         return configured
-    return "/".join([shared_folder(spark).rstrip("/"), "lineflow-fixed", "word_counts"])
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_folder(spark)
+    return "/".join([base.rstrip("/"), "lineflow-fixed", "word_counts"])
 
 
 def prefix_word_count_fixed_path_job(spark: SparkSession, input_path: str, prefix: str = "N") -> DataFrame:
