@@ -136,3 +136,10 @@ def test_scan_reads_only_needed_columns_and_pushes_prefix(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(line,N)" in text
     assert "ReadSchema: struct<seq:bigint,line:string>" in text
+
+
+@pytest.mark.parametrize("hint", ["none", "broadcast", "shuffle_hash", "merge"])
+def test_every_hint_gives_the_same_rows(spark, sf001, hint):
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(table_queries.join_hinted(spark, sf001, hint), sf001, table_queries.JOIN_INNER_SQL)
