@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators import records
-from lineflow.operators.aggregates import key_summary, prefix_word_count
+from lineflow.operators.aggregates import prefix_word_count
 from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
-from lineflow.streaming.carried_totals import CarriedTotals, carried_totals_batches
+from lineflow.streaming.carried_totals import CarriedTotals, carried_totals_batches, read_totals, version_path
 from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, read_batches, start, text_route
 from lineflow.streaming.totals import latest_snapshot, run_totals
 from lineflow.workspace import run_folder
@@ -260,29 +260,104 @@ def live_prefix_word_totals_over(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(spark, work + "/out")
 
 
+MONTH_SUMMARY_COLUMNS = ["month", "profit_sum", "cnt", "avg_profit", "first_category", "first_product", "last_category"]
+
+
+def merge_month_summaries(prior: DataFrame | None, batch_summary: DataFrame) -> DataFrame:
+    """Combine an earlier month summary with a new one, exactly by ``seq``.
+
+    Sums and counts add; the first category and product come from the lower
+    ``first_seq``, the last category from the higher ``last_seq``, whatever
+    order the batches arrived in.
+    """
+    if prior is None:
+        return batch_summary
+    p, b = prior.alias("p"), batch_summary.alias("b")
+    both = p.join(b, "month", "full")
+
+    def pick(first: bool, column: str, seq: str):
+        p_seq, b_seq = F.col(f"p.{seq}"), F.col(f"b.{seq}")
+        take_b = p_seq.isNull() | (b_seq.isNotNull() & ((b_seq < p_seq) if first else (b_seq > p_seq)))
+        return F.when(take_b, F.col(f"b.{column}")).otherwise(F.col(f"p.{column}"))
+
+    profit_sum = F.coalesce(F.col("p.profit_sum"), F.lit(0)) + F.coalesce(F.col("b.profit_sum"), F.lit(0))
+    cnt = F.coalesce(F.col("p.cnt"), F.lit(0)) + F.coalesce(F.col("b.cnt"), F.lit(0))
+    return both.select(
+        "month",
+        profit_sum.alias("profit_sum"),
+        cnt.alias("cnt"),
+        (profit_sum / cnt).alias("avg_profit"),
+        pick(True, "first_category", "first_seq").alias("first_category"),
+        pick(True, "first_product", "first_seq").alias("first_product"),
+        pick(False, "last_category", "last_seq").alias("last_category"),
+        F.least(F.col("p.first_seq"), F.col("b.first_seq")).alias("first_seq"),
+        F.greatest(F.col("p.last_seq"), F.col("b.last_seq")).alias("last_seq"),
+    )
+
+
+def month_summary(sales: DataFrame) -> DataFrame:
+    """Per month of valid sales: totals, average, first and last values with their seqs."""
+    first = F.min_by(F.struct("category", "product"), F.col("seq"))
+    return (
+        sales.groupBy("month")
+        .agg(
+            F.sum("profit").alias("profit_sum"),
+            F.count(F.lit(1)).alias("cnt"),
+            first.alias("_first"),
+            F.max_by("category", F.col("seq")).alias("last_category"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
+        .select(
+            "month",
+            "profit_sum",
+            "cnt",
+            (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"),
+            F.col("_first.category").alias("first_category"),
+            F.col("_first.product").alias("first_product"),
+            "last_category",
+            "first_seq",
+            "last_seq",
+        )
+    )
+
+
 def monthly_profit_latest_job(
     lines: DataFrame, output: str, quarantine: str, checkpoint: str, until_done: bool = True
 ):
     """One up-to-date row per month of valid sales, and invalid lines set aside.
 
-    The totals and the quarantine are two queries on the same source, each
-    with its own checkpoint (a stateful aggregate in complete mode cannot share
-    a query with an append-only branch).
+    One read of the stream: each micro-batch is summarized per month, merged
+    with the previous summary and written as ``<output>/version=<batch id>``
+    (the newest version is the table; a replayed batch rewrites its own
+    version from the same predecessor). Invalid lines go to ``quarantine``.
+    The summary keeps ``first_seq`` and ``last_seq`` so merging stays exact.
     """
-    parsed = records.parse_sales(lines, keep=("seq", "line"))
-    valid = parsed.where("valid").select("seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit"))
-    bad = parsed.where(~F.col("valid")).select("seq", "line")
-    writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint + "/quarantine").option("path", quarantine)
-    first = start(writer, until_done)
-    second = run_totals(key_summary(valid), output, checkpoint + "/totals", until_done)
-    return None if until_done else (first, second)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            parsed = records.parse_sales(batch, keep=("seq", "line"))
+            parsed.where(~F.col("valid")).select("seq", "line").write.mode("overwrite").parquet(
+                batch_folder(quarantine, batch_id)
+            )
+            valid = parsed.where("valid").select(
+                "seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit")
+            )
+            prior = read_totals(batch.sparkSession, output, batch_id - 1)
+            merged = merge_month_summaries(prior, month_summary(valid))
+            merged.write.mode("overwrite").parquet(version_path(output, batch_id))
+        finally:
+            batch.unpersist()
+
+    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
 
 
 def monthly_profit_latest_over(spark: SparkSession, folder: str) -> DataFrame:
     """Up-to-date monthly summary of profit_lines read as a stream."""
     work = run_folder(spark, "monthly-latest")
     monthly_profit_latest_job(stream_table(spark, folder, "profit_lines"), work + "/out", work + "/quarantine", work + "/checkpoint")
-    return latest_snapshot(spark, work + "/out")
+    return latest_snapshot(spark, work + "/out").select(*MONTH_SUMMARY_COLUMNS)
 
 
 FEED_PREFIX_TOTALS_SQL = (

@@ -177,7 +177,8 @@ def test_monthly_latest_equals_final_batch(spark, scratch):
     land(landing, SALES[10:], 3, start=100)
     stream_jobs.monthly_profit_latest_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, bad, chk)
     want = key_summary(records.valid_sales(batch_of(spark, SALES)))
-    assert bag(latest_snapshot(spark, out).collect()) == bag(want.collect())
+    got = latest_snapshot(spark, out).select(*stream_jobs.MONTH_SUMMARY_COLUMNS)
+    assert bag(got.collect()) == bag(want.collect())
     assert spark.read.parquet(bad).count() == 6
 
 
@@ -254,3 +255,17 @@ def test_live_prefix_running_count_resumes(spark, scratch):
     feed_jobs.live_prefix_running_count_job(feed(), out, chk, console=False)
     got = sorted(tuple(r) for r in stream_jobs.read_batches(spark, out, "seq long, word string, cnt long").collect())
     assert got == [(1, "Nora", 1), (2, "Nora\r", 1), (5, "Nora", 2), (5, "Nora", 3), (7, "Nola Tam", 1), (8, "Nora", 4)]
+
+
+def test_monthly_latest_is_exact_by_seq_when_batches_arrive_out_of_order(spark, scratch):
+    from lineflow.operators.aggregates import key_summary
+
+    landing = os.path.join(scratch, "landing")
+    out, bad, chk = (os.path.join(scratch, k) for k in ("out", "bad", "chk"))
+    land(landing, SALES[10:], 2)
+    stream_jobs.monthly_profit_latest_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, bad, chk)
+    land(landing, SALES[:10], 2, start=100)
+    stream_jobs.monthly_profit_latest_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, bad, chk)
+    want = key_summary(records.valid_sales(batch_of(spark, SALES)))
+    got = latest_snapshot(spark, out).select(*stream_jobs.MONTH_SUMMARY_COLUMNS)
+    assert bag(got.collect()) == bag(want.collect())
