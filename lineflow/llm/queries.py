@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.llm import language_evidence, quality_cascade, simhash_groups
+from lineflow.llm import curriculum, language_evidence, quality_cascade, simhash_groups, words
+from lineflow.llm.stored import stored
 from lineflow.sources.tables import read_table
 
 
@@ -55,3 +56,18 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_evidence.fit_text_model(documents)
     found = language_evidence.identify(rows, model, host=F.col("host"), declared=F.col("declared"))
     return found.select("doc_id", "page_id", "language", "confidence", "accepted")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the training mix takes, in training order.
+
+    ``doc_id, size, source_size, target, taken, moments``; documents that the
+    mix leaves out come last. Sources weigh 1, 2 and 3 in turn.
+    """
+    documents = read_table(spark, folder, "documents")
+    sized = stored(documents.select("doc_id", "source", words.word_count(F.col("text")).alias("size")), "word-counts")
+    mixed = curriculum.mix(sized, curriculum.repeating_weights(sized), ends=(0.5, 1.0))
+    taken = (F.col("size") * F.size("moments")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "moments").orderBy(
+        F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id"
+    )
