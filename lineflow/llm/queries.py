@@ -6,12 +6,30 @@ document (or conversation, or page) with the columns its docstring names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.llm import curriculum, language_evidence, quality_cascade, simhash_groups, words
+from lineflow.llm import (
+    curriculum,
+    language_evidence,
+    length_histogram,
+    piece_transducer,
+    quality_cascade,
+    sharding,
+    simhash_groups,
+    token_files,
+    words,
+)
 from lineflow.llm.stored import stored
 from lineflow.sources.tables import read_table
+from lineflow.workspace import run_folder
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +89,42 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "moments").orderBy(
         F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id"
     )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes that keep equal texts together.
+
+    ``doc_id, size, text_crc32, law, shard, slot, grown_shard``. A document's
+    size is that of its text in UTF-8 plus one for the end.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    digests = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    shards = sharding.balanced_shards(stored(digests, "text-digests"), "text_hash", "size", ["doc_id", "text_hash"])
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of the documents' token counts, with what truncation to each length would keep."""
+    counts = length_histogram.token_counts(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+    return length_histogram.length_histogram(counts)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, read back from its token file."""
+    path = run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_pieces, piece_ids, decoded_text`` of every document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = piece_transducer.with_pieces(documents, tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded_text")
