@@ -39,15 +39,12 @@ SURE = 0.5
 
 
 def letter_buckets(text: str | None) -> np.ndarray:
-    """Hashed three-byte sequences of the lower-cased text, without those that hold a digit or a symbol."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
-    if len(raw) < 3:
-        return np.empty(0, np.uint16)
+    """Hashed sequences of three bytes around each letter of the lower-cased text; all but letters count as spaces."""
+    raw = np.frombuffer(f" {text or ''} ".lower().encode("utf-8", "surrogatepass"), np.uint8)
     letter = (raw >= 128) | ((raw >= 97) & (raw <= 122))
     plain = np.where(letter, raw, 32).astype(np.uint32)
-    kept = letter[1:-1] & (letter[:-2] | (raw[:-2] == 32)) & (letter[2:] | (raw[2:] == 32))
     mixed = (plain[:-2] * 0x9E3779B1) ^ (plain[1:-1] * 0x85EBCA77) ^ (plain[2:] * 0xC2B2AE3D)
-    return (mixed >> 16).astype(np.uint16)[kept]
+    return (mixed >> 16).astype(np.uint16)[letter[1:-1]]
 
 
 @dataclass(frozen=True)
@@ -98,18 +95,19 @@ def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lan
     return TextModel(languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def with_text_evidence(rows: DataFrame, text: str, model: TextModel) -> DataFrame:
-    """``rows`` and ``_text_evidence``: log likelihoods by language, null for texts without letters."""
-    names = [*rows.columns, "_text_evidence"]
-    at = rows.columns.index(text)
+def text_guesses(rows: DataFrame, text: str, keys: Sequence[str], model: TextModel) -> DataFrame:
+    """``keys`` and ``_guess``, the number of the language that the text alone suggests; rows without letters are left out."""
+    source = rows.select(*keys, F.col(text).alias("_text"))
+    schema = T.StructType([*source.schema[:-1], T.StructField("_guess", T.IntegerType())])
     shared = rows.sparkSession.sparkContext.broadcast(model.weights)  # fixed size: languages x BUCKETS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [log_likelihoods(shared.value, x.as_py()) for x in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], names)
+            found = [log_likelihoods(shared.value, x.as_py()) for x in batch.column(len(keys))]
+            best = pa.array([None if x is None else int(np.argmax(x)) for x in found], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], best], schema.names)
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("_text_evidence", T.ArrayType(T.DoubleType()))]))
+    return source.mapInArrow(run, schema).where("_guess IS NOT NULL")
 
 
 # --- addresses and markup -----------------------------------------------------------------
@@ -149,80 +147,87 @@ def smoothed(counts: Column, parent: Column) -> Column:
     return F.zip_with(counts, parent, lambda n, p: (n + PARENT_ROWS * p) / (total + PARENT_ROWS))
 
 
-def evidence_table(scored: DataFrame, languages: Sequence[str]) -> DataFrame:
+def evidence_table(guesses: DataFrame, languages: Sequence[str]) -> DataFrame:
     """``_kind, _key, _log``: log prior of each host, log likelihood of each declared language and suffix.
 
     One grouped count over all rows, by the language that the text suggests,
-    feeds them all.
+    feeds them all. The row of kind ``corpus`` is the prior without a host.
     """
     size = len(languages)
-    guess = F.array_position("_text_evidence", F.array_max("_text_evidence"))
     counts = stored(
-        scored.where(F.col("_text_evidence").isNotNull())
-        .groupBy("_host", "_domain", "_suffix", "_declared")
-        .agg(*[F.count(F.when(guess == i + 1, 1)).cast("double").alias(f"_n{i}") for i in range(size)]),
+        guesses.groupBy("_host", "_domain", "_suffix", "_declared").agg(
+            *[F.count(F.when(F.col("_guess") == i, 1)).cast("double").alias(f"_n{i}") for i in range(size)]
+        ),
         "language-counts",
     )
     by_language = F.array(*[F.sum(f"_n{i}") for i in range(size)]).alias("_counts")
-    found = counts.agg(by_language).first()[0]
-    rows = [(n or 0.0) + 1.0 for n in found]
+    rows = [(n or 0.0) + 1.0 for n in counts.agg(by_language).first()[0]]
     corpus = F.array(*[F.lit(n / sum(rows)) for n in rows])
 
     domains = counts.groupBy("_domain").agg(by_language).select("_domain", smoothed(F.col("_counts"), corpus).alias("_parent"))
     hosts = counts.where("_host IS NOT NULL").groupBy("_host", "_domain").agg(by_language).join(domains, "_domain", "left")
-    tables = [hosts.select(F.lit("host"), "_host", smoothed(F.col("_counts"), F.coalesce("_parent", corpus)))]
+    table = hosts.select(F.lit("host"), "_host", smoothed(F.col("_counts"), F.coalesce("_parent", corpus)))
     for kind in ("declared", "suffix"):
         grouped = counts.where(F.col(f"_{kind}").isNotNull()).groupBy(f"_{kind}").agg(by_language)
-        share = F.zip_with("_counts", F.array(*[F.lit(n) for n in rows]), lambda n, all_rows: (n + 0.5) / all_rows)
-        tables.append(grouped.select(F.lit(kind), f"_{kind}", share))
-    table = tables[0].union(tables[1]).union(tables[2]).toDF("_kind", "_key", "_share")
-    table = table.select("_kind", "_key", F.transform("_share", lambda x: F.log(x)).alias("_log"))
-    corpus_row = counts.sparkSession.range(1).select(F.lit("corpus"), F.lit(""), F.transform(corpus, lambda x: F.log(x)))
-    return stored(table.union(corpus_row), "language-evidence")
+        share = F.zip_with("_counts", F.array(*[F.lit(n) for n in rows]), lambda n, of_language: (n + 0.5) / of_language)
+        table = table.union(grouped.select(F.lit(kind), f"_{kind}", share))
+    table = table.union(counts.sparkSession.range(1).select(F.lit("corpus"), F.lit(""), corpus)).toDF("_kind", "_key", "_share")
+    return stored(table.select("_kind", "_key", F.transform("_share", lambda x: F.log(x)).alias("_log")), "language-evidence")
 
 
 def identify(
     rows: DataFrame,
     model: TextModel,
+    keep: Sequence[str],
     text: str = "text",
     host: Column | None = None,
     declared: Column | None = None,
 ) -> DataFrame:
-    """``rows`` with ``language``, ``confidence`` and ``accepted`` (columns of these names are replaced).
+    """The ``keep`` columns of every row with ``language``, ``confidence`` and ``accepted``.
 
     ``confidence`` is the posterior probability of the language. A row is
     accepted with a text that holds letters and a confidence of ``SURE`` or
     more. Texts without letters (null, empty, digits only) get the language
     that the other evidence names, and aren't accepted. Missing evidence
     counts for nothing: a null host has the corpus as its prior. Repeated rows
-    are judged alike; an empty table gives an empty one.
+    are judged alike; an empty table gives an empty one. ``keep`` may not hold
+    the names of the added columns.
     """
     nothing = F.lit(None).cast("string")
-    own = [c for c in rows.columns if c not in ("language", "confidence", "accepted")]
     _host = nothing if host is None else host
     placed = rows.select(
-        *own,
+        *keep,
+        F.col(text).alias("_text"),
         _host.alias("_host"),
         domain_of(_host).alias("_domain"),
         suffix_of(_host).alias("_suffix"),
         (nothing if declared is None else declared).alias("_declared"),
     )
-    scored = with_text_evidence(placed, text, model)
-    evidence = evidence_table(with_text_evidence(placed.select(text, "_host", "_domain", "_suffix", "_declared"), text, model), model.languages)
-    corpus = F.array(*[F.lit(x) for x in evidence.where("_kind = 'corpus'").first()["_log"]])
-    logs = F.coalesce("_text_evidence", F.transform(corpus, lambda x: F.lit(0.0)))
-    joined = scored
+    evidence = evidence_table(text_guesses(placed, "_text", ["_host", "_domain", "_suffix", "_declared"], model), model.languages)
+    corpus = np.array(evidence.where("_kind = 'corpus'").first()["_log"])
     for kind in ("host", "declared", "suffix"):
         part = evidence.where(F.col("_kind") == kind).select(F.col("_key").alias(f"_{kind}"), F.col("_log").alias(f"_log_{kind}"))
-        joined = joined.join(part, f"_{kind}", "left")
-        missing = corpus if kind == "host" else F.transform(corpus, lambda x: F.lit(0.0))
-        logs = F.zip_with(logs, F.coalesce(f"_log_{kind}", missing), lambda a, b: a + b)
-    best = joined.withColumn("_logs", logs).withColumn("_most", F.array_max("_logs"))
-    spread = F.aggregate("_logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("_most")))
-    names = F.array(*[F.lit(x) for x in model.languages])
-    return best.withColumn("confidence", 1 / spread).select(
-        *own,
-        F.get(names, (F.array_position("_logs", F.col("_most")) - 1).cast("int")).alias("language"),
-        "confidence",
-        (F.col("_text_evidence").isNotNull() & (F.col("confidence") >= SURE)).alias("accepted"),
-    )
+        placed = placed.join(part, f"_{kind}", "left")
+    joined = placed.select(*keep, "_text", "_log_host", "_log_declared", "_log_suffix")
+    added = [("language", T.StringType()), ("confidence", T.DoubleType()), ("accepted", T.BooleanType())]
+    schema = T.StructType([*joined.schema[: len(keep)], *[T.StructField(*x) for x in added]])
+    shared, languages = rows.sparkSession.sparkContext.broadcast(model.weights), model.languages
+
+    def fused(text: str | None, others: tuple) -> tuple[str, float, bool]:
+        own = log_likelihoods(shared.value, text)
+        logs = np.zeros(len(languages)) if own is None else np.array(own)
+        logs = logs + (corpus if others[0] is None else others[0])
+        for other in others[1:]:
+            logs = logs if other is None else logs + other
+        best = int(np.argmax(logs))
+        confidence = float(1 / np.exp(logs - logs[best]).sum())
+        return languages[best], confidence, own is not None and confidence >= SURE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = zip(*[column.to_pylist() for column in batch.columns[-3:]])
+            found = [fused(x.as_py(), other) for x, other in zip(batch.column(len(keep)), others)]
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate([pa.string(), pa.float64(), pa.bool_()])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *columns], schema.names)
+
+    return joined.mapInArrow(run, schema)

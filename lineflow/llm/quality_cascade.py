@@ -25,6 +25,7 @@ from lineflow.llm.words import WORD, words
 WINDOW_WORDS = 8
 #: Most documents that the costs are measured on.
 SAMPLE_DOCS = 4000
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOL = r"[#*$%&|<>]"
 
 
@@ -59,7 +60,19 @@ def text_counts(docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
             "_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
         }
     ).drop("_lines")
-    return _repeated_words(hashed).drop("_hashes", "_windows", "_sorted", "_starts")
+    counted = _repeated_words(hashed).drop("_hashes", "_windows", "_sorted", "_starts")
+    return fixed(counted, [*keep, "_text", "_words"], COUNTS)
+
+
+def fixed(df: DataFrame, keep: Sequence[str], computed: Sequence[str]) -> DataFrame:
+    """``df`` with its ``computed`` columns worked out once, before any later filter.
+
+    A filter moves below the projections that it reads and takes copies of
+    their expressions along, lookups in lists included, which multiplies the
+    work. It can't move below the generation of a row.
+    """
+    row = F.explode(F.array(F.struct(*computed))).alias("_computed")
+    return df.select(*keep, row).select(*keep, *[F.col(f"_computed.{c}").alias(c) for c in computed])
 
 
 def item(column: str, i: Column) -> Column:
@@ -162,11 +175,7 @@ def judge(docs: DataFrame, keep: Sequence[str], text: str = "text", rules: Seque
     ordered = [base, *cheapest_first(prose_rules() if rules is None else rules, docs, text)]
     return counted.select(
         *keep,
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *COUNTS,
         base.rejects.alias("base_failed"),
         first_broken(ordered).alias("broken_rule"),
     )

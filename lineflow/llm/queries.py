@@ -72,8 +72,7 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     model = language_evidence.fit_text_model(documents)
-    found = language_evidence.identify(rows, model, host=F.col("host"), declared=F.col("declared"))
-    return found.select("doc_id", "page_id", "language", "confidence", "accepted")
+    return language_evidence.identify(rows, model, ["doc_id", "page_id"], host=F.col("host"), declared=F.col("declared"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
