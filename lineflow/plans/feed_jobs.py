@@ -16,8 +16,8 @@ from lineflow.plans.stream_jobs import store_route, word_counts, words_of
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
 from lineflow.sources.text import stream_text_scan
-from lineflow.streaming.carried_totals import carried_totals_batches
 from lineflow.streaming.runner import foreach_batch, parquet_route, print_rows, read_batches, routed_batches, start
+from lineflow.streaming.running_rows import read_running, running_job
 from lineflow.workspace import run_folder
 
 # --- text sink and console -------------------------------------------------------
@@ -78,17 +78,17 @@ def live_prefix_running_count_job(
 
     routes = {"store": store_route(output, lambda r: r)}
     if console:
-        routes["console"] = lambda batch, rows, i: print_rows(
+        routes["console"] = lambda rows, i: print_rows(
             rows, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
         )
-    return foreach_batch(feed.select("seq", "line"), carried_totals_batches(word_counts(checkpoint), matching, routes), checkpoint, until_done)
+    return running_job(feed.select("seq", "line"), word_counts(checkpoint), matching, routes, checkpoint, until_done)
 
 
 def live_prefix_running_count_over(spark: SparkSession, folder: str) -> DataFrame:
     """Running prefix word counts of feed_lines read as a stream."""
     work = run_folder(spark, "live-count")
     live_prefix_running_count_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
-    return read_batches(spark, work + "/out", "seq long, word string, cnt long")
+    return read_running(spark, work + "/out", "seq long, word string, cnt long")
 
 
 def text_lines_job(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int | None = None, until_done: bool = True):

@@ -29,32 +29,32 @@ from lineflow.operators.aggregates import prefix_word_count
 from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
 from lineflow.sources import sinks
 from lineflow.sources.tables import stream_table
-from lineflow.streaming.carried_totals import CarriedTotals, carried_totals_batches, read_totals, version_path
-from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, read_batches, start, text_route
-from lineflow.streaming.totals import latest_snapshot, run_totals
+from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, text_route
+from lineflow.streaming.running_rows import RunningRows, read_running, running_job
+from lineflow.streaming.totals import latest_snapshot, read_version, run_totals, version_path
 from lineflow.workspace import run_folder
 
 # --- running aggregates as streams --------------------------------------------
 
 
-def carried_state(checkpoint: str) -> str:
-    """Where a job keeps its per-key totals: beside the checkpoint, tied to its batch ids."""
-    return checkpoint.rstrip("/") + "/carried_totals"
+def running_state(checkpoint: str) -> str:
+    """Where a job keeps its parsed rows: beside the checkpoint, tied to its batch ids."""
+    return checkpoint.rstrip("/") + "/running"
 
 
-def word_counts(checkpoint: str, block: int = DEFAULT_BLOCK) -> CarriedTotals:
-    return CarriedTotals(carried_state(checkpoint), "word", "seq", count="cnt", block=block)
+def word_counts(checkpoint: str, block: int = DEFAULT_BLOCK) -> RunningRows:
+    return RunningRows(running_state(checkpoint), "word", block=block)
 
 
-def month_totals(checkpoint: str, block: int = DEFAULT_BLOCK) -> CarriedTotals:
-    return CarriedTotals(
-        carried_state(checkpoint),
+def month_totals(checkpoint: str, block: int = DEFAULT_BLOCK, init_sum: int = 0, init_count: int = 0) -> RunningRows:
+    return RunningRows(
+        running_state(checkpoint),
         "month",
-        "seq",
         sums={"profit_sum": "profit"},
-        count="cnt",
         firsts={"first_category": "category", "first_product": "product"},
         block=block,
+        init_sums={"profit_sum": init_sum},
+        init_count=init_count,
     )
 
 
@@ -67,7 +67,7 @@ def sales_of(batch: DataFrame) -> DataFrame:
 
 
 def store_route(path: str, project: Callable[[DataFrame], DataFrame]):
-    def route(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    def route(rows: DataFrame, batch_id: int) -> None:
         project(rows).write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return route
@@ -75,16 +75,29 @@ def store_route(path: str, project: Callable[[DataFrame], DataFrame]):
 
 def running_count_job(words: DataFrame, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK):
     """Store ``seq, word, cnt`` for every non-null line of a stream of lines."""
-    run = carried_totals_batches(word_counts(checkpoint, block), words_of, {"store": store_route(output, lambda r: r)})
-    return foreach_batch(words.select("seq", "line"), run, checkpoint, until_done)
+    routes = {"store": store_route(output, lambda r: r)}
+    return running_job(words.select("seq", "line"), word_counts(checkpoint, block), words_of, routes, checkpoint, until_done)
 
 
 def running_sales_job(
-    lines: DataFrame, form: str, output: str, checkpoint: str, until_done: bool = True, block: int = DEFAULT_BLOCK
+    lines: DataFrame,
+    form: str,
+    output: str,
+    checkpoint: str,
+    until_done: bool = True,
+    block: int = DEFAULT_BLOCK,
+    init_sum: int = 0,
+    init_count: int = 0,
 ):
-    """Store the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines."""
-    run = carried_totals_batches(month_totals(checkpoint, block), sales_of, {"store": store_route(output, SALES_FORMS[form])})
-    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
+    """Store the running monthly ``form`` (sum, reduce, fold, avg) of a stream of sales lines.
+
+    A fold starts from ``init_sum`` and ``init_count``; the other forms start from their first record.
+    """
+    if form != "fold" and (init_sum or init_count):
+        raise ValueError("only a fold takes a start value")
+    routes = {"store": store_route(output, SALES_FORMS[form])}
+    totals = month_totals(checkpoint, block, init_sum, init_count)
+    return running_job(lines.select("seq", "line"), totals, sales_of, routes, checkpoint, until_done)
 
 
 RUNNING_SCHEMAS = {
@@ -98,7 +111,7 @@ RUNNING_SCHEMAS = {
 def _running_over(spark: SparkSession, folder: str, form: str) -> DataFrame:
     work = run_folder(spark, f"running-{form}")
     running_sales_job(stream_table(spark, folder, "profit_lines"), form, work + "/out", work + "/checkpoint")
-    return read_batches(spark, work + "/out", RUNNING_SCHEMAS[form])
+    return read_running(spark, work + "/out", RUNNING_SCHEMAS[form])
 
 
 def stream_running_sum_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +138,7 @@ def stream_running_count_over(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per exact line of word_lines read as a stream."""
     work = run_folder(spark, "running-count")
     running_count_job(stream_table(spark, folder, "word_lines"), work + "/out", work + "/checkpoint")
-    return read_batches(spark, work + "/out", "seq long, word string, cnt long")
+    return read_running(spark, work + "/out", "seq long, word string, cnt long")
 
 
 # --- average profit jobs with quarantine and console ----------------------------
@@ -142,31 +155,33 @@ def monthly_avg_profit_job(
 ):
     """Running monthly average profit of a stream of sales lines.
 
-    One pass per micro-batch: valid lines continue their month's totals and
-    emit ``seq, month, avg_profit``, which is printed and stored; invalid
-    lines are stored in ``quarantine`` with their seq. The month totals are
-    carried either as a reduction (seeded by the month's first row) or as a
-    fold from a zero sum and count; both reach the same averages, so one
-    carried state serves both.
+    Valid lines emit ``seq, month, avg_profit``, which is printed and stored;
+    invalid lines are stored in ``quarantine`` with their seq. The average
+    comes from the running reduction (seeded by the month's first row) or from
+    a running fold that starts from a zero sum and count, as ``carry`` says.
     """
     if carry not in ("reduce", "fold"):
         raise ValueError(f"carry must be 'reduce' or 'fold', not {carry!r}")
 
     def averages(rows: DataFrame) -> DataFrame:
-        return rows.select("seq", "month", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
+        return SALES_FORMS[carry](rows).select("seq", "month", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
 
-    routes = {
-        "store": store_route(output, averages),
-        "quarantine": lambda batch, rows, i: parquet_route(quarantine, ["seq", "line"])(
-            records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
-        ),
-    }
+    routes = {"store": store_route(output, averages)}
     if console:
-        routes["console"] = lambda batch, rows, i: print_rows(
-            averages(rows), F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
+        text = F.concat(F.lit("("), F.col("month"), F.lit(","), F.col("avg_profit").cast("string"), F.lit(")"))
+        routes["console"] = lambda rows, i: print_rows(averages(rows), text)
+    return running_job(
+        lines.select("seq", "line"), month_totals(checkpoint), sales_of, routes, checkpoint, until_done, invalid_route(quarantine)
+    )
+
+
+def invalid_route(quarantine: str):
+    """Stores the invalid sales lines of each micro-batch with their seq."""
+    return {
+        "quarantine": lambda batch, i: parquet_route(quarantine, ["seq", "line"])(
+            records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
         )
-    run = carried_totals_batches(month_totals(checkpoint), sales_of, routes, reuse_batch=True)
-    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
+    }
 
 
 def _avg_over(spark: SparkSession, folder: str, carry: str) -> DataFrame:
@@ -174,7 +189,7 @@ def _avg_over(spark: SparkSession, folder: str, carry: str) -> DataFrame:
     monthly_avg_profit_job(
         stream_table(spark, folder, "profit_lines"), work + "/out", work + "/quarantine", work + "/checkpoint", carry
     )
-    return read_batches(spark, work + "/out", "seq long, month string, avg_profit double")
+    return read_running(spark, work + "/out", "seq long, month string, avg_profit double")
 
 
 def monthly_avg_profit_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,21 +221,16 @@ def monthly_profit_sum_fanout_job(
     (first category and product of the month), and stores the same rows with
     their seq in ``table_output``. Invalid lines go to ``quarantine``.
     """
-    def sum_lines(batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
+
+    def sum_lines(rows: DataFrame, batch_id: int) -> None:
         sums = as_running_sum(rows).drop("seq")
         text_route(text_output, sinks.tuple_text(sums))(sums, batch_id)
 
-    routes = {
-        "text": sum_lines,
-        "table": store_route(table_output, as_running_sum),
-        "quarantine": lambda batch, rows, i: parquet_route(quarantine, ["seq", "line"])(
-            records.parse_sales(batch, keep=("seq", "line")).where(~F.col("valid")), i
-        ),
-    }
+    routes = {"text": sum_lines, "table": store_route(table_output, as_running_sum)}
+    line_routes = invalid_route(quarantine)
     if console:
-        routes["console"] = lambda batch, rows, i: print_rows(batch, F.col("line"))
-    run = carried_totals_batches(month_totals(checkpoint), sales_of, routes, reuse_batch=True)
-    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
+        line_routes["console"] = lambda batch, i: print_rows(batch, F.col("line"))
+    return running_job(lines.select("seq", "line"), month_totals(checkpoint), sales_of, routes, checkpoint, until_done, line_routes)
 
 
 def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +243,7 @@ def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFram
         work + "/quarantine",
         work + "/checkpoint",
     )
-    return read_batches(
+    return read_running(
         spark, work + "/table", "seq long, month string, category string, product string, profit_sum long"
     )
 
@@ -344,7 +354,7 @@ def monthly_profit_latest_job(
             valid = parsed.where("valid").select(
                 "seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit")
             )
-            prior = read_totals(batch.sparkSession, output, batch_id - 1)
+            prior = read_version(batch.sparkSession, output, batch_id - 1)
             merged = merge_month_summaries(prior, month_summary(valid))
             merged.write.mode("overwrite").parquet(version_path(output, batch_id))
         finally:

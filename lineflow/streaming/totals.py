@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from lineflow.streaming.runner import drain
 
 
+def version_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/version={batch_id}"
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The table as batch ``batch_id`` left it, or None before the first batch; a lost version is an error."""
+    return None if batch_id < 0 else spark.read.parquet(version_path(path, batch_id))
+
+
 def snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={batch_id}")
+        batch.write.mode("overwrite").parquet(version_path(path, batch_id))
 
     return write
 

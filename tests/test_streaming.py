@@ -13,6 +13,7 @@ from lineflow.operators import records, running
 from lineflow.plans import feed_jobs, routing_jobs, stream_jobs
 from lineflow.sources.sinks import read_lines
 from lineflow.sources.tables import stream_parquet_folder
+from lineflow.streaming.running_rows import read_running
 from lineflow.streaming.totals import latest_snapshot
 from tests.oracle import bag
 
@@ -80,7 +81,7 @@ def test_running_sales_stream_equals_batch(spark, scratch, form, chunks):
         "fold": running.running_fold,
         "avg": running.running_average,
     }[form](sales, block=2)
-    got = stream_jobs.read_batches(spark, out, stream_jobs.RUNNING_SCHEMAS[form])
+    got = read_running(spark, out, stream_jobs.RUNNING_SCHEMAS[form])
     assert got.columns == batch.columns
     assert bag(got.collect()) == bag(batch.collect())
 
@@ -113,7 +114,7 @@ def test_running_count_stream_equals_batch(spark, scratch, chunks):
     land(landing, WORDS[4:], chunks, start=100)
     stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, block=2)
     batch = running.running_count(records.pair_with_one(batch_of(spark, WORDS)), block=2)
-    got = stream_jobs.read_batches(spark, out, "seq long, word string, cnt long")
+    got = read_running(spark, out, "seq long, word string, cnt long")
     assert bag(got.collect()) == bag(batch.collect())
     nora = sorted(r.cnt for r in got.collect() if r.word == "Nora")
     assert nora == [1, 2, 3, 4]
@@ -182,27 +183,6 @@ def test_monthly_latest_equals_final_batch(spark, scratch):
     assert spark.read.parquet(bad).count() == 6
 
 
-def test_state_store_forms_equal_batch(spark, scratch):
-    from lineflow.streaming import stateful
-
-    landing = os.path.join(scratch, "landing")
-    land(landing, SALES, 5)
-
-    def drained(stream, name):
-        out = os.path.join(scratch, name)
-        query = stream.writeStream.format("parquet").option("checkpointLocation", out + "-chk").trigger(availableNow=True).start(out)
-        query.awaitTermination()
-        return spark.read.parquet(out)
-
-    source = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
-    table = records.valid_sales(batch_of(spark, SALES))
-    state_rows = stateful.running_sales_stream(records.valid_sales(source()))
-    assert bag(drained(running.as_running_reduce(state_rows), "reduce").collect()) == bag(running.running_reduce(table).collect())
-    counts = stateful.running_count_stream(records.pair_with_one(source()).select("seq", "word"))
-    want = running.running_count(records.pair_with_one(batch_of(spark, SALES)))
-    assert bag(drained(counts, "count").collect()) == bag(want.collect())
-
-
 def test_fanout_writes_tuple_text_and_quarantine(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land(landing, SALES, 3)
@@ -216,17 +196,50 @@ def test_fanout_writes_tuple_text_and_quarantine(spark, scratch):
     assert spark.read.parquet(bad).count() == 6
 
 
-def test_carried_totals_fall_back_to_newest_earlier_version(spark, scratch):
-    from lineflow.streaming.carried_totals import read_totals, version_path
+@pytest.mark.parametrize("form", ["sum", "reduce", "fold", "avg"])
+def test_running_values_follow_seq_when_files_land_newest_first(spark, scratch, form):
+    landing, out, chk = (os.path.join(scratch, k) for k in ("landing", "out", "chk"))
+    rows = [(i, f"01-06-2025,June,C{i % 7},P{i},{i}") for i in range(40)]
+    stream = lambda: stream_parquet_folder(spark, landing, LINE_SCHEMA, 8)
+    land(landing, rows[:19:-1], 20)
+    stream_jobs.running_sales_job(stream(), form, out, chk, block=8)
+    land(landing, rows[19::-1], 20, start=100)
+    stream_jobs.running_sales_job(stream(), form, out, chk, block=8)
+    table = {"sum": running.running_sum, "reduce": running.running_reduce, "fold": running.running_fold, "avg": running.running_average}
+    want = table[form](records.valid_sales(batch_of(spark, rows)))
+    assert bag(read_running(spark, out, stream_jobs.RUNNING_SCHEMAS[form]).collect()) == bag(want.collect())
+
+
+def test_open_feed_corrects_earlier_counts_for_a_late_row(spark, scratch):
+    landing, out, chk = (os.path.join(scratch, k) for k in ("landing", "out", "chk"))
+    land(landing, [(5, "Nora"), (9, "Nora"), (6, "Nola")], 1)
+    query = stream_jobs.running_count_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk, until_done=False)
+    try:
+        query.processAllAvailable()
+        land(landing, [(7, "Nora")], 1, start=100)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in read_running(spark, out, "seq long, word string, cnt long").collect())
+    assert got == [(5, "Nora", 1), (6, "Nola", 1), (7, "Nora", 2), (9, "Nora", 3)]
+
 
-    state = os.path.join(scratch, "state")
-    assert read_totals(spark, state, 4) is None
-    for version, total in [(0, 5), (2, 9)]:
-        spark.createDataFrame([("June", total)], "month string, profit_sum long").write.parquet(version_path(state, version))
-    assert read_totals(spark, state, -1) is None
-    assert read_totals(spark, state, 0).first().profit_sum == 5
-    assert read_totals(spark, state, 1).first().profit_sum == 5
-    assert read_totals(spark, state, 3).first().profit_sum == 9
+def test_lost_rows_are_an_error(spark, scratch):
+    from lineflow.streaming.running_rows import RunningRows
+
+    totals = RunningRows(os.path.join(scratch, "state"), "word")
+    for batch in (0, 2):
+        totals.store(spark.createDataFrame([(batch, "Nora")], "seq long, word string"), batch)
+    with pytest.raises(RuntimeError, match="missing"):
+        totals.stored_until(spark)
+
+
+@pytest.mark.parametrize("prefix", ["", "file://"])
+def test_stream_reads_a_folder_table(spark, scratch, prefix):
+    land(os.path.join(scratch, "word_lines.parquet"), WORDS, 3)
+    got = stream_jobs.stream_running_count_over(spark, prefix + scratch)
+    want = running.running_count(records.pair_with_one(batch_of(spark, WORDS)))
+    assert bag(got.collect()) == bag(want.collect())
 
 
 def test_live_feed_keeps_reading_until_stopped(spark, scratch):
@@ -253,7 +266,7 @@ def test_live_prefix_running_count_resumes(spark, scratch):
     feed_jobs.live_prefix_running_count_job(feed(), out, chk, console=False)
     land(landing, WORDS[5:], 2, start=100)
     feed_jobs.live_prefix_running_count_job(feed(), out, chk, console=False)
-    got = sorted(tuple(r) for r in stream_jobs.read_batches(spark, out, "seq long, word string, cnt long").collect())
+    got = sorted(tuple(r) for r in read_running(spark, out, "seq long, word string, cnt long").collect())
     assert got == [(1, "Nora", 1), (2, "Nora\r", 1), (5, "Nora", 2), (5, "Nora", 3), (7, "Nola Tam", 1), (8, "Nora", 4)]
 
 
