@@ -119,7 +119,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, read back from its token file."""
     path = run_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
-    return token_files.with_checksums(token_files.read_token_files(spark, path))
+    rows = token_files.read_token_files(spark, path)
+    summed = token_files.with_starts(token_files.with_checksums(rows), rows)
+    return summed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,26 +61,34 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The written rows with ``start``, the number of tokens in all documents before."""
-    rows = spark.read.schema(COLUMNS).orc(path)
-    files = rows.groupBy("file_number").agg(F.sum("n_tokens").alias("_tokens"))
+    """The written rows, in the columns of ``COLUMNS``."""
+    return spark.read.schema(COLUMNS).orc(path)
+
+
+def with_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` with ``start``, the number of tokens in all documents before.
+
+    ``files`` are the written rows; only their sizes are read. ``rows`` may hold
+    any of the written columns with ``file_number`` and ``file_start`` among
+    them: without the ids, far less is moved.
+    """
+    totals = files.groupBy("file_number").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("file_number", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_start"))
-    joined = rows.join(starts, "file_number")
-    return joined.select("doc_id", (F.col("_start") + F.col("file_start")).alias("start"), "n_tokens", "token_ids")
+    starts = totals.select("file_number", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_start"))
+    return rows.join(starts, "file_number").withColumn("start", F.col("_start") + F.col("file_start")).drop("_start")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32``: CRC-32 of the ids as little-endian 32-bit integers."""
+    """The written rows with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers, in place of the ids."""
+    names = ["doc_id", "file_number", "file_start", "n_tokens", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(3)
+            ids = batch.column(4)
             values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), ids.offsets.to_numpy()
             sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sums, pa.int64())], names)
 
-    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
-    return tokens.select("doc_id", "start", "n_tokens", "token_ids").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return tokens.select(*names[:4], "token_ids").mapInArrow(
+        run, "doc_id long, file_number int, file_start long, n_tokens long, ids_crc32 long"
     )
