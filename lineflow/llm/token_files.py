@@ -43,12 +43,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, start = LowerCaseWords(tokenizer_file), np.array([end_id], np.int32), 0
+        tokenizer, start = LowerCaseWords(tokenizer_file), 0
         number = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [np.concatenate([x, end]) for x in tokenizer.encode(part.column(1).to_pylist())]
+                ids = tokenizer.encode(part.column(1).to_pylist(), [end_id])
                 ends = start + np.cumsum([len(x) for x in ids], dtype=np.int64)
                 sizes = np.diff(ends, prepend=start)
                 numbers = pa.array(np.full(len(ids), number, np.int32))

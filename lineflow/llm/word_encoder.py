@@ -11,6 +11,7 @@ import base64
 import re
 import string
 from array import array
+from collections.abc import Sequence
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -45,28 +46,31 @@ class LowerCaseWords:
         """Ids of letters only or punctuation only, in lower case."""
         found = self.parts.get(part)
         if found is None:
-            written = part.encode().decode("latin-1").translate(self.symbols)
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
             found = self.parts[part] = array("i", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
         return found
 
     def word(self, word: str) -> bytes:
         lower = word.lower()
+        if lower.isascii() and lower.isalpha():
+            return self.part(lower)
         core = lower.strip(string.punctuation)
         latin = core.isascii() or (max(core) < "ɐ" and "İ" not in word and is_normalized("NFC", word))
         if latin and core.isalpha() and "'" not in word and "<|" not in word:
             before, _, after = lower.partition(core)
-            return self.part(before) + self.part(core) + self.part(after)
+            return (self.part(before) if before else b"") + self.part(core) + (self.part(after) if after else b"")
         return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each whole text; null and empty texts have none."""
-        split = [re.split("[ \n]+", text) if text else [] for text in texts]
+    def encode(self, texts: list[str | None], end: Sequence[int] = ()) -> list[np.ndarray]:
+        """Ids of each whole text, followed by those of ``end``; null and empty texts have none of their own."""
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        last = array("i", end).tobytes()
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
             self.parts = {"": b""}
         for word in set(chain.from_iterable(split)).difference(self.words):
             self.words[word] = self.word(word) if word else b""
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + last, np.int32) for words in split]
 
 
 #: How the tokenizers of the rank files split a text before merging bytes.
