@@ -93,7 +93,8 @@ def running_fold_rows(
                 row["_o_" + name] = None if acc is None else acc[name]
             out.append(row)
             acc = combine(acc, {name: record["_s_" + name] for name in names})
-        return pd.DataFrame(out, columns=[key, blk, "_has_off"] + ["_o_" + n for n in names])
+        # As objects: a first block without an offset would turn whole numbers into floats.
+        return pd.DataFrame(out, columns=[key, blk, "_has_off"] + ["_o_" + n for n in names], dtype=object)
 
     offsets_ddl = ", ".join(
         [f"`{key}` {key_type}", f"`{blk}` bigint", "`_has_off` boolean", _ddl([StructField("_o_" + f.name, f.dataType) for f in state_type.fields])]

@@ -128,3 +128,11 @@ def test_stream_forms_of_reduce_and_fold_equal_tables(spark, scratch):
     table = records.valid_sales(spark.createDataFrame(SALES, LINE_SCHEMA))
     assert bag(drained(reduced, "reduced").collect()) == bag(running.running_reduce(table).collect())
     assert bag(drained(folded, "folded").collect()) == bag(running.running_fold(table).collect())
+
+
+def test_reduce_is_exact_beyond_doubles(spark):
+    rows = spark.createDataFrame([(i, "June", 2**53 + 1 if i == 0 else 1) for i in range(12)], "seq long, month string, total long")
+    found = user_aggregates.running_reduce_rows(
+        rows, "month", "seq", lambda a, b: {"total": a["total"] + b["total"]}, "total bigint", keep=["seq"], block=4
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 2**53 + 1 + i) for i in range(12)]
