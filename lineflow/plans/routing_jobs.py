@@ -131,22 +131,20 @@ def sales_fan_out_job(lines: DataFrame, raw: str, valid: str, quarantine: str, c
 
 
 def stream_fan_out_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Fan profit_lines out to three sinks; returns ``branch, rows`` written per sink."""
+    """Fan profit_lines and number_lines out to their sinks; returns ``branch, rows`` written per sink."""
     work = run_folder(spark, "fan-out")
-    sales_fan_out_job(stream_table(spark, folder, "profit_lines"), work + "/raw", work + "/valid", work + "/quarantine", work + "/checkpoint")
-    counts = [
-        read_batches(spark, work + "/" + name, schema).select(F.lit(branch).alias("branch"))
-        for branch, name, schema in [
-            ("raw", "raw", "seq long, line string"),
-            ("valid", "valid", "seq long, month string, category string, product string, profit int"),
-            ("invalid", "quarantine", "seq long, line string"),
-        ]
-    ]
-    rows = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    sinks = {name: f"{work}/{name}" for name in ("raw", "valid", "invalid", "main", "even", "odd", "not_int")}
+    sales = stream_table(spark, folder, "profit_lines")
+    sales_fan_out_job(sales, sinks["raw"], sinks["valid"], sinks["invalid"], work + "/sales-checkpoint")
+    numbers = stream_table(spark, folder, "number_lines")
+    split_outputs_job(numbers, sinks["main"], sinks["even"], sinks["odd"], work + "/numbers-checkpoint", sinks["not_int"])
+    written = [read_batches(spark, path, "seq long").select(F.lit(branch).alias("branch")) for branch, path in sinks.items()]
+    rows = written[0]
+    for more in written[1:]:
+        rows = rows.unionByName(more)
     return rows.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
 
 
-
 # --- the same results in DuckDB SQL ------------------------------------------------
 
 _INTS = sql_ints()
@@ -169,4 +167,7 @@ FAN_OUT_SQL = f"""
 SELECT 'raw' AS branch, count(*)::BIGINT AS rows FROM profit_lines
 UNION ALL SELECT 'valid', count(*)::BIGINT FROM {sql_sales()} WHERE valid
 UNION ALL SELECT 'invalid', count(*)::BIGINT FROM {sql_sales()} WHERE NOT valid
+UNION ALL SELECT 'main', count(*)::BIGINT FROM {_INTS} WHERE valid
+UNION ALL SELECT CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END, count(*)::BIGINT FROM {_INTS} WHERE valid GROUP BY 1
+UNION ALL SELECT 'not_int', count(*)::BIGINT FROM {_INTS} WHERE NOT valid
 """

@@ -24,6 +24,11 @@ from lineflow.workspace import run_folder
 # --- caller code --------------------------------------------------------------
 
 
+def month_of(batch: pd.DataFrame) -> pd.DataFrame:
+    """The second field of a sales line with a count of one (null where there is none)."""
+    return pd.DataFrame({"seq": batch["seq"], "word": batch["line"].str.split(",").str.get(1), "cnt": 1})
+
+
 def tokenize(batch: pd.DataFrame) -> pd.DataFrame:
     """The line as one unsplit word with a count of one (nulls stay null)."""
     return pd.DataFrame({"seq": batch["seq"], "word": batch["line"], "cnt": 1})
@@ -99,12 +104,22 @@ def combine_latest_category(a: dict | None, b: dict | None) -> dict | None:
 
 
 def udf_map_over(spark: SparkSession, folder: str) -> DataFrame:
-    """word_lines through the caller's tokenizer: ``seq, word, cnt`` for every row."""
-    lines = read_table(spark, folder, "word_lines").select("seq", "line")
-    return user_functions.map_rows(lines, tokenize, "seq long, word string, cnt int")
+    """Every line of two tables through the caller's functions: ``kind, seq, word, cnt``.
 
+    Name lines (kind ``name``) count for their whole text, sales lines (kind
+    ``sale``) for their month field, null where there is none.
+    """
+    schema = "seq long, word string, cnt int"
+    names = user_functions.map_rows(read_table(spark, folder, "word_lines").select("seq", "line"), tokenize, schema)
+    sales = user_functions.map_rows(read_table(spark, folder, "profit_lines").select("seq", "line"), month_of, schema)
+    return names.select(F.lit("name").alias("kind"), "*").unionByName(sales.select(F.lit("sale").alias("kind"), "*"))
 
-UDF_MAP_SQL = "SELECT seq, line AS word, 1::INTEGER AS cnt FROM word_lines"
+
+UDF_MAP_SQL = """
+SELECT 'name' AS kind, seq, line AS word, 1::INTEGER AS cnt FROM word_lines
+UNION ALL
+SELECT 'sale' AS kind, seq, string_split(line, ',')[2] AS word, 1::INTEGER AS cnt FROM profit_lines
+"""
 
 
 def udf_filter_over(spark: SparkSession, folder: str) -> DataFrame:
