@@ -38,18 +38,30 @@ def sql_id_values(table: str, value_name: str, keep: str = "seq") -> str:
 )"""
 
 
-def sql_sales(table: str = "profit_lines") -> str:
-    """``seq, valid, month, category, product, profit, cnt`` for every sales row."""
+def sql_sales(table: str = "profit_lines", keep: str = "seq") -> str:
+    """``keep, valid, month, category, product, profit, cnt`` for every sales row."""
     ok = "(len(fl) >= 5 AND pr IS NOT NULL)"
     return f"""(
-  SELECT seq, coalesce({ok}, false) AS valid,
+  SELECT {keep}, coalesce({ok}, false) AS valid,
          CASE WHEN {ok} THEN fl[2] END AS month,
          CASE WHEN {ok} THEN fl[3] END AS category,
          CASE WHEN {ok} THEN fl[4] END AS product,
          CASE WHEN {ok} THEN pr END AS profit,
          CASE WHEN {ok} THEN 1 END::INTEGER AS cnt
-  FROM (SELECT seq, fl, {sql_int32('fl[5]')} AS pr
-        FROM (SELECT seq, {sql_fields('line')} AS fl FROM {table}))
+  FROM (SELECT {keep}, fl, {sql_int32('fl[5]')} AS pr
+        FROM (SELECT {keep}, {sql_fields('line')} AS fl FROM {table}))
+)"""
+
+
+def sql_dated_sales(table: str, keep: str) -> str:
+    """``keep, sale_date, month, category, product, profit`` of rows with a valid profit and a real date."""
+    return f"""(
+  SELECT * FROM (
+    SELECT {keep}, CASE WHEN regexp_full_match(fl[1], '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                        THEN CAST(try_strptime(fl[1], '%d-%m-%Y') AS DATE) END AS sale_date,
+           fl[2] AS month, fl[3] AS category, fl[4] AS product, {sql_int32('fl[5]')} AS profit
+    FROM (SELECT {keep}, {sql_fields('line')} AS fl FROM {table}) WHERE len(fl) >= 5
+  ) WHERE sale_date IS NOT NULL AND profit IS NOT NULL
 )"""
 
 

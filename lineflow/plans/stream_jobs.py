@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from lineflow.operators import records
 from lineflow.operators.aggregates import prefix_word_count
 from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_sum
+from lineflow.plans.sql_rules import sql_sales
 from lineflow.sources import sinks
-from lineflow.sources.tables import stream_table
-from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, text_route
+from lineflow.sources.tables import read_table, stream_table
+from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, routed_batches, text_route
 from lineflow.streaming.running_rows import RunningRows, read_running, running_job
-from lineflow.streaming.totals import latest_snapshot, read_version, run_totals, version_path
+from lineflow.streaming.totals import TotalsTable, read_totals
 from lineflow.workspace import run_folder
 
 # --- running aggregates as streams --------------------------------------------
@@ -248,129 +249,193 @@ def monthly_profit_sum_fanout_over(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+# --- running totals that go on from saved ones ------------------------------------
+
+
+def monthly_profit_continue_job(
+    lines: DataFrame, start: DataFrame, output: str, quarantine: str, checkpoint: str, until_done: bool = True
+):
+    """Running monthly profit, count and average on top of the totals that an earlier run saved.
+
+    ``start`` holds ``month, profit_sum, cnt``, one row per month; a month
+    without a row starts from zero. A resumed run must be given the same
+    totals. Stores ``seq, month, category, profit_sum, cnt, avg_profit`` for
+    every valid line; invalid lines go to ``quarantine`` with their seq.
+    """
+    saved = start.select("month", F.col("profit_sum").alias("_sum"), F.col("cnt").alias("_cnt"))
+
+    def continued(rows: DataFrame) -> DataFrame:
+        profit_sum = F.col("profit_sum") + F.coalesce("_sum", F.lit(0))
+        cnt = F.col("cnt") + F.coalesce("_cnt", F.lit(0))
+        return (
+            SALES_FORMS["fold"](rows)
+            .join(saved, "month", "left")
+            .select("seq", "month", "category", profit_sum.alias("profit_sum"), cnt.alias("cnt"))
+            .withColumn("avg_profit", F.col("profit_sum") / F.col("cnt"))
+        )
+
+    routes = {"store": store_route(output, continued)}
+    return running_job(
+        lines.select("seq", "line"), month_totals(checkpoint), sales_of, routes, checkpoint, until_done, invalid_route(quarantine)
+    )
+
+
+def monthly_profit_continue_over(spark: SparkSession, folder: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Monthly totals of the sales that landed before ``since``, continued by a stream of the later ones."""
+    work = run_folder(spark, "monthly-continue")
+    landed_later = F.coalesce(F.col("landed_at") >= F.lit(since), F.lit(False))
+    earlier = records.valid_sales(read_table(spark, folder, "profit_lines").where(~landed_later))
+    earlier.groupBy("month").agg(F.sum("profit").alias("profit_sum"), F.count("*").alias("cnt")).write.parquet(work + "/start")
+    monthly_profit_continue_job(
+        stream_table(spark, folder, "profit_lines").where(landed_later),
+        spark.read.parquet(work + "/start"),
+        work + "/out",
+        work + "/quarantine",
+        work + "/checkpoint",
+    )
+    return read_running(
+        spark, work + "/out", "seq long, month string, category string, profit_sum long, cnt long, avg_profit double"
+    )
+
+
 # --- up-to-date totals -------------------------------------------------------------
 
 
+def count_totals(output: str, checkpoint: str, *keys: str) -> TotalsTable:
+    """A table of ``cnt`` per ``keys``."""
+    return TotalsTable(output, checkpoint, keys, lambda rows: rows.groupBy(*keys).agg(F.sum("cnt").alias("cnt")))
+
+
 def prefix_totals_job(lines: DataFrame, output: str, checkpoint: str, prefix: str = "N", until_done: bool = True):
     """One up-to-date ``word, cnt`` row per distinct line starting with ``prefix``."""
-    return run_totals(prefix_word_count(lines, prefix), output, checkpoint, until_done)
+    totals = count_totals(output, checkpoint, "word")
+    return foreach_batch(
+        lines.select("line"), lambda batch, i: totals.add(prefix_word_count(batch, prefix), i), checkpoint, until_done
+    )
+
+
+def _prefix_totals_over(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    work = run_folder(spark, "word-totals")
+    prefix_totals_job(stream_table(spark, folder, table), work + "/out", work + "/checkpoint")
+    return read_totals(spark, work + "/out", "word string, cnt long")
 
 
 def prefix_word_totals_stream_over(spark: SparkSession, folder: str) -> DataFrame:
     """Prefix word totals of word_lines as files land."""
-    work = run_folder(spark, "word-totals")
-    prefix_totals_job(stream_table(spark, folder, "word_lines"), work + "/out", work + "/checkpoint")
-    return latest_snapshot(spark, work + "/out")
+    return _prefix_totals_over(spark, folder, "word_lines")
 
 
 def live_prefix_word_totals_over(spark: SparkSession, folder: str) -> DataFrame:
     """Prefix word totals of the feed_lines stream."""
-    work = run_folder(spark, "feed-totals")
-    prefix_totals_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
-    return latest_snapshot(spark, work + "/out")
+    return _prefix_totals_over(spark, folder, "feed_lines")
 
 
-MONTH_SUMMARY_COLUMNS = ["month", "profit_sum", "cnt", "avg_profit", "first_category", "first_product", "last_category"]
+def names_per_day(lines: DataFrame) -> DataFrame:
+    """``day, name, cnt``: how often each name was received on each day.
 
+    Names are the pieces of a line between spaces, tabs, carriage returns and line feeds.
+    """
+    names = lines.select(F.to_date("recv_ts").alias("day"), F.explode(F.split("line", r"[ \t\r\n]+")).alias("name"))
+    return names.where("name <> ''").groupBy("day", "name").agg(F.count("*").alias("cnt"))
 
-def merge_month_summaries(prior: DataFrame | None, batch_summary: DataFrame) -> DataFrame:
-    """Combine an earlier month summary with a new one, exactly by ``seq``.
 
-    Sums and counts add; the first category and product come from the lower
-    ``first_seq``, the last category from the higher ``last_seq``, whatever
-    order the batches arrived in.
-    """
-    if prior is None:
-        return batch_summary
-    p, b = prior.alias("p"), batch_summary.alias("b")
-    both = p.join(b, "month", "full")
-
-    def pick(first: bool, column: str, seq: str):
-        p_seq, b_seq = F.col(f"p.{seq}"), F.col(f"b.{seq}")
-        take_b = p_seq.isNull() | (b_seq.isNotNull() & ((b_seq < p_seq) if first else (b_seq > p_seq)))
-        return F.when(take_b, F.col(f"b.{column}")).otherwise(F.col(f"p.{column}"))
-
-    profit_sum = F.coalesce(F.col("p.profit_sum"), F.lit(0)) + F.coalesce(F.col("b.profit_sum"), F.lit(0))
-    cnt = F.coalesce(F.col("p.cnt"), F.lit(0)) + F.coalesce(F.col("b.cnt"), F.lit(0))
-    return both.select(
-        "month",
-        profit_sum.alias("profit_sum"),
-        cnt.alias("cnt"),
-        (profit_sum / cnt).alias("avg_profit"),
-        pick(True, "first_category", "first_seq").alias("first_category"),
-        pick(True, "first_product", "first_seq").alias("first_product"),
-        pick(False, "last_category", "last_seq").alias("last_category"),
-        F.least(F.col("p.first_seq"), F.col("b.first_seq")).alias("first_seq"),
-        F.greatest(F.col("p.last_seq"), F.col("b.last_seq")).alias("last_seq"),
+def feed_names_per_day_job(lines: DataFrame, output: str, checkpoint: str, until_done: bool = True):
+    """One up-to-date ``day, name, cnt`` row per name and day of receipt, however late a line arrives."""
+    totals = count_totals(output, checkpoint, "day", "name")
+    return foreach_batch(
+        lines.select("recv_ts", "line"), lambda batch, i: totals.add(names_per_day(batch), i), checkpoint, until_done
     )
 
 
-def month_summary(sales: DataFrame) -> DataFrame:
-    """Per month of valid sales: totals, average, first and last values with their seqs."""
-    first = F.min_by(F.struct("category", "product"), F.col("seq"))
+def feed_names_per_day_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Names received per day on the feed_lines stream: ``day, name, cnt``."""
+    work = run_folder(spark, "names-per-day")
+    feed_names_per_day_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
+    return read_totals(spark, work + "/out", "day date, name string, cnt long")
+
+
+MONTH_SUMMARY = (
+    "month string, profit_sum long, cnt long, avg_profit double, "
+    "first_category string, first_product string, last_category string"
+)
+
+
+def month_summary(rows: DataFrame) -> DataFrame:
+    """One row per month from rows that each sum up some of its sales.
+
+    Sums and counts add; the first category and product come from the lowest
+    ``first_seq``, the last category from the highest ``last_seq``, so the
+    summary is the same in whatever order the sales arrive.
+    """
     return (
-        sales.groupBy("month")
+        rows.groupBy("month")
         .agg(
-            F.sum("profit").alias("profit_sum"),
-            F.count(F.lit(1)).alias("cnt"),
-            first.alias("_first"),
-            F.max_by("category", F.col("seq")).alias("last_category"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-        )
-        .select(
-            "month",
-            "profit_sum",
-            "cnt",
-            (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"),
-            F.col("_first.category").alias("first_category"),
-            F.col("_first.product").alias("first_product"),
-            "last_category",
-            "first_seq",
-            "last_seq",
+            F.sum("profit_sum").alias("profit_sum"),
+            F.sum("cnt").alias("cnt"),
+            F.min_by(F.struct("first_category", "first_product"), "first_seq").alias("_first"),
+            F.max_by("last_category", "last_seq").alias("last_category"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
         )
+        .withColumn("avg_profit", F.col("profit_sum") / F.col("cnt"))
+        .select("*", "_first.first_category", "_first.first_product")
+        .drop("_first")
+    )
+
+
+def one_sale_summaries(sales: DataFrame) -> DataFrame:
+    """Every sale as the summary of itself."""
+    return sales.select(
+        "month",
+        F.col("profit").alias("profit_sum"),
+        F.lit(1).cast("bigint").alias("cnt"),
+        F.col("seq").alias("first_seq"),
+        F.col("category").alias("first_category"),
+        F.col("product").alias("first_product"),
+        F.col("seq").alias("last_seq"),
+        F.col("category").alias("last_category"),
     )
 
 
 def monthly_profit_latest_job(
     lines: DataFrame, output: str, quarantine: str, checkpoint: str, until_done: bool = True
 ):
-    """One up-to-date row per month of valid sales, and invalid lines set aside.
-
-    One read of the stream: each micro-batch is summarized per month, merged
-    with the previous summary and written as ``<output>/version=<batch id>``
-    (the newest version is the table; a replayed batch rewrites its own
-    version from the same predecessor). Invalid lines go to ``quarantine``.
-    The summary keeps ``first_seq`` and ``last_seq`` so merging stays exact.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parsed = records.parse_sales(batch, keep=("seq", "line"))
-            parsed.where(~F.col("valid")).select("seq", "line").write.mode("overwrite").parquet(
-                batch_folder(quarantine, batch_id)
-            )
-            valid = parsed.where("valid").select(
-                "seq", "month", "category", "product", F.col("profit").cast("bigint").alias("profit")
-            )
-            prior = read_version(batch.sparkSession, output, batch_id - 1)
-            merged = merge_month_summaries(prior, month_summary(valid))
-            merged.write.mode("overwrite").parquet(version_path(output, batch_id))
-        finally:
-            batch.unpersist()
-
-    return foreach_batch(lines.select("seq", "line"), run, checkpoint, until_done)
+    """One up-to-date row per month of valid sales, and invalid lines set aside in ``quarantine``."""
+    totals = TotalsTable(output, checkpoint, ("month",), month_summary)
+    routes = invalid_route(quarantine) | {"totals": lambda batch, i: totals.add(one_sale_summaries(sales_of(batch)), i)}
+    return foreach_batch(lines.select("seq", "line"), routed_batches(routes), checkpoint, until_done)
 
 
 def monthly_profit_latest_over(spark: SparkSession, folder: str) -> DataFrame:
     """Up-to-date monthly summary of profit_lines read as a stream."""
     work = run_folder(spark, "monthly-latest")
     monthly_profit_latest_job(stream_table(spark, folder, "profit_lines"), work + "/out", work + "/quarantine", work + "/checkpoint")
-    return latest_snapshot(spark, work + "/out").select(*MONTH_SUMMARY_COLUMNS)
+    return read_totals(spark, work + "/out", MONTH_SUMMARY)
 
 
 FEED_PREFIX_TOTALS_SQL = (
     "SELECT line AS word, count(*)::BIGINT AS cnt FROM feed_lines "
     "WHERE line IS NOT NULL AND starts_with(line, 'N') GROUP BY line"
 )
+
+FEED_NAMES_PER_DAY_SQL = r"""
+SELECT CAST(recv_ts AS DATE) AS day, name, count(*)::BIGINT AS cnt
+FROM (SELECT recv_ts, unnest(regexp_split_to_array(line, '[ \t\r\n]+')) AS name FROM feed_lines)
+WHERE name <> '' GROUP BY ALL
+"""
+
+MONTHLY_PROFIT_CONTINUE_SQL = f"""
+WITH sales AS (
+  SELECT s.*, coalesce(landed_at >= TIMESTAMP '2026-01-01', false) AS later
+  FROM {sql_sales(keep='seq, landed_at')} s WHERE valid
+), start AS (
+  SELECT month, sum(profit) AS profit_sum, count(*) AS cnt FROM sales WHERE NOT later GROUP BY month
+), running AS (
+  SELECT seq, month, category, sum(profit) OVER w AS profit_sum, count(*) OVER w AS cnt FROM sales WHERE later
+  WINDOW w AS (PARTITION BY month ORDER BY seq ROWS UNBOUNDED PRECEDING)
+)
+SELECT seq, month, category, (r.profit_sum + coalesce(s.profit_sum, 0))::BIGINT AS profit_sum,
+       (r.cnt + coalesce(s.cnt, 0))::BIGINT AS cnt,
+       (r.profit_sum + coalesce(s.profit_sum, 0)) / (r.cnt + coalesce(s.cnt, 0)) AS avg_profit
+FROM running r LEFT JOIN start s USING (month)
+"""

@@ -23,10 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder in its own file system, shared storage included."""
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and its own file system, shared storage included."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; a missing path is an error."""
+    found, files = _file_system(spark, path)
+    return files.getFileStatus(found).isDirectory()
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has finished."""
+    marker, files = _file_system(spark, path.rstrip("/") + "/_SUCCESS")
+    return files.exists(marker)
 
 
 # Files one micro-batch takes from a landing folder by default. It bounds the

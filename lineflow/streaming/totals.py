@@ -1,52 +1,69 @@
-"""Keyed totals kept up to date by a streaming aggregation.
-
-The aggregation runs in Spark's state store (partial aggregation before the
-shuffle, so a hot key costs one row per task). Each micro-batch replaces the
-output table: the complete result is written as a new snapshot folder
-``version=<batch id>``, and readers take the highest version, so a reader
-never sees a half-written table and a replayed batch just rewrites its own
-version.
+"""Keyed totals on a stream, kept as a table with one row per key.
+
+The table is stored in ``bucket=<number>`` folders by the hash of its keys. A
+micro-batch is totalled on its own, combined with the rows of the buckets that
+it touches, and only those buckets are replaced. Their new content is stored
+beside the checkpoint first: a batch that is replayed after a stop, even one in
+the middle of replacing buckets, puts the stored content in place again and so
+adds nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.streaming.runner import drain
+from lineflow.sources.tables import is_written
+from lineflow.streaming.runner import batch_folder
 
+BUCKETS = 64
 
-def version_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/version={batch_id}"
 
+@dataclass(frozen=True)
+class TotalsTable:
+    """A table of totals at ``path``; ``combine`` turns several rows of a key into one.
 
-def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The table as batch ``batch_id`` left it, or None before the first batch; a lost version is an error."""
-    return None if batch_id < 0 else spark.read.parquet(version_path(path, batch_id))
+    ``checkpoint`` is the folder of the stream that feeds it. The first
+    micro-batch of a checkpoint replaces an older table at ``path``.
+    """
 
+    path: str
+    checkpoint: str
+    keys: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
+    buckets: int = BUCKETS
 
-def snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(path, batch_id))
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one micro-batch, each of them a total of its own."""
+        staged = batch_folder(self.checkpoint.rstrip("/") + "/totals", batch_id)
+        new = self.in_buckets(self.combine(rows))
+        if not is_written(rows.sparkSession, staged):
+            new.persist()
+            try:
+                self.write(new if batch_id == 0 else self.with_earlier(new), staged)
+            finally:
+                new.unpersist()
+        content = rows.sparkSession.read.schema(new.schema).parquet(staged)
+        self.write(content, self.path, "static" if batch_id == 0 else "dynamic")
 
-    return write
+    def with_earlier(self, new: DataFrame) -> DataFrame:
+        """``new`` combined with the table's rows in the buckets that it touches."""
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        earlier = new.sparkSession.read.schema(new.schema).parquet(self.path).where(F.col("bucket").isin(touched))
+        return self.in_buckets(self.combine(earlier.unionByName(new).drop("bucket")))
 
+    def in_buckets(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
-def run_totals(totals: DataFrame, path: str, checkpoint: str, until_done: bool = True):
-    """Keep ``path`` equal to the aggregation's current result, one row per key."""
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_writer(path))
-        .option("checkpointLocation", checkpoint)
-    )
-    if until_done:
-        drain(writer.trigger(availableNow=True).start())
-        return None
-    return writer.start()
+    def write(self, totals: DataFrame, path: str, replaced: str = "static") -> None:
+        """Store ``totals``, replacing all buckets (``static``) or those that it holds (``dynamic``)."""
+        writer = totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", replaced)
+        writer.partitionBy("bucket").parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`run_totals`."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+def read_totals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table's current rows; ``schema`` names the wanted columns, also for a table without rows."""
+    return spark.read.schema(schema).parquet(path).drop("bucket")

@@ -24,6 +24,4 @@ def test_jobs_run_under_scale_settings(spark, scratch):
     land(landing, WORDS, 2)
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
     stream_jobs.prefix_totals_job(stream_parquet_folder(session, landing, LINE_SCHEMA, 1), out, chk)
-    from lineflow.streaming.totals import latest_snapshot
-
-    assert sorted(tuple(r) for r in latest_snapshot(session, out).collect()) == [("Nola Tam", 1), ("Nora", 4), ("Nora\r", 1)]
+    assert sorted(tuple(r) for r in session.read.parquet(out).drop("bucket").collect()) == [("Nola Tam", 1), ("Nora", 4), ("Nora\r", 1)]

@@ -29,6 +29,8 @@ CASES = [
     (s.prefix_word_totals_stream_over, batch_jobs.PREFIX_WORD_COUNT_SQL),
     (s.live_prefix_word_totals_over, s.FEED_PREFIX_TOTALS_SQL),
     (s.monthly_profit_latest_over, q.MONTHLY_PROFIT_FINAL_SQL),
+    (s.feed_names_per_day_over, s.FEED_NAMES_PER_DAY_SQL),
+    (s.monthly_profit_continue_over, s.MONTHLY_PROFIT_CONTINUE_SQL),
 ]
 
 

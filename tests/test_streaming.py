@@ -14,7 +14,7 @@ from lineflow.plans import feed_jobs, routing_jobs, stream_jobs
 from lineflow.sources.sinks import read_lines
 from lineflow.sources.tables import stream_parquet_folder
 from lineflow.streaming.running_rows import read_running
-from lineflow.streaming.totals import latest_snapshot
+from lineflow.streaming.totals import TotalsTable, read_totals
 from tests.oracle import bag
 
 LINE_SCHEMA = "seq long, line string"
@@ -164,10 +164,39 @@ def test_totals_are_updated_in_place(spark, scratch):
     stream_jobs.prefix_totals_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
     land(landing, WORDS[5:], 2, start=100)
     stream_jobs.prefix_totals_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, chk)
-    totals = sorted(tuple(r) for r in latest_snapshot(spark, out).collect())
+    totals = sorted(tuple(r) for r in spark.read.parquet(out).drop("bucket").collect())
     assert totals == [("Nola Tam", 1), ("Nora", 4), ("Nora\r", 1)]
 
 
+def test_a_replayed_batch_counts_once(spark, scratch):
+    totals = stream_jobs.count_totals(os.path.join(scratch, "out"), os.path.join(scratch, "chk"), "word")
+    batches = [[("Nora", 2), ("Nola", 1)], [("Nora", 3)], [("Nils", 1)]]
+    for number in (0, 1, 1, 2, 2):
+        totals.add(spark.createDataFrame(batches[number], "word string, cnt long"), number)
+    stored = spark.read.parquet(totals.path).select("word", "cnt")
+    assert sorted(tuple(r) for r in stored.collect()) == [("Nils", 1), ("Nola", 1), ("Nora", 5)]
+
+
+def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, scratch, monkeypatch):
+    totals = stream_jobs.count_totals(os.path.join(scratch, "out"), os.path.join(scratch, "chk"), "word")
+    totals.add(spark.createDataFrame([("Nora", 2)], "word string, cnt long"), 0)
+    more = spark.createDataFrame([("Nora", 3)], "word string, cnt long")
+    write = TotalsTable.write
+
+    def stop_at_the_table(self, rows, path, replaced="static"):
+        if path == self.path:
+            write(self, rows.where("false"), path)  # all buckets gone, none written yet
+            raise KeyboardInterrupt
+        write(self, rows, path, replaced)
+
+    monkeypatch.setattr(TotalsTable, "write", stop_at_the_table)
+    with pytest.raises(KeyboardInterrupt):
+        totals.add(more, 1)
+    monkeypatch.undo()
+    totals.add(more, 1)
+    assert [tuple(r) for r in read_totals(spark, totals.path, "word string, cnt long").collect()] == [("Nora", 5)]
+
+
 def test_monthly_latest_equals_final_batch(spark, scratch):
     from lineflow.operators.aggregates import key_summary
 
@@ -178,7 +207,7 @@ def test_monthly_latest_equals_final_batch(spark, scratch):
     land(landing, SALES[10:], 3, start=100)
     stream_jobs.monthly_profit_latest_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, bad, chk)
     want = key_summary(records.valid_sales(batch_of(spark, SALES)))
-    got = latest_snapshot(spark, out).select(*stream_jobs.MONTH_SUMMARY_COLUMNS)
+    got = read_totals(spark, out, stream_jobs.MONTH_SUMMARY)
     assert bag(got.collect()) == bag(want.collect())
     assert spark.read.parquet(bad).count() == 6
 
@@ -280,5 +309,5 @@ def test_monthly_latest_is_exact_by_seq_when_batches_arrive_out_of_order(spark,
     land(landing, SALES[:10], 2, start=100)
     stream_jobs.monthly_profit_latest_job(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1), out, bad, chk)
     want = key_summary(records.valid_sales(batch_of(spark, SALES)))
-    got = latest_snapshot(spark, out).select(*stream_jobs.MONTH_SUMMARY_COLUMNS)
+    got = read_totals(spark, out, stream_jobs.MONTH_SUMMARY)
     assert bag(got.collect()) == bag(want.collect())
