@@ -52,6 +52,12 @@ def int32_or_null(text: Column) -> Column:
     return F.when(normal.rlike(ASCII_INT_PATTERN), normal.try_cast("int"))
 
 
+def day_month_year_or_null(text: Column) -> Column:
+    """The date spelled ``dd-MM-yyyy`` in ASCII digits, or null when there is no such day."""
+    iso = F.regexp_replace(text, r"\A([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "$3-$2-$1")
+    return F.when(text.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), iso.try_cast("date"))
+
+
 def java_split_fields(line: Column, sep: str = ",") -> Column:
     """Split at ``sep`` and drop trailing empty fields, like Java's ``String.split``.
 

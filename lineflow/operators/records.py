@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.functions.parsing import int32_or_null, java_split_fields, starts_with_prefix
+from lineflow.functions.parsing import day_month_year_or_null, int32_or_null, java_split_fields, starts_with_prefix
 
 
 def id_value_columns(line: Column) -> tuple[Column, Column, Column]:
@@ -83,6 +83,18 @@ def valid_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame
     )
 
 
+def parse_dated_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Parse sales lines with their date: ``keep, valid, sale_date, month, category, product, profit``.
+
+    Here a line is valid only if its first field is also a real date, ``dd-MM-yyyy``.
+    """
+    split = lines.select(*keep, java_split_fields(F.col("line")).alias("_fields"))
+    sale_date = day_month_year_or_null(F.col("_fields")[0])
+    cols = _sales_from(F.col("_fields"))
+    dated = split.select(*keep, (cols["valid"] & sale_date.isNotNull()).alias("valid"), sale_date.alias("sale_date"), "_fields")
+    return dated.select(*keep, "valid", "sale_date", *[cols[name].alias(name) for name in ("month", "category", "product", "profit")])
+
+
 def parse_int_lines(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Parse each whole line as a 32-bit int: ``seq, valid, n``."""
     n = int32_or_null(F.col("line"))

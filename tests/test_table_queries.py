@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from lineflow.plans import sales_reports as reports
 from lineflow.plans import table_queries as q
 from tests.oracle import assert_same_rows
 
@@ -31,6 +32,9 @@ CASES = [
     (q.running_fold_batch, q.RUNNING_FOLD_SQL),
     (q.running_avg_batch, q.RUNNING_AVG_SQL),
     (q.join_key_profile, q.JOIN_KEY_PROFILE_SQL),
+    (reports.monthly_profit_by_sale_month_over, reports.PROFIT_BY_SALE_MONTH_SQL),
+    (reports.monthly_top_products_over, reports.TOP_PRODUCTS_SQL),
+    (reports.sales_table_load_over, reports.SALES_TABLE_SQL),
 ]
 
 
