@@ -4,7 +4,7 @@ Every job materializes its result once as a Parquet table in its run folder
 and renders the text output from that table, so the result handed back to
 the caller is read from storage instead of being recomputed, and the lineage
 stops there. Invalid input lines go to a quarantine table (``source, seq,
-line``) instead of failing the job.
+
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from lineflow.operators import aggregates, joins, records
 from lineflow.plans.sql_rules import sql_persons
 from lineflow.sources import sinks
 from lineflow.sources.tables import read_table
+from lineflow.sources.text import load_text_lines
 from lineflow.workspace import run_folder, shared_folder
 
 # Session setting naming the fixed output folder of the fixed-path word count.
@@ -27,7 +28,10 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _read_lines_table(spark: SparkSession, path: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, text: bool, source: str) -> DataFrame:
+    """A job's input lines: the Parquet line table at ``path``, or the text files in it, loaded into one."""
+    if text:
+        return load_text_lines(spark, path, run_folder(spark, f"load-{source}") + "/lines", source)
     return spark.read.parquet(path)
 
 
@@ -42,7 +46,7 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
 
 
 def prefix_word_count_job(
-    spark: SparkSession, input_path: str, output_path: str | None, prefix: str = "N"
+    spark: SparkSession, input_path: str, output_path: str | None, prefix: str = "N", text: bool = False
 ) -> DataFrame | None:
     """Count name lines starting with ``prefix`` and write ``word cnt`` lines.
 
@@ -52,7 +56,7 @@ def prefix_word_count_job(
     """
     if not output_path:
         return None
-    counts = aggregates.prefix_word_count(_read_lines_table(spark, input_path), prefix)
+    counts = aggregates.prefix_word_count(read_input(spark, input_path, text, "word_lines"), prefix)
     sinks.delimited_sink(counts, output_path)
     return parse_count_lines(sinks.read_lines(spark, output_path))
 
@@ -72,19 +76,24 @@ def fixed_output_folder(spark: SparkSession) -> str:
     return "/".join([base.rstrip("/"), "lineflow-fixed", "word_counts"])
 
 
-def prefix_word_count_fixed_path_job(spark: SparkSession, input_path: str, prefix: str = "N") -> DataFrame:
+def prefix_word_count_fixed_path_job(spark: SparkSession, input_path: str, prefix: str = "N", text: bool = False) -> DataFrame:
     """Word count written as one part file to the configured folder, replacing it."""
     output = fixed_output_folder(spark)
-    counts = aggregates.prefix_word_count(_read_lines_table(spark, input_path), prefix)
+    counts = aggregates.prefix_word_count(read_input(spark, input_path, text, "word_lines"), prefix)
     sinks.delimited_sink_single(counts, output)
     return parse_count_lines(sinks.read_lines(spark, output))
 
 
 def prefix_word_count_optional_sink_job(
-    spark: SparkSession, input_path: str, output_path: str | None = None, prefix: str = "N", work: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str | None = None,
+    prefix: str = "N",
+    work: str | None = None,
+    text: bool = False,
 ) -> DataFrame:
     """Return the counts; with an output path, also write them there as one file."""
-    counts = aggregates.prefix_word_count(_read_lines_table(spark, input_path), prefix)
+    counts = aggregates.prefix_word_count(read_input(spark, input_path, text, "word_lines"), prefix)
     if not output_path:
         return counts
     stored = _materialize(counts, (work or run_folder(spark, "word-count")) + "/counts")
@@ -95,10 +104,10 @@ def prefix_word_count_optional_sink_job(
 # --- joins -------------------------------------------------------------------
 
 
-def quarantine_id_value_lines(spark: SparkSession, person_path: str, location_path: str, path: str) -> None:
+def quarantine_id_value_lines(person_lines: DataFrame, location_lines: DataFrame, path: str) -> None:
     """Write every invalid person and location line as ``source, seq, line``."""
-    bad = records.invalid_lines(_read_lines_table(spark, person_path), "id_value", "person_lines").unionByName(
-        records.invalid_lines(_read_lines_table(spark, location_path), "id_value", "location_lines")
+    bad = records.invalid_lines(person_lines, "id_value", "person_lines").unionByName(
+        records.invalid_lines(location_lines, "id_value", "location_lines")
     )
     bad.write.mode("overwrite").parquet(path)
 
@@ -112,6 +121,7 @@ def join_job(
     hint: str | None = None,
     quarantine_path: str | None = None,
     work: str | None = None,
+    text: bool = False,
 ) -> DataFrame:
     """Parse both line tables, join on id, write ``id name location`` as one file.
 
@@ -119,9 +129,11 @@ def join_job(
     folder). The joined rows are returned from the stored result table.
     """
     work = work or run_folder(spark, f"join-{how}")
-    quarantine_id_value_lines(spark, person_path, location_path, quarantine_path or work + "/quarantine")
-    person = records.valid_id_values(_read_lines_table(spark, person_path), "name")
-    location = records.valid_id_values(_read_lines_table(spark, location_path), "location")
+    person_lines = read_input(spark, person_path, text, "person_lines")
+    location_lines = read_input(spark, location_path, text, "location_lines")
+    quarantine_id_value_lines(person_lines, location_lines, quarantine_path or work + "/quarantine")
+    person = records.valid_id_values(person_lines, "name")
+    location = records.valid_id_values(location_lines, "location")
     joined = _materialize(joins.equi_join(person, location, how, hint=hint), work + "/joined")
     sinks.delimited_sink_single(joined, output_path)
     return joined

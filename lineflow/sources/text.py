@@ -8,7 +8,10 @@ splits, never assumes a header and never interprets quotes or commas: the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lineflow.workspace import run_folder
 
 
 def text_scan(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
@@ -34,3 +37,41 @@ def stream_text_scan(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.text(folder)
+
+
+def load_text_lines(spark: SparkSession, folder: str, output: str, source: str, src_folders: bool = False) -> DataFrame:
+    """Load text files into the line table ``output``: ``source, src, line_no, line, seq``.
+
+    ``src`` is the file's path or, with ``src_folders``, the name in the
+    ``src=<name>`` folder that holds the file. ``line_no`` counts the file's
+    lines from 1; ``seq`` counts on through all files. Lines end at a line feed;
+    one carriage return before it is dropped.
+
+    Large files are read in blocks by many tasks. The blocks are stored with the
+    rows' order in their task, then numbered from the line counts of the blocks
+    before them, so that no task needs a whole file.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if src_folders:
+        reader = reader.schema("value string, src string")
+    path = F.col("_metadata.file_path")
+    blocks = run_folder(spark, "text-blocks")
+    reader.text(folder).select(
+        F.col("src") if src_folders else path.alias("src"),
+        path.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).write.parquet(blocks)
+    rows = spark.read.schema("src string, file string, block long, row long, line string").parquet(blocks)
+
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = rows.groupBy("file", "block").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    placed = counted.withColumn("start", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    placed = placed.withColumn("file_start", F.min("start").over(Window.partitionBy("file")))
+    seq = F.col("start") + F.col("row") - F.col("first")
+    numbered = rows.join(placed, ["file", "block"]).select(
+        F.lit(source).alias("source"), "src", (seq - F.col("file_start") + 1).cast("int").alias("line_no"), "line", seq.alias("seq")
+    )
+    numbered.write.mode("overwrite").parquet(output)
+    return spark.read.schema(numbered.schema).parquet(output)
