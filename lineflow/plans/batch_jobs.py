@@ -4,7 +4,8 @@ Every job materializes its result once as a Parquet table in its run folder
 and renders the text output from that table, so the result handed back to
 the caller is read from storage instead of being recomputed, and the lineage
 stops there. Invalid input lines go to a quarantine table (``source, seq,
-
+line``) instead of failing the job. With ``text=True`` the input paths name text
+files, or folders of them, instead of line tables.
 """
 
 from __future__ import annotations
