@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BAR = "▁"
-#: Words whose path is kept at once.
-KEPT_WORDS = 1_000_000
+#: Words whose path is kept at once, and pairs of pieces known to be allowed or not.
+KEPT_WORDS = 500_000
+KEPT_PAIRS = 1_000_000
 NEVER = float("inf")
 
 
@@ -101,7 +102,7 @@ class PieceTransducer:
                 for a, a_until in self.edge(left, 1)
                 for b, b_until in self.edge(right, 0)
             )
-            if len(self.allowed) >= 4 * KEPT_WORDS:
+            if len(self.allowed) >= KEPT_PAIRS:
                 self.allowed.clear()
             self.allowed[left, right] = known
         return known
@@ -169,6 +170,12 @@ class PieceTransducer:
         return b"".join(map(self.outputs.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def loaded(model_file: str, merged: bool) -> PieceTransducer:
+    """The transducer of a model file; a Python worker keeps it, with the words it has met, for its next tasks."""
+    return PieceTransducer.load(model_file, merged)
+
+
 def id_lists(texts: list[np.ndarray]) -> pa.ListArray:
     """An Arrow column with one list of ids for each text."""
     offsets = np.cumsum([0, *map(len, texts)]).astype(np.int32)
@@ -188,7 +195,7 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", merged: bo
     schema = T.StructType([*source.drop("_text").schema, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer.load(model_file, merged)
+        pieces = loaded(model_file, merged)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
