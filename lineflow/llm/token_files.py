@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineflow.llm.piece_transducer import id_lists
-from lineflow.llm.word_encoder import LowerCaseWords
+from lineflow.llm.word_encoder import lower_case_words
 
 COLUMNS = "doc_id long, file_number int, file_start long, n_tokens long, token_ids array<int>"
 ORC_OPTIONS = {
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, start = LowerCaseWords(tokenizer_file), 0
+        tokenizer, start = lower_case_words(tokenizer_file), 0
         number = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

@@ -12,13 +12,14 @@ import re
 import string
 from array import array
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 
 #: Words whose ids are kept at once.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -73,6 +74,12 @@ class LowerCaseWords:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + last, np.int32) for words in split]
 
 
+@lru_cache(maxsize=1)
+def lower_case_words(tokenizer_file: str) -> LowerCaseWords:
+    """The encoder of a tokenizer file; a Python worker keeps it, with the words it has met, for its next tasks."""
+    return LowerCaseWords(tokenizer_file)
+
+
 #: How the tokenizers of the rank files split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
