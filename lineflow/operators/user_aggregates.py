@@ -164,7 +164,9 @@ def stream_fold_rows(
     """Streaming form of a fold (or, with ``init=None``, a reduce-style step).
 
     The state lives in the state store between micro-batches; within a batch
-    a key's rows are applied in ``order``.
+    a key's rows are applied in ``order``. Micro-batches are applied as they
+    arrive, so the stream must bring them in ``order``. For files that land in
+    any order, store the rows and run the table form over them.
     """
     keep = list(keep or df.columns)
     state_type = _schema(df, state_schema)

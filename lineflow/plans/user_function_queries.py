@@ -18,7 +18,7 @@ from lineflow.operators import records, user_aggregates, user_functions
 from lineflow.plans.sql_rules import sql_ints, sql_locations, sql_persons
 from lineflow.plans.table_queries import locations, persons, sales
 from lineflow.sources.tables import read_table, stream_table
-from lineflow.streaming.runner import drain
+from lineflow.streaming.runner import foreach_batch, parquet_route, read_batches
 from lineflow.workspace import run_folder
 
 # --- caller code --------------------------------------------------------------
@@ -162,9 +162,8 @@ FROM {sql_persons()} p FULL JOIN {sql_locations()} l ON p.id = l.id
 """
 
 
-def udaf_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly running reduce of valid sales with the caller's reducer."""
-    rows = sales(spark, folder).select(
+def _reduced_by_month(valid_sales: DataFrame) -> DataFrame:
+    rows = valid_sales.select(
         "seq", "month", "category", "product", F.col("profit").alias("profit_sum"), F.lit(1).cast("bigint").alias("cnt")
     )
     return user_aggregates.running_reduce_rows(
@@ -177,11 +176,14 @@ def udaf_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly running fold of valid sales from a zero start with the caller's step."""
-    rows = sales(spark, folder).select("seq", "month", "category", "profit")
+def udaf_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly running reduce of valid sales with the caller's reducer."""
+    return _reduced_by_month(sales(spark, folder))
+
+
+def _folded_by_month(valid_sales: DataFrame) -> DataFrame:
     return user_aggregates.running_fold_rows(
-        rows,
+        valid_sales.select("seq", "month", "category", "profit"),
         "month",
         "seq",
         fold_latest_category,
@@ -193,42 +195,30 @@ def udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly running fold of valid sales from a zero start with the caller's step."""
+    return _folded_by_month(sales(spark, folder))
+
+
 # --- the same caller code on a stream ---------------------------------------------
 
 
-def _drain_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+def _streamed_sales(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The valid sales of profit_lines, read as a stream to its end and stored batch by batch.
+
+    Files may land in any order, so running values are only computed once all rows are there.
+    """
     work = run_folder(spark, job)
-    query = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", work + "/checkpoint")
-        .trigger(availableNow=True)
-        .start(work + "/out")
-    )
-    drain(query)
-    return spark.read.parquet(work + "/out")
+    rows = records.valid_sales(stream_table(spark, folder, "profit_lines")).select("seq", "month", "category", "product", "profit")
+    foreach_batch(rows, parquet_route(work + "/rows"), work + "/checkpoint", until_done=True)
+    return read_batches(spark, work + "/rows", rows.schema)
 
 
 def stream_udaf_reduce_over(spark: SparkSession, folder: str) -> DataFrame:
     """profit_lines read as a stream, reduced per month by the caller's reducer."""
-    rows = records.valid_sales(stream_table(spark, folder, "profit_lines")).select(
-        "seq", "month", "category", "product", F.col("profit").alias("profit_sum"), F.lit(1).cast("bigint").alias("cnt")
-    )
-    reduced = user_aggregates.stream_reduce_rows(
-        rows,
-        "month",
-        "seq",
-        keep_first_add_totals,
-        "month string, category string, product string, profit_sum bigint, cnt bigint",
-        keep=["seq"],
-    )
-    return _drain_rows(spark, reduced, "stream-reduce-udaf")
+    return _reduced_by_month(_streamed_sales(spark, folder, "stream-reduce-udaf"))
 
 
 def stream_udaf_fold_over(spark: SparkSession, folder: str) -> DataFrame:
     """profit_lines read as a stream, folded per month from a zero start by the caller's step."""
-    rows = records.valid_sales(stream_table(spark, folder, "profit_lines")).select("seq", "month", "category", "profit")
-    folded = user_aggregates.stream_fold_rows(
-        rows, "month", "seq", fold_latest_category, "category string, profit_sum bigint, cnt bigint",
-        init=FOLD_START, keep=["seq", "month"],
-    )
-    return _drain_rows(spark, folded, "stream-fold-udaf")
+    return _folded_by_month(_streamed_sales(spark, folder, "stream-fold-udaf"))

@@ -130,6 +130,20 @@ def test_stream_forms_of_reduce_and_fold_equal_tables(spark, scratch):
     assert bag(drained(folded, "folded").collect()) == bag(running.running_fold(table).collect())
 
 
+def test_stream_queries_follow_seq_over_many_files_landing_newest_first(spark, scratch):
+    import os
+
+    from lineflow.operators import records
+    from tests.test_streaming import LINE_SCHEMA, land
+
+    # Made-up sales, more files than one micro-batch takes.
+    rows = [(i, f"01-06-2025,{('June', 'July')[i % 2]},C{i % 5},Bat,{i}") for i in range(40)]
+    land(os.path.join(scratch, "profit_lines.parquet"), rows[::-1], 40)
+    table = records.valid_sales(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert bag(u.stream_udaf_reduce_over(spark, scratch).collect()) == bag(running.running_reduce(table).collect())
+    assert bag(u.stream_udaf_fold_over(spark, scratch).collect()) == bag(running.running_fold(table).collect())
+
+
 def test_reduce_is_exact_beyond_doubles(spark):
     rows = spark.createDataFrame([(i, "June", 2**53 + 1 if i == 0 else 1) for i in range(12)], "seq long, month string, total long")
     found = user_aggregates.running_reduce_rows(
