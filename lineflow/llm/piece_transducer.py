@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BAR = "▁"
-#: Words whose path is kept at once, and pairs of pieces known to be allowed or not.
+#: Words whose path is kept at once, their characters, and pairs of pieces known to be allowed or not.
 KEPT_WORDS = 500_000
+KEPT_CHARACTERS = 16_000_000
 KEPT_PAIRS = 1_000_000
 NEVER = float("inf")
 
@@ -47,6 +48,7 @@ class PieceTransducer:
         self.arcs = {piece[at:]: NEVER for piece in scores for at in range(len(piece))} | self.weights
         self.fallback = max(self.weights.values(), default=0.0) + 10.0
         self.paths: dict[str, bytes] = {}
+        self.kept_characters = 0
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.allowed: dict[tuple[str, str], bool] = {}
         if any(BAR in piece.lstrip(BAR) for piece in scores):
@@ -113,15 +115,18 @@ class PieceTransducer:
         """For each text, the ids on the accepted path of least weight, as 32-bit integers.
 
         Positions that a text shares with the one before are not computed
-        again, so sorted texts take the least time.
+        again, so sorted texts take the least time. Only the last piece up to
+        each position is kept; the path is traced back from the text's end.
         """
         arcs, codes, allowed, merged = self.arcs, self.codes, self.allowed, self.merged
-        before, total, last, found = "", [0.0], [""], [b""]
+        before, total, last = "", [0.0], [""]
         for text in texts:
-            shared = min(len(text), len(before))
-            while not before.startswith(text[:shared]):
-                shared -= 1
-            del total[shared + 1 :], last[shared + 1 :], found[shared + 1 :]
+            shared = 0
+            for a, b in zip(text, before):
+                if a != b:
+                    break
+                shared += 1
+            del total[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(text) + 1):
                 least, origin, start = NEVER, end - 1, end
                 while start:
@@ -139,9 +144,12 @@ class PieceTransducer:
                 piece = text[origin:end]
                 total.append(least if least < NEVER else total[origin] + self.fallback)
                 last.append(piece)
-                found.append(found[origin] + (codes.get(piece) or self.byte_codes(piece)))
-            before = text
-            yield found[-1]
+            before, at, path = text, len(text), []
+            while at:
+                piece = last[at]
+                path.append(codes.get(piece) or self.byte_codes(piece))
+                at -= len(piece)
+            yield b"".join(reversed(path))
 
     def byte_codes(self, character: str) -> bytes:
         return array("i", [self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")]).tobytes()
@@ -150,12 +158,14 @@ class PieceTransducer:
         """Keep the ids of ``words``."""
         ordered = sorted(words)
         self.paths.update(zip(ordered, self.shortest_paths(word.replace(" ", BAR) for word in ordered)))
+        self.kept_characters += sum(map(len, ordered))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each whole text; null and empty texts have none."""
         split = [re.findall(r" +[^ ]*", " " + text.replace(BAR, " ")) if text else [] for text in texts]
-        if len(self.paths) > KEPT_WORDS:
+        if len(self.paths) > KEPT_WORDS or self.kept_characters > KEPT_CHARACTERS:
             self.paths.clear()
+            self.kept_characters = 0
         self.learn(set(chain.from_iterable(split)).difference(self.paths))
         return [np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32) for words in split]
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -280,6 +281,22 @@ def test_pieces_equal_the_library_and_decode(docs, no_docs):
     assert piece_transducer.with_pieces(no_docs, model).count() == 0
 
 
+def test_a_long_text_without_spaces_takes_little_memory():
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer("piece_bpe_32k.model")
+    pieces = piece_transducer.PieceTransducer.load(model)
+    text = made_up_text(5, 4000).replace(" ", "")[:20_000]
+    tracemalloc.start()
+    try:
+        found = pieces.encode([text])[0].tolist()
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == SentencePieceProcessor(model_file=model).encode(text)
+    assert len(text) == 20_000 and most < 40e6
+
+
 def test_path_of_least_weight_without_merges():
     draw = random.Random(2)
     scores = {"▁": -3.0, **{"".join(draw.choices("ab", k=n)): -draw.random() * 3 * n for n in (1, 1, 1, 2, 2, 3, 3, 4)}, "a": -2.0, "b": -2.5}
