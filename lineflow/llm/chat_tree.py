@@ -2,10 +2,14 @@
 
 Conversations that begin with the same turns share them: each turn is a node
 below the turns before it, and its tokens are written once, however many
-conversations go through it. Nodes are written depth-first into sorted files,
-so that a conversation's tokens stand close together. Position ids go on from
-the parent's last token, and every node lists the token intervals of its
-ancestors, which together with itself are all that its tokens may attend to.
+conversations go through it. Position ids go on from the parent's last token,
+and every node lists the token intervals of its ancestors, which together with
+itself are all that its tokens may attend to.
+
+A node belongs to the first of the conversations through it, in an order drawn
+by hash. What belongs to one conversation is the end of its path, and is written
+as one run of tokens. So the ancestors of a node are a few intervals (about the
+logarithm of the number of conversations), however many turns they have.
 
 A turn is written as a start mark, the role, a line feed, the text, an end
 mark and a line feed. Marks are single tokens beyond the vocabulary. Texts that
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineflow.llm.piece_transducer import id_lists
@@ -29,8 +33,6 @@ from lineflow.llm.stored import stored
 from lineflow.llm.word_encoder import SPLIT
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Hex digits of a turn in a node's path.
-STEP = 16
 TRAINED_ROLE = "assistant"
 
 
@@ -84,36 +86,50 @@ class ChatTemplate:
 # --- the tree -------------------------------------------------------------------------------
 
 
+def hex_digits(number: Column) -> Column:
+    return F.lower(F.lpad(F.hex(number), 16, "0"))
+
+
 def turn_paths(turns: DataFrame) -> DataFrame:
-    """``conv_id, role, text, path, depth`` of every turn.
+    """``conv_id, talk, role, text, path, depth`` of every turn.
 
-    A path is the digests of the turns up to this one. Null roles and texts
-    count as empty. Repeated turn numbers follow each other by role and text, turns without a number come last.
+    A path is a digest of the turns up to this one, of 32 digits however many
+    they are. ``talk`` names the conversation and sorts by hash. Null roles and
+    texts count as empty. Repeated turn numbers follow each other by role and
+    text, turns without a number come last. A row without a ``conv_id`` is a
+    conversation of one turn.
     """
     whole = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    digest = F.lower(F.lpad(F.hex(F.xxhash64("role", "text")), STEP, "0"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    steps = F.collect_list("_step").over(order)
-    return whole.withColumn("_step", digest).select(
-        "conv_id", "role", "text", F.array_join(steps, "").alias("path"), F.size(steps).alias("depth")
-    )
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    halves = [F.xxhash64(F.lit(half), "depth", "role", "text") for half in (1, 2)]
+
+    def named(rows: DataFrame, talk: Column, path: list[Column]) -> DataFrame:
+        placed = rows.withColumn("path", F.concat(*map(hex_digits, path)))
+        return placed.select("conv_id", talk.alias("talk"), "role", "text", "path", "depth")
+
+    # Each turn is hashed with its place, so the order of the turns counts.
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = whole.where("conv_id IS NOT NULL").withColumn("depth", F.row_number().over(order))
+    talk = F.concat_ws(":", hex_digits(F.xxhash64("conv_id")), F.col("conv_id").cast("string"))
+    single = whole.where("conv_id IS NULL").withColumn("depth", F.lit(1))
+    return named(numbered, talk, [F.bit_xor(half).over(so_far) for half in halves]).unionByName(named(single, F.col("path"), halves))
 
 
 def written_nodes(paths: DataFrame, rank_file: str) -> DataFrame:
-    """Each distinct turn path once, encoded and stored in depth-first order.
+    """Each distinct turn path once, encoded and stored by conversation and depth.
 
-    ``path, depth, role, start, n_tokens, text_from, text_to, token_ids``.
+    ``path, talk, depth, role, start, n_tokens, text_from, text_to, token_ids``.
     ``start`` is the place of its first token among all tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template, start, number = ChatTemplate(rank_file), 0, TaskContext.get().partitionId()
         for batch in batches:
-            found = [template.tokens(*turn) for turn in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            found = [template.tokens(*turn) for turn in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             sizes = np.array([len(ids) for ids, _, _ in found], np.int64)
             ends = start + np.cumsum(sizes)
             columns = [
-                *batch.columns[:3],
+                *batch.columns[:4],
                 pa.array(np.full(len(found), number, np.int32)),
                 pa.array(ends - sizes),
                 pa.array(sizes),
@@ -124,16 +140,16 @@ def written_nodes(paths: DataFrame, rank_file: str) -> DataFrame:
             start = int(ends[-1]) if len(ends) else start
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "path string, depth int, role string, file_number int, file_start long, n_tokens long, text_from int, text_to int, token_ids array<int>"
+    schema = "path string, talk string, depth int, role string, file_number int, file_start long, n_tokens long, text_from int, text_to int, token_ids array<int>"
     names = [column.split()[0] for column in schema.split(", ")]
-    turn = F.min(F.struct("depth", "role", "text")).alias("_turn")
-    nodes = paths.groupBy("path").agg(turn).select("path", "_turn.depth", "_turn.role", "_turn.text")
-    rows = stored(nodes.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(run, schema), "chat-nodes")
+    turn = F.min(F.struct("talk", "depth", "role", "text")).alias("_turn")
+    nodes = paths.groupBy("path").agg(turn).select("path", "_turn.talk", "_turn.depth", "_turn.role", "_turn.text")
+    rows = stored(nodes.repartitionByRange("talk", "depth").sortWithinPartitions("talk", "depth").mapInArrow(run, schema), "chat-nodes")
     files = rows.groupBy("file_number").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file_number", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_start"))
     return rows.join(starts, "file_number").select(
-        "path", "depth", "role", (F.col("_start") + F.col("file_start")).alias("start"), "n_tokens", "text_from", "text_to", "token_ids"
+        "path", "talk", "depth", "role", (F.col("_start") + F.col("file_start")).alias("start"), "n_tokens", "text_from", "text_to", "token_ids"
     )
 
 
@@ -141,33 +157,42 @@ def prefix_tree(turns: DataFrame, rank_file: str) -> tuple[DataFrame, DataFrame]
     """The nodes of all conversations, and where each conversation ends.
 
     ``turns`` has ``conv_id, turn, role, text``. Nodes add to those of
-    :func:`written_nodes` ``position_ids``, ``attends``, the ``start`` and
-    ``end`` of every ancestor's tokens in order, and ``trained``, whether the
-    text counts for the loss. The second table is ``conv_id, path``. Repeated
-    conversations share all nodes; rows with a null ``conv_id`` are one
-    conversation. An empty table gives two empty ones.
+    :func:`written_nodes` ``run``, the start of the run of tokens that it stands
+    in, ``position_ids``, ``attends`` and ``trained``, whether the text counts
+    for the loss. ``attends`` has the ``start`` and ``end`` of the ancestors'
+    tokens in order, one interval for each run, and the ``depth`` of its first
+    node. The second table is ``conv_id, path``. Repeated conversations share
+    all nodes; each row with a null ``conv_id`` is a conversation of its own. An
+    empty table gives two empty ones.
     """
     paths = turn_paths(turns)
     nodes = stored(written_nodes(paths, rank_file), "chat-tree")
-    above = F.expr(f"transform(sequence(1, depth), step -> substring(path, 1, step * {STEP}))")
-    asked = nodes.where("depth > 1").select("path", F.explode(F.slice(above, 1, F.col("depth") - 1)).alias("_above"))
-    places = nodes.select(F.col("path").alias("_above"), "start", (F.col("start") + F.col("n_tokens")).alias("end"))
-    attends = asked.join(places, "_above").groupBy("path").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("attends"))
-    joined = nodes.join(attends, "path", "left")
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    joined = joined.withColumn("attends", F.coalesce("attends", none))
+    steps = stored(paths.select("conv_id", "talk", "path", "depth"), "chat-steps")
+    places = nodes.select("path", F.col("talk").alias("_owner"), "start", (F.col("start") + F.col("n_tokens")).alias("end"))
+    passed = steps.join(places, "path").groupBy("talk", "_owner").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("depth").alias("depth")
+    )
+    runs = passed.groupBy("talk").agg(F.sort_array(F.collect_list(F.struct("start", "end", "depth"))).alias("_runs"))
+    entered = F.filter("_runs", lambda x: x["start"] <= F.col("start"))
+    before = F.transform("_runs", lambda x: F.struct(x["start"].alias("start"), F.least(x["end"], F.col("start")).alias("end"), x["depth"].alias("depth")))
+    joined = nodes.join(runs, "talk").withColumn("_runs", entered).withColumn("run", F.element_at("_runs", -1)["start"])
+    joined = joined.withColumn("attends", F.filter(before, lambda x: x["start"] < x["end"])).drop("_runs")
     first = F.aggregate("attends", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     tree = joined.select(
         "*", F.sequence(first, first + F.col("n_tokens") - 1).alias("position_ids"), (F.col("role") == TRAINED_ROLE).alias("trained")
     )
-    ends = paths.groupBy("conv_id").agg(F.max_by("path", "depth").alias("path"))
-    return tree, ends
+    ends = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.max_by("path", "depth").alias("path"))
+    return tree, ends.unionByName(steps.where("conv_id IS NULL").select("conv_id", "path"))
 
 
 def conversations_at(tree: DataFrame, ends: DataFrame) -> DataFrame:
     """``path, nodes``: the nodes of each conversation in order, found by the intervals that its last node attends to."""
-    own = F.array(F.struct("start", (F.col("start") + F.col("n_tokens")).alias("end")))
-    last = tree.join(ends.select("path").distinct(), "path").select("path", F.explode(F.concat("attends", own)).alias("_part"))
-    parts = tree.select("start", F.struct("start", "token_ids", "text_from", "text_to", "trained").alias("_node"))
-    found = last.select("path", F.col("_part.start").alias("start")).join(parts, "start")
-    return found.groupBy("path").agg(F.sort_array(F.collect_list("_node")).alias("nodes"))
+    own = F.when(F.col("run") == F.col("start"), F.array(F.struct("start", (F.col("start") + F.col("n_tokens")).alias("end"), "depth")))
+    last = tree.join(ends.select("path").distinct(), "path").select(
+        "path", "depth", F.concat("attends", F.coalesce(own, F.slice("attends", 1, 0))).alias("_runs")
+    )
+    until = F.coalesce(F.lead("_run.depth").over(Window.partitionBy("path").orderBy("_run.start")) - 1, F.col("depth"))
+    runs = last.select("path", "depth", F.explode("_runs").alias("_run")).select("path", "_run", until.alias("_until"))
+    found = runs.select("path", F.col("_run.start").alias("run"), F.explode(F.sequence("_run.depth", "_until")).alias("depth"))
+    parts = tree.select("run", "depth", F.struct("start", "token_ids", "text_from", "text_to", "trained").alias("_node"))
+    return found.join(parts, ["run", "depth"]).groupBy("path").agg(F.sort_array(F.collect_list("_node")).alias("nodes"))

@@ -338,9 +338,33 @@ def test_chat_tree_shares_turns_and_reads_back(spark):
     template = chat_tree.ChatTemplate(tokenizer("byte_bpe_50k.tiktoken"))
     for node in nodes:
         seen = sum(x.end - x.start for x in node.attends)
-        assert node.position_ids == list(range(seen, seen + node.n_tokens)) and len(node.attends) == node.depth - 1
+        above = [x for x in nodes if any(part.start <= x.start < part.end for part in node.attends)]
+        assert node.position_ids == list(range(seen, seen + node.n_tokens)) and len(above) == node.depth - 1
+        assert [x.depth for x in above] == list(range(1, node.depth)) and sum(x.n_tokens for x in above) == seen
     found = chat_tree.conversations_at(tree, ends).join(ends, "path").collect()
     read = {r.conv_id: template.turns(template.text([i for node in r.nodes for i in node.token_ids])) for r in found}
     assert read == {**talks, 4: [("", "")]}
     none = chat_tree.prefix_tree(turns.where("conv_id > 9"), tokenizer("byte_bpe_50k.tiktoken"))
     assert [x.count() for x in none] == [0, 0]
+
+
+def test_long_conversations_take_few_intervals_and_rows_without_id_stand_alone(spark):
+    # Made-up turns: a long conversation, one that leaves it half way, and rows without a conversation.
+    long = [("user", f"turn {i}") for i in range(300)]
+    talks = {1: long, 2: [*long[:150], ("assistant", "bye")]}
+    rows = [(c, t, *turn) for c, turns in talks.items() for t, turn in enumerate(turns)] + [(None, t, "user", f"turn {t % 2}") for t in range(4)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    template = chat_tree.ChatTemplate(tokenizer("byte_bpe_50k.tiktoken"))
+    tree, ends = chat_tree.prefix_tree(turns, tokenizer("byte_bpe_50k.tiktoken"))
+    nodes = {r.path: r for r in tree.collect()}
+    assert len(nodes) == 302 and max(len(r.attends) for r in nodes.values()) <= 3 and {len(path) for path in nodes} == {32}
+    ids = [i for r in sorted(nodes.values(), key=lambda r: r.start) for i in r.token_ids]
+    found = []
+    for end in ends.collect():
+        node = nodes[end.path]
+        seen = [i for x in node.attends for i in ids[x.start : x.end]] + node.token_ids
+        found.append((end.conv_id, template.turns(template.text(seen))))
+    alone = [(None, [("user", f"turn {t % 2}")]) for t in range(4)]
+    assert sorted(found, key=str) == sorted([*talks.items(), *alone], key=str)
+    read = chat_tree.conversations_at(tree, ends).join(ends, "path").where("conv_id IS NOT NULL").collect()
+    assert {r.conv_id: template.turns(template.text([i for node in r.nodes for i in node.token_ids])) for r in read} == talks
