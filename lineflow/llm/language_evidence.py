@@ -68,13 +68,16 @@ def log_likelihoods(weights: np.ndarray, text: str | None) -> list[float] | None
 
 
 def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = FIT_ROWS) -> TextModel:
-    """Fit on about ``rows`` labelled texts of each language; rows without a label or text are left out."""
+    """Fit on about ``rows`` labelled texts of each language; rows without a label or text are left out.
+
+    Without any labelled text the model knows no language.
+    """
     clean = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text")
     )
     sizes = {r[0]: r[1] for r in clean.groupBy("language").count().orderBy("language").collect()}
     if not sizes:
-        raise ValueError("no labelled text to fit on")
+        return TextModel((), np.zeros((0, BUCKETS), np.float32))
     drawn = clean.sampleBy("language", {k: min(1.0, rows / n) for k, n in sizes.items()}, seed=11)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +193,13 @@ def identify(
     more. Texts without letters (null, empty, digits only) get the language
     that the other evidence names, and aren't accepted. Missing evidence
     counts for nothing: a null host has the corpus as its prior. Repeated rows
-    are judged alike; an empty table gives an empty one. ``keep`` may not hold
-    the names of the added columns.
+    are judged alike; an empty table gives an empty one. With a model that knows
+    no language, every row has a null language and confidence and isn't
+    accepted. ``keep`` may not hold the names of the added columns.
     """
+    if not model.languages:
+        unknown = [F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence")]
+        return rows.select(*keep, *unknown, F.lit(False).alias("accepted"))
     nothing = F.lit(None).cast("string")
     _host = nothing if host is None else host
     placed = rows.select(

@@ -1,0 +1,21 @@
+"""The corpus pipeline's stages on tables without rows or labels."""
+
+from __future__ import annotations
+
+import pytest
+
+import corpus_pipeline
+from lineflow.llm import language_evidence
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
+def test_stages_give_an_empty_table_for_an_empty_one(spark, scratch, stage):
+    assert stage(spark, spark.createDataFrame([], SCHEMA), scratch).collect() == []
+
+
+def test_rows_without_any_label_are_kept_without_a_language(spark):
+    docs = spark.createDataFrame([(1, "the and of", None, "a", 10), (2, None, None, None, None)], SCHEMA)
+    found = language_evidence.identify(docs, language_evidence.fit_text_model(docs), ["doc_id"]).collect()
+    assert sorted(tuple(r) for r in found) == [(1, None, None, False), (2, None, None, False)]
