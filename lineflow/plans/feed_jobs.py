@@ -14,7 +14,7 @@ from lineflow.operators import records
 from lineflow.plans.sql_rules import sql_ints
 from lineflow.plans.stream_jobs import store_route, word_counts, words_of
 from lineflow.sources import sinks
-from lineflow.sources.tables import stream_table
+from lineflow.sources.tables import read_table, stream_parquet_folder, stream_table
 from lineflow.sources.text import stream_text_scan
 from lineflow.streaming.runner import foreach_batch, parquet_route, print_rows, read_batches, routed_batches, start
 from lineflow.streaming.running_rows import read_running, running_job
@@ -62,9 +62,26 @@ def live_lines_job(feed: DataFrame, output: str, checkpoint: str, until_done: bo
 
 
 def stream_live_lines_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest feed_lines as a stream of received lines."""
+    """Ingest feed_lines as a live feed: ``seq, line``.
+
+    The lines arrive in ``seq`` order in four chunks while the stream runs; it
+    is stopped after two of them and resumes from its checkpoint.
+    """
     work = run_folder(spark, "live-lines")
-    live_lines_job(stream_table(spark, folder, "feed_lines"), work + "/out", work + "/checkpoint")
+    landing = work + "/landing"
+    lines = read_table(spark, folder, "feed_lines").select("seq", "line")
+    borders = lines.agg(F.percentile_approx("seq", [0.25, 0.5, 0.75])).first()[0] or []
+    chunk = sum((F.coalesce(F.col("seq") > border, F.lit(False)).cast("int") for border in borders), F.lit(0))
+    lines.limit(0).write.parquet(landing)
+    for numbers in ((0, 1), (2, 3)):
+        feed = stream_parquet_folder(spark, landing, lines.schema, None)
+        query = live_lines_job(feed, work + "/out", work + "/checkpoint", until_done=False)
+        try:
+            for number in numbers:
+                lines.where(chunk == number).write.mode("append").parquet(landing)
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return spark.read.parquet(work + "/out")
 
 

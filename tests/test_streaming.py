@@ -8,6 +8,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lineflow.operators import records, running
 from lineflow.plans import feed_jobs, routing_jobs, stream_jobs
@@ -287,6 +288,19 @@ def test_live_feed_keeps_reading_until_stopped(spark, scratch):
     assert got == sorted(WORDS, key=lambda r: (r[0], r[1] or ""))
 
 
+def test_live_lines_arrive_in_seq_order_over_several_batches(spark, scratch, monkeypatch):
+    # Made-up lines in one file that isn't in seq order.
+    rows = [(i * 7 % 40, f"line {i}") for i in range(40)]
+    land(os.path.join(scratch, "feed_lines.parquet"), rows, 1)
+    monkeypatch.setattr(feed_jobs, "run_folder", lambda spark, job: os.path.join(scratch, job))
+    found = feed_jobs.stream_live_lines_over(spark, scratch)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(rows)
+    files = found.select("seq", F.input_file_name().alias("file")).groupBy("file").agg(F.min("seq"), F.max("seq")).collect()
+    spans = sorted((r[1], r[2], os.path.getmtime(r.file.removeprefix("file://"))) for r in files)
+    assert len(spans) == 4 and [x[2] for x in spans] == sorted(x[2] for x in spans)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_live_prefix_running_count_resumes(spark, scratch):
     landing = os.path.join(scratch, "landing")
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
