@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.llm import (
+    byte_merges,
     curriculum,
     language_evidence,
     length_histogram,
@@ -19,6 +20,7 @@ from lineflow.llm import (
     quality_cascade,
     sharding,
     simhash_groups,
+    target_sampling,
     token_files,
     words,
 )
@@ -129,3 +131,24 @@ def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     encoded = piece_transducer.with_pieces(documents, tokenizer_path("piece_bpe_32k.model"))
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded_text")
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document, in byte-level tokens.
+
+    The hashes are those of the decimal ids joined by commas and of the decoded text.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = byte_merges.with_byte_tokens(documents, tokenizer_path("byte_bpe_50k.json"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_features, weight, score, rank``: a tenth of the longer documents, drawn by likeness to ``benchmark``."""
+    drawn = target_sampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
