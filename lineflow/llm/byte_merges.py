@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineflow.llm.piece_transducer import id_lists
+from lineflow.llm.piece_transducer import id_lists, slices
 from lineflow.llm.word_encoder import byte_symbols
 
 #: Bytes of words and their ids that a worker keeps: as many new ones as ones from before, of which only those in use are taken over.
@@ -224,18 +224,6 @@ def loaded(tokenizer_file: str) -> ByteMerges:
     return ByteMerges(tokenizer_file)
 
 
-def slices(batch: pa.RecordBatch, texts: int, rows: int = 500, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of at most ``rows`` rows and about ``size`` bytes of the text column ``texts``."""
-    lengths = batch.column(texts).fill_null("").cast(pa.large_string())
-    ends = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset :][: batch.num_rows + 1]
-    at = 0
-    while at < batch.num_rows:
-        full = int(np.searchsorted(ends, ends[at] + size, side="right")) - 1
-        upto = min(at + rows, batch.num_rows, max(at + 1, full))
-        yield batch.slice(at, upto - at)
-        at = upto
-
-
 def with_byte_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text`` (columns of these names are replaced).
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.piece_transducer import id_lists
 from lineflow.llm.stored import stored
-from lineflow.llm.word_encoder import SPLIT
+from lineflow.llm.word_encoder import SPLIT, ranked_ids
 
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -60,8 +60,8 @@ class ChatTemplate:
     def tokens(self, role: str, text: str) -> tuple[list[int], int, int]:
         """Ids of a turn, and where its text begins and ends in them. A role is kept on one line."""
         line = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
-        head = [self.start, *self.encoding.encode_ordinary(line + "\n")]
-        body = self.encoding.encode_ordinary(escape(text))
+        head = [self.start, *ranked_ids(self.encoding, line + "\n")]
+        body = ranked_ids(self.encoding, escape(text))
         return [*head, *body, self.end, *self.encoding.encode_ordinary("\n")], len(head), len(head) + len(body)
 
     def text(self, ids: list[int]) -> str:

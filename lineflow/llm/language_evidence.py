@@ -132,13 +132,16 @@ def suffix_of(host: Column) -> Column:
 
 def declared_in(html: Column) -> Column:
     """Primary language tag of the html element; null when it declares none."""
-    return F.nullif(F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(html, r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)), F.lit(""))
 
 
 def visible_text(html: Column) -> Column:
-    """Text of a page without scripts, styles, navigation and tags."""
-    bare = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?</\1\s*>", " ")
-    return F.regexp_replace(F.regexp_replace(bare, r"(?s)<!--.*?-->|<[^>]*>", " "), r"&[a-z]+;", " ")
+    """Text of a page without scripts, styles, navigation and tags.
+
+    What is never closed runs to the end of the page, a tag to the next one at most.
+    """
+    bare = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?(?:</\1\s*+>|\z)", " ")
+    return F.regexp_replace(F.regexp_replace(bare, r"(?s)<!--.*?(?:-->|\z)|<[a-zA-Z/!?][^<>]*+>?", " "), r"&[a-z]+;", " ")
 
 
 # --- fusion ----------------------------------------------------------------------------------

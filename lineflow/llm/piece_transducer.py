@@ -9,7 +9,7 @@ input's positions; encoding takes the path of least total weight.
 In a model trained by merging pairs, a path is only accepted if merging would
 have stopped at it: two pieces may follow each other if no higher-ranked merge
 joins them across their border first. One path is left then, which is what
-merging gives.
+merging gives, so the weights only choose where pieces were not trained so.
 
 Pieces hold a bar only at their start, so the lattice falls apart into words,
 and a word's path is kept for the next time that the word comes up.
@@ -30,10 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BAR = "▁"
-#: Words whose path is kept at once, their characters, and pairs of pieces known to be allowed or not.
-KEPT_WORDS = 500_000
-KEPT_CHARACTERS = 16_000_000
-KEPT_PAIRS = 1_000_000
+#: Bytes of words and their paths that a worker keeps: as many new ones as ones from before, of which only those in use are taken over.
+KEPT_BYTES = 120_000_000
+#: What a kept word takes besides its characters and ids.
+ENTRY_BYTES = 200
+#: Pairs of pieces known to be allowed or not.
+KEPT_PAIRS = 300_000
 NEVER = float("inf")
 
 
@@ -48,7 +50,8 @@ class PieceTransducer:
         self.arcs = {piece[at:]: NEVER for piece in scores for at in range(len(piece))} | self.weights
         self.fallback = max(self.weights.values(), default=0.0) + 10.0
         self.paths: dict[str, bytes] = {}
-        self.kept_characters = 0
+        self.older: dict[str, bytes] = {}
+        self.kept = 0
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.allowed: dict[tuple[str, str], bool] = {}
         if any(BAR in piece.lstrip(BAR) for piece in scores):
@@ -156,18 +159,20 @@ class PieceTransducer:
 
     def learn(self, words: set[str]) -> None:
         """Keep the ids of ``words``."""
-        ordered = sorted(words)
-        self.paths.update(zip(ordered, self.shortest_paths(word.replace(" ", BAR) for word in ordered)))
-        self.kept_characters += sum(map(len, ordered))
+        found = {word: self.older[word] for word in words if word in self.older}
+        ordered = sorted(words.difference(found))
+        found.update(zip(ordered, self.shortest_paths(word.replace(" ", BAR) for word in ordered)))
+        self.paths.update(found)
+        self.kept += sum(ENTRY_BYTES + 2 * len(word) + len(ids) for word, ids in found.items())
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each whole text; null and empty texts have none."""
         split = [re.findall(r" +[^ ]*", " " + text.replace(BAR, " ")) if text else [] for text in texts]
-        if len(self.paths) > KEPT_WORDS or self.kept_characters > KEPT_CHARACTERS:
-            self.paths.clear()
-            self.kept_characters = 0
         self.learn(set(chain.from_iterable(split)).difference(self.paths))
-        return [np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32) for words in split]
+        ids = [np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32) for words in split]
+        if self.kept > KEPT_BYTES // 2:
+            self.older, self.paths, self.kept = self.paths, {}, 0
+        return ids
 
     @cached_property
     def outputs(self) -> dict[int, bytes]:
@@ -192,25 +197,35 @@ def id_lists(texts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *texts]).astype(np.int32))
 
 
+def slices(batch: pa.RecordBatch, texts: int, rows: int = 500, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``rows`` rows and about ``size`` bytes of the text column ``texts``."""
+    lengths = batch.column(texts).fill_null("").cast(pa.large_string())
+    ends = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset :][: batch.num_rows + 1]
+    at = 0
+    while at < batch.num_rows:
+        full = int(np.searchsorted(ends, ends[at] + size, side="right")) - 1
+        upto = min(at + rows, batch.num_rows, max(at + 1, full))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def with_pieces(docs: DataFrame, model_file: str, text: str = "text", merged: bool = True) -> DataFrame:
-    """``docs`` with ``piece_ids`` and ``decoded_text`` (columns of these names are replaced).
+    """``docs`` with ``piece_ids`` and ``decoded_text`` in place of ``text`` (columns of these names are replaced).
 
     Every row keeps its place: null and empty texts get an empty list and an
-    empty decoded text, repeated rows are encoded alike. ``model_file`` must
-    be readable on the executors.
+    empty decoded text, repeated rows are encoded alike, an empty table gives an
+    empty one. ``model_file`` must be readable on the executors.
     """
-    own = [c for c in docs.columns if c not in ("piece_ids", "decoded_text")]
-    source = docs.select(*own, F.col(text).alias("_text"))
+    own = [c for c in docs.columns if c not in (text, "piece_ids", "decoded_text")]
+    source = docs.select(*own, text)
     added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())]
-    schema = T.StructType([*source.drop("_text").schema, *added])
+    schema = T.StructType([*source.schema[:-1], *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = loaded(model_file, merged)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                ids = pieces.encode(part.column(len(own)).to_pylist())
-                decoded = pa.array([pieces.decode(x) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], id_lists(ids), decoded], schema.names)
+        for part in chain.from_iterable(slices(batch, len(own), 2000) for batch in batches):
+            ids = pieces.encode(part.column(len(own)).to_pylist())
+            decoded = pa.array([pieces.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], id_lists(ids), decoded], schema.names)
 
     return source.mapInArrow(run, schema)

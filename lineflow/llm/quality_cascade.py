@@ -123,7 +123,7 @@ def prose_rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") > 0.2 * F.col("n_words")),
         Rule("repeated lines", F.col("n_dup_lines") > 0.5 * (F.regexp_count("_text", F.lit("\n")) + 1)),
         Rule("word length", (F.col("word_chars") > 20 * F.col("n_words")) | (F.col("word_chars") < 2 * F.col("n_words"))),
-        Rule("shouting", share_of_words(lambda w: w.rlike(r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$"), 0.5)),
+        Rule("shouting", share_of_words(lambda w: w.rlike(r"\p{Lu}\P{Lu}*+\p{Lu}") & ~w.rlike(r"\p{Ll}"), 0.5)),
         Rule("no letters", share_of_words(lambda w: ~w.rlike(r"\p{L}"), 0.3)),
         Rule("one word over and over", F.size(F.array_distinct("_words")) < 0.1 * F.least(F.col("n_words"), F.lit(1000))),
     ]

@@ -25,8 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineflow.llm.byte_merges import slices
-from lineflow.llm.piece_transducer import id_lists
+from lineflow.llm.piece_transducer import id_lists, slices
 from lineflow.llm.stored import stored
 
 BUCKETS = 10_000

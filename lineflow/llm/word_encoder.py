@@ -84,6 +84,21 @@ def lower_case_words(tokenizer_file: str) -> LowerCaseWords:
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that the tokenizer library can't take apart by its pattern.
+LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
+def ranked_ids(encoding, text: str) -> list[int]:
+    """Ids of a whole text. A long run of white space is one piece, but for its last character if more text follows."""
+    ids, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 class RankedBytes:
     """A byte-pair tokenizer from a rank file, for counting tokens.
 
@@ -105,10 +120,10 @@ class RankedBytes:
         if not text:
             return 0
         if re.search(r"\s \s", text):
-            return len(self.encoding.encode_ordinary(text))
+            return len(ranked_ids(self.encoding, text))
         first, *words = text.split(" ")
         if len(self.counts) > KEPT_WORDS:
             self.counts.clear()
         for word in set(words).difference(self.counts):
-            self.counts[word] = len(self.encoding.encode_ordinary(" " + word))
-        return len(self.encoding.encode_ordinary(first)) + sum(map(self.counts.__getitem__, words))
+            self.counts[word] = len(ranked_ids(self.encoding, " " + word))
+        return len(ranked_ids(self.encoding, first)) + sum(map(self.counts.__getitem__, words))

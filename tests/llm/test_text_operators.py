@@ -368,3 +368,38 @@ def test_long_conversations_take_few_intervals_and_rows_without_id_stand_alone(s
     assert sorted(found, key=str) == sorted([*talks.items(), *alone], key=str)
     read = chat_tree.conversations_at(tree, ends).join(ends, "path").where("conv_id IS NOT NULL").collect()
     assert {r.conv_id: template.turns(template.text([i for node in r.nodes for i in node.token_ids])) for r in read} == talks
+
+
+# --- long and broken texts ------------------------------------------------------------------------------------
+
+
+def test_long_runs_of_white_space_count_as_their_pieces():
+    counter = word_encoder.RankedBytes(tokenizer("byte_bpe_50k.tiktoken"))
+    for text in (" " * 3000, "a" + "\n" * 2500 + " b", "x \t" * 2000, " " * 1500 + "\x1c" + " " * 1500 + "c d"):
+        assert word_encoder.ranked_ids(counter.encoding, text) == counter.encoding.encode_ordinary(text)
+    assert counter.count(" " * 10**6) == 10**6 and counter.count("\n" * 10**6 + "x") > 1000
+    assert len(chat_tree.ChatTemplate(tokenizer("byte_bpe_50k.tiktoken")).tokens("user", "\n" * 10**6)[0]) > 1000
+
+
+def test_long_words_and_broken_pages_take_no_time(spark):
+    rows = [("A" * 10**6 + "a",), ("A" * 10**6,), ("<" * 10**6,), ("<script> x" * 10**5,), ("<!-- x" * 10**5 + "<b" * 10**5,)]
+    pages = spark.createDataFrame(rows, "text string")
+    seen = [r[0] for r in pages.select(language_evidence.visible_text(F.col("text")), language_evidence.declared_in(F.col("text"))).collect()]
+    assert seen[0] == rows[0][0] and seen[3].strip() == "" and seen[4].strip() == ""
+    (shouting,) = [r.rejects for r in quality_cascade.prose_rules() if r.name == "shouting"]
+    counted = quality_cascade.text_counts(pages, "text", ["text"])
+    assert {r[0][-2:]: r[1] for r in counted.select("text", shouting).limit(2).collect()} == {"Aa": False, "AA": True}
+
+
+def test_one_worker_keeps_few_words(monkeypatch):
+    monkeypatch.setattr(piece_transducer, "KEPT_BYTES", 4_000_000)
+    monkeypatch.setattr(piece_transducer, "KEPT_PAIRS", 10_000)
+    pieces = piece_transducer.PieceTransducer.load(tokenizer("piece_bpe_32k.model"))
+    tracemalloc.start()
+    try:
+        for i in range(60):
+            pieces.encode([" ".join(f"{a}{i}{b}" for a in "abcdefghij" for b in range(100, 200))])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 12e6
