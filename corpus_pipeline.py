@@ -3,7 +3,11 @@
 Each stage takes the documents that the one before kept, as a table with the
 columns of ``documents``, and hands on those it keeps; the last one encodes
 them. ``run`` stores every stage's result in the session's shared folder, so a
-lost executor costs one stage at most.
+lost executor costs one stage at most. The rows of the result are read in the
+order of ``moment``.
+
+An empty table passes all stages as an empty one. Columns beside those of
+``documents`` stay as they are up to the last stage.
 """
 
 from __future__ import annotations
@@ -17,20 +21,25 @@ from lineflow.llm.stored import stored
 from lineflow.sources.tables import read_table
 
 
+def packed(docs: DataFrame, *names: str) -> DataFrame:
+    """The whole rows as ``_doc`` beside the columns that a stage reads, so that its own columns replace none of them."""
+    return docs.select(F.struct(*docs.columns).alias("_doc"), *names)
+
+
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified; those without letters or between languages go."""
     model = language_evidence.fit_text_model(docs)
-    found = language_evidence.identify(docs, model, docs.columns, host=F.col("source"))
-    return found.where("accepted").select(*docs.columns)
+    found = language_evidence.identify(packed(docs, "text", "source"), model, ["_doc"], host=F.col("source"))
+    return found.where("accepted").select("_doc.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that break no quality rule."""
-    return quality_cascade.judge(docs, docs.columns).where("broken_rule IS NULL").select(*docs.columns)
+    """Documents that break no quality rule; null and empty texts do."""
+    return quality_cascade.judge(packed(docs, "text"), ["_doc"]).where("broken_rule IS NULL").select("_doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints are at most four bits apart."""
+    """One document of each group whose fingerprints are at most four bits apart; of repeated rows, one."""
     groups = simhash_groups.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
     firsts = groups.where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
@@ -39,16 +48,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's weight asks for."""
-    sized = docs.withColumn("size", words.word_count(F.col("text")))
+    """Each document as often as its source's weight asks for, with the ``moment`` of the training, 0 to 1, at which it is read."""
+    sized = packed(docs.drop("moment"), "doc_id", "source", words.word_count(F.col("text")).alias("size"))
     mixed = curriculum.mix(sized, curriculum.repeating_weights(docs), ends=(0.5, 1.0))
-    return curriculum.training_order(mixed).select(*docs.columns)
+    return curriculum.training_order(mixed).select("_doc.*", "moment")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, lang, piece_ids, decoded_text`` of every document."""
-    encoded = piece_transducer.with_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
-    return encoded.select("doc_id", "source", "lang", "piece_ids", "decoded_text")
+    """``doc_id, source, lang, moment, piece_ids, decoded_text`` of every document; null texts have no pieces."""
+    kept = [c for c in ("doc_id", "source", "lang", "moment") if c in docs.columns]
+    return piece_transducer.with_pieces(docs.select(*kept, "text"), tokenizer_path("piece_bpe_32k.model"))
 
 
 STAGES = [
