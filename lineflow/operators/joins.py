@@ -2,16 +2,16 @@
 
 Skew: a single id may hold a large share of one side. Spark's adaptive skew
 handling can split a skewed partition of either side of an *inner* join, but
-never the non-preserved side of an outer join. Every outer join here is
-therefore planned as
+never the non-preserved side of an outer join. So an outer join first stores
+both parsed sides, which also finds their frequent ids (see
+:mod:`lineflow.operators.sides`). Without any, it is Spark's own outer join.
+Otherwise the frequent ids are taken out of it:
 
-* the inner join of the two sides, plus
-* for each preserved side, an anti join against the *distinct* keys of the
-  other side.
+* those on both sides have no unmatched rows, so an inner join takes them;
+* those on one side only have no matches, so their rows pass without a shuffle.
 
-The distinct key sets are pre-aggregated map-side, so a hot key becomes one
-row, and the skewed side is always the splittable (left) side of its anti
-join. The result equals the native outer join row for row.
+Each side is parsed once, and each of its rows shuffled at most once. The result
+equals the plain outer join row for row.
 
 A missing side is the text ``NULL`` in the filled outputs, as in the
 space-separated files these jobs write; ``join_project`` gives callers the
@@ -21,10 +21,13 @@ raw structs instead, with a null struct marking the missing side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.operators.sides import Side, measured_side
+
 JOIN_KINDS = ("inner", "left", "right", "full")
 JOIN_HINTS = ("none", "broadcast", "shuffle_hash", "merge")
 
@@ -33,46 +36,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """Whether ``df`` is provably small enough to broadcast.
-
-    Counts up to ``max_rows + 1`` rows and sums their string bytes plus a
-    fixed per-field overhead. Only the side's own columns are read, and each
-    input partition stops after ``max_rows + 1`` rows, so the probe costs at
-    most one pass over those columns and usually far less.
-    """
-    size = F.lit(16)
-    for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
-            size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8)
-        else:
-            size = size + F.lit(8)
-    probe = df.select(size.alias("b")).limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("b"), F.lit(0)).alias("bytes")
-    )
-    row = probe.first()
-    return row["n"] <= max_rows and row["bytes"] <= max_bytes
-
-
-def hinted(left: DataFrame, right: DataFrame, hint: str | None) -> tuple[DataFrame, DataFrame]:
-    """Apply a join strategy hint to the two sides of an inner join.
-
-    ``broadcast`` is only applied to a side whose size :func:`broadcast_fits`
-    proves small, the left side first; when neither fits, the join is left to
-    the planner (sort-merge or shuffle hash, with adaptive skew splitting).
-    """
-    hint = (hint or "none").lower()
-    if hint not in JOIN_HINTS:
-        raise ValueError(f"unknown join hint {hint!r}; expected one of {JOIN_HINTS}")
-    if hint == "none":
-        return left, right
-    if hint == "broadcast":
-        if broadcast_fits(left):
-            return F.broadcast(left), right
-        if broadcast_fits(right):
-            return left, F.broadcast(right)
-        return left, right
-    return left.hint(hint), right
+def broadcast_side(left: Side, right: Side, how: str) -> str | None:
+    """``left`` or ``right``, whichever is smaller among those that fit and that ``how`` can broadcast."""
+    able = {"inner": ("left", "right"), "left": ("right",), "right": ("left",), "full": ()}[how]
+    sides = {"left": left, "right": right}
+    fitting = [name for name in able if sides[name].fits(BROADCAST_MAX_ROWS, BROADCAST_MAX_BYTES)]
+    return min(fitting, key=lambda name: sides[name].size, default=None)
 
 
 def _packed(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -83,24 +52,52 @@ def _packed(df: DataFrame, key: str, name: str) -> DataFrame:
 def packed_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", hint: str | None = None) -> DataFrame:
     """Equi-join on ``key`` giving ``key, _l, _r``: each side packed in a struct.
 
-    A null ``_l`` or ``_r`` marks the missing side of an outer-join row.
+    A null ``_l`` or ``_r`` marks the missing side of an outer-join row. A null
+    key matches nothing. Outer joins and the ``broadcast`` hint store both sides
+    first. That hint is followed for a side whose measured size is small, and
+    else left to the planner.
     """
+    hint = (hint or "none").lower()
     if how not in JOIN_KINDS:
         raise ValueError(f"unknown join kind {how!r}; expected one of {JOIN_KINDS}")
+    if hint not in JOIN_HINTS:
+        raise ValueError(f"unknown join hint {hint!r}; expected one of {JOIN_HINTS}")
+    sides = None
+    if how != "inner" or hint == "broadcast":
+        sides = measured_side(left, key), measured_side(right, key)
+        left, right = (side.rows for side in sides)
     lp, rp = _packed(left, key, "_l"), _packed(right, key, "_r")
-    l_type, r_type = lp.schema["_l"].dataType, rp.schema["_r"].dataType
-    hl, hr = hinted(lp, rp, hint)
-    parts = [hl.join(hr, key, "inner").select(key, "_l", "_r")]
+    small = broadcast_side(*sides, how) if hint == "broadcast" else None
+
+    def joined(a: DataFrame, b: DataFrame, kind: str) -> DataFrame:
+        if hint in ("shuffle_hash", "merge"):
+            a = a.hint(hint)
+        a, b = (F.broadcast(a) if small == "left" else a), (F.broadcast(b) if small == "right" else b)
+        return a.join(b, key, kind).select(key, "_l", "_r")
+
+    if how == "inner":
+        return joined(lp, rp, how)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = sorted(set().union(*[side.hot_keys(partitions) for side in sides]))
+    if not hot:
+        return joined(lp, rp, how)
+    return reduce(DataFrame.unionByName, _split_parts(lp, rp, key, how, hot, joined))
+
+
+def _split_parts(lp: DataFrame, rp: DataFrame, key: str, how: str, hot: list, joined: Callable) -> list[DataFrame]:
+    """The parts of an outer join: ids that are not ``hot``, those that are on both sides, and rows that match nothing."""
+    is_hot = F.col(key).isin(hot)
+    common = {row[0] for row in lp.where(is_hot).select(key).distinct().intersect(rp.where(is_hot).select(key)).collect()}
+    both, alone = F.col(key).isin(sorted(common)), F.col(key).isNull() | F.col(key).isin([k for k in hot if k not in common])
+    parts = [joined(lp.where(~is_hot), rp.where(~is_hot), how)]
+    if common:
+        parts.append(joined(lp.where(both), rp.where(both), "inner"))
+    missing = {name: F.lit(None).cast(df.schema[name].dataType).alias(name) for name, df in (("_l", lp), ("_r", rp))}
     if how in ("left", "full"):
-        unmatched = lp.join(right.select(key).distinct(), key, "left_anti")
-        parts.append(unmatched.select(key, "_l", F.lit(None).cast(r_type).alias("_r")))
+        parts.append(lp.where(alone).select(key, "_l", missing["_r"]))
     if how in ("right", "full"):
-        unmatched = rp.join(left.select(key).distinct(), key, "left_anti")
-        parts.append(unmatched.select(key, F.lit(None).cast(l_type).alias("_l"), "_r"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        parts.append(rp.where(alone).select(key, missing["_l"], "_r"))
+    return parts
 
 
 def join_project(

@@ -5,7 +5,9 @@ values are then computed from the stored rows with the same two-phase prefix
 sums as the table form (:func:`lineflow.operators.running.running_totals`):
 
 * a stream that ends computes them once, after its last micro-batch;
-* an open-ended feed computes them in each micro-batch, for the keys in it.
+* an open-ended feed computes them in each micro-batch, for the keys in it. It
+  keeps one row of totals per key, so only the rows since the block of ``seq``
+  in which a key changed are read again, however long its history is.
 
 A row that arrives late changes the values of its key from its ``seq`` on.
 Those rows are written again with the batch, so the output holds each ``seq``
@@ -24,8 +26,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineflow.operators.running import DEFAULT_BLOCK, running_totals
+from lineflow.operators.running import DEFAULT_BLOCK, block_of, running_totals
 from lineflow.streaming.runner import batch_folder, foreach_batch
+from lineflow.streaming.totals import TotalsTable
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,72 @@ class RunningRows:
         )
         return running.where(F.col(self.order) >= F.col("_from")).drop("_from")
 
-    def publish(self, spark: SparkSession, routes: dict[str, Callable[[DataFrame, int], None]]) -> None:
+    # --- an open feed: totals per key, and the rows since its first change ------------------
+
+    @property
+    def totals(self) -> TotalsTable:
+        """One row per key: its sums, its count and its first row."""
+
+        def combine(rows: DataFrame) -> DataFrame:
+            added = [F.sum(name).alias(name) for name in [*self.sums, self.count]]
+            return rows.groupBy(self.key).agg(*added, F.min("_first").alias("_first"))
+
+        return TotalsTable(f"{self.state}/totals-table", self.state, (self.key,), combine)
+
+    def add_totals(self, spark: SparkSession, since: int, until: int) -> DataFrame:
+        """Bring the totals up to batch ``until`` and read them. Without those of ``since``, they are taken from all rows."""
+        known = since >= 0 and self.totals.holds(spark, since)
+        rows = spark.read.parquet(f"{self.state}/rows").where(F.col("batch") <= until)
+        first = F.struct(F.col(self.order), *[F.col(column).alias(name) for name, column in self.firsts.items()])
+        each = (rows.where(F.col("batch") > since) if known else rows).select(
+            self.key,
+            *[F.col(column).cast("bigint").alias(name) for name, column in self.sums.items()],
+            F.lit(1).cast("bigint").alias(self.count),
+            first.alias("_first"),
+        )
+        self.totals.add(each, until, anew=not known)
+        schema = self.totals.in_buckets(self.totals.combine(each)).schema
+        return spark.read.schema(schema).parquet(self.totals.path).drop("bucket")
+
+    def since_first_change(self, spark: SparkSession, since: int, until: int) -> DataFrame:
+        """Rows of the keys in batches after ``since``, each from the block of its first new row on; ``_from`` is that row's place."""
+        rows = spark.read.parquet(f"{self.state}/rows").where(F.col("batch") <= until)
+        block = block_of(self.order, self.block)
+        new = rows.where(F.col("batch") > since).groupBy(self.key).agg(F.min(self.order).alias("_from"))
+        new = new.withColumn("_from_block", F.expr(f"_from div {self.block}"))
+        first = new.agg(F.min("_from_block")).first()[0]
+        if first is None:
+            return rows.where("false").withColumn("_from", F.col(self.order)).drop("batch")
+        # A range of the order column, so that files of older rows are skipped by their statistics.
+        recent = rows.where(F.col(self.order) >= (first - 1) * self.block).join(new, self.key)
+        own = [c for c in rows.columns if c != "batch"]
+        return recent.where(block >= F.col("_from_block")).select(*own, "_from")
+
+    def changed_on_feed(self, spark: SparkSession, since: int, until: int) -> DataFrame:
+        """The same rows as :meth:`changed`, from the totals and the rows since each key's first change."""
+        totals = self.add_totals(spark, since, until)
+        recent = self.since_first_change(spark, since, until)
+        names = [*self.sums, self.count]
+        seen = recent.groupBy(self.key).agg(
+            *[F.sum(F.col(column).cast("bigint")).alias(f"_s_{name}") for name, column in self.sums.items()],
+            F.count(F.lit(1)).alias(f"_s_{self.count}"),
+        )
+        before = totals.join(seen, self.key).select(
+            self.key, *[(F.col(name) - F.col(f"_s_{name}")).alias(name) for name in names], *[F.col(f"_first.{name}") for name in self.firsts]
+        )
+        running = running_totals(
+            recent, self.key, self.order, self.sums, self.count, self.firsts, self.block, self.init_sums, self.init_count,
+            base=before.where(F.col(self.count) > 0),
+        )
+        return running.where(F.col(self.order) >= F.col("_from")).drop("_from")
+
+    def publish(self, spark: SparkSession, routes: dict[str, Callable[[DataFrame, int], None]], open_feed: bool = False) -> None:
         """Hand all running rows that aren't published yet to every route."""
         until = self.stored_until(spark)
         since = max(batches_in(spark, f"{self.state}/published"), default=-1)
         if until <= since:
             return
-        rows = self.changed(spark, since, until).persist()
+        rows = (self.changed_on_feed if open_feed else self.changed)(spark, since, until).persist()
         try:
             for route in routes.values():
                 route(rows, until)
@@ -119,7 +181,7 @@ def running_job(
             if line_routes:
                 batch.unpersist()
         if not until_done:
-            running.publish(batch.sparkSession, routes)
+            running.publish(batch.sparkSession, routes, open_feed=True)
 
     query = foreach_batch(lines, run, checkpoint, until_done)
     if until_done:

@@ -36,18 +36,29 @@ class TotalsTable:
     combine: Callable[[DataFrame], DataFrame]
     buckets: int = BUCKETS
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one micro-batch, each of them a total of its own."""
-        staged = batch_folder(self.checkpoint.rstrip("/") + "/totals", batch_id)
+    def staged(self, batch_id: int) -> str:
+        """Where the buckets that a micro-batch changed are stored first."""
+        return batch_folder(self.checkpoint.rstrip("/") + "/totals", batch_id)
+
+    def holds(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a micro-batch has been added."""
+        return is_written(spark, self.staged(batch_id))
+
+    def add(self, rows: DataFrame, batch_id: int, anew: bool | None = None) -> None:
+        """Add the rows of one micro-batch, each of them a total of its own.
+
+        With ``anew``, which by default holds for the first batch, they replace the table.
+        """
+        anew = batch_id == 0 if anew is None else anew
         new = self.in_buckets(self.combine(rows))
-        if not is_written(rows.sparkSession, staged):
+        if not self.holds(rows.sparkSession, batch_id):
             new.persist()
             try:
-                self.write(new if batch_id == 0 else self.with_earlier(new), staged)
+                self.write(new if anew else self.with_earlier(new), self.staged(batch_id))
             finally:
                 new.unpersist()
-        content = rows.sparkSession.read.schema(new.schema).parquet(staged)
-        self.write(content, self.path, "static" if batch_id == 0 else "dynamic")
+        content = rows.sparkSession.read.schema(new.schema).parquet(self.staged(batch_id))
+        self.write(content, self.path, "static" if anew else "dynamic")
 
     def with_earlier(self, new: DataFrame) -> DataFrame:
         """``new`` combined with the table's rows in the buckets that it touches."""

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return _join(base, "lineflow-runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new run folder and read it back, so that it is worked out once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base or base.startswith("file:"):
         return "/".join([base.rstrip("/"), *parts])

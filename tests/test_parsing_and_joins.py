@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineflow.functions.parsing import decimal_digit_table, int32_or_null, java_split_fields
-from lineflow.operators import aggregates, joins, records
+from lineflow.operators import aggregates, joins, records, sides
 from lineflow.plans import table_queries
+from lineflow.sources.tables import read_table
 
 
 def one_col(spark, values, name="line"):
@@ -114,10 +115,42 @@ def test_unknown_hint_is_rejected(spark):
 
 
 def test_oversized_side_is_not_broadcast(spark):
-    big = spark.range(0, 50).selectExpr("cast(id as int) as id", "repeat('x', 100) as name")
-    assert joins.broadcast_fits(big)
-    assert not joins.broadcast_fits(big, max_rows=10)
-    assert not joins.broadcast_fits(big, max_bytes=1000)
+    big = sides.measured_side(spark.range(0, 50).selectExpr("cast(id as int) as id", "repeat('x', 100) as name"), "id")
+    assert big.count == 50 and 5000 < big.size < 10_000
+    assert big.fits(100, 10_000) and not big.fits(10, 10_000) and not big.fits(100, 1000)
+
+
+def test_text_counts_in_the_size_of_a_hinted_side(spark):
+    # Ten rows with 100 MB of text between them, and their ids with short texts.
+    heavy = spark.range(10).selectExpr("cast(id as int) as id", "repeat('x', 10000000) as name")
+    light = spark.range(10).selectExpr("cast(id as int) as id", "'y' as location")
+    heavy_side, light_side = sides.measured_side(heavy, "id"), sides.measured_side(light, "id")
+    assert heavy_side.size > 100_000_000
+    assert joins.broadcast_side(heavy_side, light_side, "inner") == "right"
+    assert joins.broadcast_side(heavy_side, light_side, "right") is None
+    assert joins.broadcast_side(heavy_side, heavy_side, "inner") is None
+    nested = sides.measured_side(heavy.selectExpr("id", "struct(name) as packed"), "id")
+    assert nested.size > 100_000_000
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_outer_joins_read_and_shuffle_each_side_once(spark, sf001, how):
+    persons = records.valid_id_values(read_table(spark, sf001, "person_lines"), "name")
+    locations = records.valid_id_values(read_table(spark, sf001, "location_lines"), "location")
+    plan = plan_of(joins.equi_join(persons, locations, how, hint="merge"))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 2
+    assert "regexp_replace" not in plan  # stored rows are read, no lines are parsed
+
+
+def test_null_keys_match_nothing(spark):
+    left = pairs(spark, [(None, "a"), (1, "b")], "name")
+    right = pairs(spark, [(None, "x"), (1, "y")], "location")
+    found = sorted((tuple(r) for r in joins.equi_join(left, right, "full").collect()), key=str)
+    assert found == [(1, "b", "y"), (None, "NULL", "x"), (None, "a", "NULL")]
 
 
 @pytest.mark.parametrize(

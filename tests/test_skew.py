@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lineflow.operators import joins
+from lineflow.operators import joins, sides
 
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,3 +48,14 @@ def test_hot_location_id_is_split(spark, skew_settings, how):
     assert "isFinalPlan=true" in plan and "skew=true" in plan
     assert len(rows) == persons.join(locations, "id", how).count()
     assert df.where(F.col("id") == 42).count() == 3 * 10000
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_frequent_ids_and_nulls_keep_every_row(spark, monkeypatch, how):
+    monkeypatch.setattr(sides, "FEWEST_HOT_ROWS", 10)
+    # Made-up data: ids 1 to 3 are frequent on both sides, on the left only and on the right only.
+    ids = {"name": [1] * 600 + [2] * 600 + [None] * 50 + list(range(10, 200)), "location": [1] * 40 + [3] * 600 + [None] * 50 + list(range(100, 300))}
+    left, right = (spark.createDataFrame([(k, f"{name}{i}") for i, k in enumerate(ids[name])], f"id int, {name} string") for name in ids)
+    assert sides.measured_side(left, "id").hot_keys(8) == {1, 2}
+    found = joins.equi_join(left, right, how, missing=None)
+    assert found.exceptAll(left.join(right, "id", how)).count() == 0 == left.join(right, "id", how).exceptAll(found).count()

@@ -254,6 +254,36 @@ def test_open_feed_corrects_earlier_counts_for_a_late_row(spark, scratch):
     assert got == [(5, "Nora", 1), (6, "Nola", 1), (7, "Nora", 2), (9, "Nora", 3)]
 
 
+def test_open_feed_reads_only_the_rows_since_a_key_changed(spark, scratch):
+    import random
+
+    from lineflow.streaming.running_rows import RunningRows
+
+    # Made-up sales in blocks of ten, mostly in order; a hot month, and late rows in the sixth and the last batch.
+    draw = random.Random(1)
+    rows = [(i, "June" if i % 4 else f"m{i % 3}", f"C{i % 7}", draw.randint(-9, 9)) for i in range(200)]
+    late = {5: [rows[3], rows[8]], 9: [rows[41]]}
+    held = {r for part in late.values() for r in part}
+    schema = "seq long, month string, category string, profit long"
+    running_rows = RunningRows(
+        os.path.join(scratch, "state"), "month", sums={"total": "profit"}, firsts={"first": "category"}, block=10, init_sums={"total": 5}
+    )
+    out = os.path.join(scratch, "out")
+    routes = {"store": stream_jobs.store_route(out, lambda rows: rows)}
+    read = {}
+    for batch in range(10):
+        part = [r for r in rows[20 * batch : 20 * batch + 20] if r not in held] + late.get(batch, [])
+        running_rows.store(spark.createDataFrame(part, schema), batch)
+        read[batch] = running_rows.since_first_change(spark, batch - 1, batch).count()
+        running_rows.publish(spark, routes, open_feed=batch != 2)  # one batch is published by a run that ends
+    assert all(read[batch] <= 20 for batch in read if batch not in late) and read[5] > 100
+    got = read_running(spark, out, schema + ", total long, cnt long, first string")
+    want = running.running_totals(
+        spark.createDataFrame(rows, schema), "month", sums={"total": "profit"}, firsts={"first": "category"}, init_sums={"total": 5}
+    )
+    assert bag(got.select(want.columns).collect()) == bag(want.collect())
+
+
 def test_lost_rows_are_an_error(spark, scratch):
     from lineflow.streaming.running_rows import RunningRows
 

@@ -92,44 +92,6 @@ def test_map_filter_and_tagged_rows_columns_first(spark):
     )
 
 
-def test_stream_forms_of_reduce_and_fold_equal_tables(spark, scratch):
-    import os
-
-    from lineflow.operators import records
-    from lineflow.sources.tables import stream_parquet_folder
-    from tests.test_streaming import LINE_SCHEMA, SALES, land
-
-    landing = os.path.join(scratch, "landing")
-    land(landing, SALES, 4)
-
-    def drained(stream, name):
-        out = os.path.join(scratch, name)
-        query = (
-            stream.writeStream.format("parquet").option("checkpointLocation", out + "-chk")
-            .trigger(availableNow=True).start(out)
-        )
-        query.awaitTermination()
-        return spark.read.parquet(out)
-
-    def valid_stream():
-        return records.valid_sales(stream_parquet_folder(spark, landing, LINE_SCHEMA, 1))
-
-    reduce_in = valid_stream().select(
-        "seq", "month", "category", "product", F.col("profit").alias("profit_sum"), F.lit(1).cast("bigint").alias("cnt")
-    )
-    reduced = user_aggregates.stream_reduce_rows(
-        reduce_in, "month", "seq", u.keep_first_add_totals,
-        "month string, category string, product string, profit_sum bigint, cnt bigint", keep=["seq"],
-    )
-    folded = user_aggregates.stream_fold_rows(
-        valid_stream().select("seq", "month", "category", "profit"), "month", "seq", u.fold_latest_category,
-        "category string, profit_sum bigint, cnt bigint", init=u.FOLD_START, keep=["seq", "month"],
-    )
-    table = records.valid_sales(spark.createDataFrame(SALES, LINE_SCHEMA))
-    assert bag(drained(reduced, "reduced").collect()) == bag(running.running_reduce(table).collect())
-    assert bag(drained(folded, "folded").collect()) == bag(running.running_fold(table).collect())
-
-
 def test_stream_queries_follow_seq_over_many_files_landing_newest_first(spark, scratch):
     import os
 
@@ -150,3 +112,23 @@ def test_reduce_is_exact_beyond_doubles(spark):
         rows, "month", "seq", lambda a, b: {"total": a["total"] + b["total"]}, "total bigint", keep=["seq"], block=4
     )
     assert sorted(tuple(r) for r in found.collect()) == [(i, 2**53 + 1 + i) for i in range(12)]
+
+
+@pytest.mark.parametrize("start", [None, {"category": "", "profit_sum": 100, "cnt": 10}])
+def test_no_group_holds_all_block_totals_of_a_key(spark, monkeypatch, start):
+    monkeypatch.setattr(user_aggregates, "FANOUT", 3)
+    # Made-up sales of a hot month and a rare one, in blocks of two numbers each: several levels of totals.
+    rows = [(4 * i + i % 3, "June" if i % 9 else "July", f"C{i % 5}", "Bat", i - 20) for i in range(120)]
+    sales = spark.createDataFrame(rows, "seq long, month string, category string, product string, profit long")
+    sizes = spark.sparkContext.accumulator(0)
+
+    def combine(a, b):
+        sizes.add(1)
+        return u.combine_latest_category(a, b)
+
+    folded = user_aggregates.running_fold_rows(
+        sales, "month", "seq", u.fold_latest_category, combine, "category string, profit_sum bigint, cnt bigint",
+        zero=u.FOLD_START, init=start or u.FOLD_START, keep=["seq", "month"], block=2,
+    )
+    want = running.running_fold(sales, init_sum=100 if start else 0, init_count=10 if start else 0, block=2)
+    assert bag(folded.collect()) == bag(want.collect()) and sizes.value > 100
