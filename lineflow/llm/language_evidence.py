@@ -205,20 +205,22 @@ def identify(
         return rows.select(*keep, *unknown, F.lit(False).alias("accepted"))
     nothing = F.lit(None).cast("string")
     _host = nothing if host is None else host
+    # A text that is kept anyway isn't sent to Python a second time.
+    own, read = (keep, text) if text in keep else ([*keep, "_text"], "_text")
     placed = rows.select(
         *keep,
-        F.col(text).alias("_text"),
+        *([] if text in keep else [F.col(text).alias("_text")]),
         _host.alias("_host"),
         domain_of(_host).alias("_domain"),
         suffix_of(_host).alias("_suffix"),
         (nothing if declared is None else declared).alias("_declared"),
     )
-    evidence = evidence_table(text_guesses(placed, "_text", ["_host", "_domain", "_suffix", "_declared"], model), model.languages)
+    evidence = evidence_table(text_guesses(placed, read, ["_host", "_domain", "_suffix", "_declared"], model), model.languages)
     corpus = np.array(evidence.where("_kind = 'corpus'").first()["_log"])
     for kind in ("host", "declared", "suffix"):
         part = evidence.where(F.col("_kind") == kind).select(F.col("_key").alias(f"_{kind}"), F.col("_log").alias(f"_log_{kind}"))
         placed = placed.join(part, f"_{kind}", "left")
-    joined = placed.select(*keep, "_text", "_log_host", "_log_declared", "_log_suffix")
+    joined = placed.select(*own, "_log_host", "_log_declared", "_log_suffix")
     added = [("language", T.StringType()), ("confidence", T.DoubleType()), ("accepted", T.BooleanType())]
     schema = T.StructType([*joined.schema[: len(keep)], *[T.StructField(*x) for x in added]])
     shared, languages = rows.sparkSession.sparkContext.broadcast(model.weights), model.languages
@@ -236,7 +238,7 @@ def identify(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = zip(*[column.to_pylist() for column in batch.columns[-3:]])
-            found = [fused(x.as_py(), other) for x, other in zip(batch.column(len(keep)), others)]
+            found = [fused(x.as_py(), other) for x, other in zip(batch.column(own.index(read)), others)]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate([pa.string(), pa.float64(), pa.bool_()])]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *columns], schema.names)
 

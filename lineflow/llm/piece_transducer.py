@@ -31,11 +31,11 @@ from pyspark.sql import types as T
 
 BAR = "▁"
 #: Bytes of words and their paths that a worker keeps: as many new ones as ones from before, of which only those in use are taken over.
-KEPT_BYTES = 120_000_000
+KEPT_BYTES = 60_000_000
 #: What a kept word takes besides its characters and ids.
 ENTRY_BYTES = 200
 #: Pairs of pieces known to be allowed or not.
-KEPT_PAIRS = 300_000
+KEPT_PAIRS = 150_000
 NEVER = float("inf")
 
 
@@ -223,7 +223,7 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", merged: bo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = loaded(model_file, merged)
-        for part in chain.from_iterable(slices(batch, len(own), 2000) for batch in batches):
+        for part in chain.from_iterable(slices(batch, len(own), size=2_000_000) for batch in batches):
             ids = pieces.encode(part.column(len(own)).to_pylist())
             decoded = pa.array([pieces.decode(x) for x in ids], pa.string())
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], id_lists(ids), decoded], schema.names)
