@@ -12,7 +12,7 @@ An empty table passes all stages as an empty one. Columns beside those of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.llm import curriculum, language_evidence, piece_transducer, quality_cascade, simhash_groups, words
@@ -21,21 +21,26 @@ from lineflow.llm.stored import stored
 from lineflow.sources.tables import read_table
 
 
-def packed(docs: DataFrame, *names: str) -> DataFrame:
-    """The whole rows as ``_doc`` beside the columns that a stage reads, so that its own columns replace none of them."""
-    return docs.select(F.struct(*docs.columns).alias("_doc"), *names)
+def packed(docs: DataFrame, *names: str | Column) -> DataFrame:
+    """All columns but the text as ``_doc`` beside those that a stage reads, so that its own columns replace none of them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"), "text", *names)
+
+
+def unpacked(found: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` again, and ``added`` ones."""
+    return found.select(*["text" if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns], *added)
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified; those without letters or between languages go."""
     model = language_evidence.fit_text_model(docs)
-    found = language_evidence.identify(packed(docs, "text", "source"), model, ["_doc"], host=F.col("source"))
-    return found.where("accepted").select("_doc.*")
+    found = language_evidence.identify(packed(docs, "source"), model, ["_doc", "text"], host=F.col("source"))
+    return unpacked(found.where("accepted"), docs)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule; null and empty texts do."""
-    return quality_cascade.judge(packed(docs, "text"), ["_doc"]).where("broken_rule IS NULL").select("_doc.*")
+    return unpacked(quality_cascade.judge(packed(docs), ["_doc", "text"]).where("broken_rule IS NULL"), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +54,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's weight asks for, with the ``moment`` of the training, 0 to 1, at which it is read."""
-    sized = packed(docs.drop("moment"), "doc_id", "source", words.word_count(F.col("text")).alias("size"))
+    docs = docs.drop("moment")
+    sized = packed(docs, "doc_id", "source", words.word_count(F.col("text")).alias("size"))
     mixed = curriculum.mix(sized, curriculum.repeating_weights(docs), ends=(0.5, 1.0))
-    return curriculum.training_order(mixed).select("_doc.*", "moment")
+    return unpacked(curriculum.training_order(mixed), docs, "moment")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
