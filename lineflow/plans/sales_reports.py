@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.operators import records
 from lineflow.plans.sql_rules import sql_dated_sales, sql_valid_sales
 from lineflow.sources.tables import read_table
-from lineflow.workspace import run_folder
+from lineflow.workspace import run_folder, stored
 
 # --- profit by the month of the sale date ------------------------------------------
 
@@ -35,9 +35,10 @@ def monthly_profit_by_sale_month_job(lines: DataFrame, issues: str, late_days: i
     """Profit per month of the sale date, with the number of late and mistyped rows in it.
 
     Writes ``seq, line, sale_date`` of every invalid, late and mistyped row to
-    the table ``issues``, in a folder for each kind.
+    the table ``issues``, in a folder for each kind. Lines are parsed once, into
+    a table that both results are read from.
     """
-    sales = with_issue(lines, late_days)
+    sales = stored(with_issue(lines, late_days), "dated-sales")
     reported = sales.where("issue IS NOT NULL").select("seq", "line", "sale_date", "issue")
     reported.write.mode("overwrite").partitionBy("issue").parquet(issues)
     return (

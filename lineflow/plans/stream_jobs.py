@@ -30,8 +30,8 @@ from lineflow.operators.running import DEFAULT_BLOCK, SALES_FORMS, as_running_su
 from lineflow.plans.sql_rules import sql_sales
 from lineflow.sources import sinks
 from lineflow.sources.tables import read_table, stream_table
-from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, routed_batches, text_route
-from lineflow.streaming.running_rows import RunningRows, read_running, running_job
+from lineflow.streaming.runner import batch_folder, foreach_batch, parquet_route, print_rows, routed_batches
+from lineflow.streaming.running_rows import RunningRows, current_text_route, read_running, running_job
 from lineflow.streaming.totals import TotalsTable, read_totals
 from lineflow.workspace import run_folder
 
@@ -220,14 +220,17 @@ def monthly_profit_sum_fanout_job(
     Branch one prints every raw line. Branch two writes each valid line's
     running monthly sum as ``(month,category,product,profit_sum)`` text
     (first category and product of the month), and stores the same rows with
-    their seq in ``table_output``. Invalid lines go to ``quarantine``.
+    their seq in ``table_output``. A late line changes later sums of its month;
+    their text lines are replaced. Invalid lines go to ``quarantine``.
     """
 
-    def sum_lines(rows: DataFrame, batch_id: int) -> None:
-        sums = as_running_sum(rows).drop("seq")
-        text_route(text_output, sinks.tuple_text(sums))(sums, batch_id)
+    def sum_lines(rows: DataFrame) -> DataFrame:
+        sums = rows.select("month", "category", "product", "profit_sum")
+        return sums.select(sinks.tuple_text(sums).alias("value"))
 
-    routes = {"text": sum_lines, "table": store_route(table_output, as_running_sum)}
+    store = store_route(table_output, as_running_sum)
+    text = current_text_route(table_output, text_output, sum_lines)
+    routes = {"table": store, "text": lambda rows, i: text(as_running_sum(rows), i)}
     line_routes = invalid_route(quarantine)
     if console:
         line_routes["console"] = lambda batch, i: print_rows(batch, F.col("line"))

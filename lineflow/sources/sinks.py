@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lineflow.sources.tables import holds_files
+
 
 def space_separated(df: DataFrame, sep: str = " ") -> Column:
     """One text line per row: every column as text, joined by ``sep``."""
@@ -55,10 +57,13 @@ def stream_text_sink(df: DataFrame, path: str, checkpoint: str, text: Column | N
     """A writer appending every record of a stream as one text line under ``path``.
 
     The file sink commits each micro-batch to its metadata log together with
-    the checkpoint, so a restart neither loses nor repeats a line. Start it
-    with a fresh ``path`` and ``checkpoint`` together, never one without the
-    other.
+    the checkpoint, so a restart neither loses nor repeats a line. A fresh
+    ``checkpoint`` needs a fresh ``path``: with a used one, the sink would take
+    new batches for old ones and drop them, so this is an error.
     """
+    spark = df.sparkSession
+    if holds_files(spark, path) and not holds_files(spark, checkpoint):
+        raise ValueError(f"{path} is in use, but {checkpoint} is new; give both of the same stream, or a new folder")
     rendered = df.select((text if text is not None else space_separated(df)).alias("value"))
     return (
         rendered.writeStream.format("text")

@@ -35,6 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(found).isDirectory()
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` exists and has something in it."""
+    found, files = _file_system(spark, path)
+    return files.exists(found) and len(files.listStatus(found)) > 0
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` has finished."""
     marker, files = _file_system(spark, path.rstrip("/") + "/_SUCCESS")

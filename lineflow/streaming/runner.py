@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineflow.sources.tables import holds_files
+
 
 def drain(writer_query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
@@ -86,11 +88,22 @@ def foreach_batch(stream: DataFrame, run, checkpoint: str, until_done: bool):
     return start(writer, until_done)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, kind: str) -> None:
+    """Write a micro-batch to ``<path>/batch=<id>``.
+
+    The first one of a new checkpoint has number 0 and replaces whatever an
+    earlier stream has left in ``path``.
+    """
+    if batch_id == 0 and holds_files(rows.sparkSession, path):
+        nothing = rows.limit(0).withColumn("batch", F.lit(0)).write.mode("overwrite")
+        nothing.option("partitionOverwriteMode", "static").partitionBy("batch").format(kind).save(path)
+    rows.write.mode("overwrite").format(kind).save(batch_folder(path, batch_id))
+
+
 def parquet_route(path: str, columns: list[str] | None = None):
     """A route writing a batch (or some of its columns) to ``<path>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if columns is None else batch.select(*columns)
-        out.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        write_batch(batch if columns is None else batch.select(*columns), path, batch_id, "parquet")
 
     return write
 
@@ -98,7 +111,7 @@ def parquet_route(path: str, columns: list[str] | None = None):
 def text_route(path: str, text):
     """A route writing one text line per row to ``<path>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(text.alias("value")).write.mode("overwrite").text(batch_folder(path, batch_id))
+        write_batch(batch.select(text.alias("value")), path, batch_id, "text")
 
     return write
 

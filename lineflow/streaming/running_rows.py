@@ -189,6 +189,30 @@ def running_job(
     return query
 
 
+def current_text_route(table: str, path: str, text: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A route writing the running rows stored in ``table`` as text lines, without those that a later batch has changed.
+
+    ``text`` gives a row's line as ``value``. The route comes after the one that
+    stores ``table``. It writes the new batch, and again those earlier ones that
+    the new rows take a line from.
+    """
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        changed = {batch_id}
+        if len(batches_in(spark, table)) > 1:
+            earlier = spark.read.parquet(table).where(F.col("batch") < batch_id)
+            found = earlier.join(rows.select("seq").distinct(), "seq", "left_semi").select("batch").distinct()
+            changed |= {row[0] for row in found.collect()}
+            last = F.max("batch").over(Window.partitionBy("seq"))
+            rows = spark.read.parquet(table).withColumn("_last", last).where("batch = _last").drop("_last")
+        for batch in sorted(changed):
+            own = rows.where(F.col("batch") == batch) if "batch" in rows.columns else rows
+            text(own).write.mode("overwrite").text(batch_folder(path, batch))
+
+    return write
+
+
 def read_running(spark: SparkSession, path: str, schema: str, order: str = "seq") -> DataFrame:
     """The current running rows of an output: each ``order`` value as its last batch left it."""
     if not batches_in(spark, path):

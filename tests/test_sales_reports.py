@@ -7,6 +7,7 @@ from datetime import datetime
 
 from lineflow.operators import records
 from lineflow.plans import sales_reports
+from lineflow.sources.tables import read_table
 
 LANDED = datetime(2025, 6, 20)
 SCHEMA = "seq long, src string, line_no int, landed_at timestamp_ntz, line string"
@@ -46,3 +47,10 @@ def test_products_with_equal_profit_share_a_place(spark):
     top = sales_reports.top_products(records.valid_sales(lines(spark, rows)), places=3)
     assert sorted((r.place, r["product"]) for r in top.collect()) == [(1, "P0"), (2, "P1"), (2, "P2")]
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sale_months_parse_each_line_once(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "profit_lines")
+    report = sales_reports.monthly_profit_by_sale_month_job(lines, scratch + "/issues")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "translate" not in plan and "split(" not in plan  # the report reads what was parsed and stored

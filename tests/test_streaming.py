@@ -284,6 +284,37 @@ def test_open_feed_reads_only_the_rows_since_a_key_changed(spark, scratch):
     assert bag(got.select(want.columns).collect()) == bag(want.collect())
 
 
+def test_a_late_line_replaces_outdated_text(spark, scratch):
+    landing, text, table, bad, chk = (os.path.join(scratch, k) for k in ("landing", "text", "table", "bad", "chk"))
+    # Made-up sales; the second file brings an earlier one of the same month.
+    for start, rows in enumerate([[(5, "d,June,C5,Bat,10"), (6, "d,July,C1,Net,1")], [(2, "d,June,C4,Ball,7")]]):
+        land(landing, rows, 1, start=100 * start)
+        stream = stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
+        stream_jobs.monthly_profit_sum_fanout_job(stream, text, table, bad, chk, console=False)
+    assert sorted(r.line for r in read_lines(spark, text).collect()) == ["(July,C1,Net,1)", "(June,C4,Ball,17)", "(June,C4,Ball,7)"]
+
+
+def test_a_fresh_start_replaces_earlier_output(spark, scratch):
+    outputs = [os.path.join(scratch, k) for k in ("even", "odd", "routed", "bad")]
+    for run, rows in enumerate([[(1, "4"), (2, "7"), (3, "x")], [(4, "8")]]):
+        landing = os.path.join(scratch, f"landing{run}")
+        land(landing, rows, len(rows))
+        stream = stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
+        routing_jobs.odd_even_split_job(stream, *outputs, os.path.join(scratch, f"chk{run}"), console=False)
+    even, odd = ([r.line for r in read_lines(spark, path).collect()] for path in outputs[:2])
+    assert (even, odd) == (["8"], [])
+    assert [tuple(r) for r in spark.read.parquet(outputs[2]).select("seq", "route").orderBy("route").collect()] == [(4, "even"), (4, "main")]
+
+
+def test_text_sink_refuses_a_used_folder(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land(landing, NUMBERS, 1)
+    stream = stream_parquet_folder(spark, landing, LINE_SCHEMA, 1)
+    feed_jobs.int_text_sink_job(stream, out, os.path.join(scratch, "chk"))
+    with pytest.raises(ValueError, match="in use"):
+        feed_jobs.int_text_sink_job(stream, out, os.path.join(scratch, "new"))
+
+
 def test_lost_rows_are_an_error(spark, scratch):
     from lineflow.streaming.running_rows import RunningRows
 
