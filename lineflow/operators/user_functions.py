@@ -87,6 +87,18 @@ def process_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sche
     return df.mapInPandas(each_batch, schema)
 
 
+def lateral_rows(df: DataFrame, handler: type, schema: str, arguments: list[str]) -> DataFrame:
+    """``df``'s columns beside every row that a caller's table function gives for them.
+
+    ``handler`` is a class with an ``eval`` method that takes the ``arguments``
+    columns of one row and yields tuples with ``schema``. It is joined laterally,
+    so a row for which it yields nothing is left out, and rows travel to Python
+    and back in Arrow batches. Its column names must differ from those of ``df``.
+    """
+    function = F.udtf(handler, returnType=schema, useArrow=True)
+    return df.lateralJoin(function(*[F.col(name).outer() for name in arguments]))
+
+
 def join_project_rows(
     left: DataFrame,
     right: DataFrame,

@@ -132,3 +132,21 @@ def test_no_group_holds_all_block_totals_of_a_key(spark, monkeypatch, start):
     )
     want = running.running_fold(sales, init_sum=100 if start else 0, init_count=10 if start else 0, block=2)
     assert bag(folded.collect()) == bag(want.collect()) and sizes.value > 100
+
+
+class OddEven:
+    """The odd/even splitter as a table function: the number itself, and its route."""
+
+    def eval(self, n: int):
+        if n is None:
+            return
+        yield "main", None
+        yield ("odd", None) if n % 2 else ("even", str(n))
+
+
+def test_a_table_function_joined_laterally_gives_the_processor_rows(spark):
+    numbers = spark.createDataFrame([(i, i - 5) for i in range(40)] + [(3, -2), (50, None)], "seq long, n int")
+    found = user_functions.lateral_rows(numbers, OddEven, "route string, text string", ["n"])
+    want = user_functions.process_rows(numbers.where("n IS NOT NULL"), u.split_odd_even, "seq long, route string, n int, text string")
+    assert found.columns == ["seq", "n", "route", "text"]
+    assert bag(found.select(want.columns).collect()) == bag(want.collect())
