@@ -62,7 +62,7 @@ def test_repaired_turns_are_sound(spark):
         (3, None, "tool", "It rains."), (3, 5, "assistant", "So it does!"),
         (None, 0, "user", "Anyone?"),
         *long,
-    ]
+    ]
     turns = spark.createDataFrame([(*r, "more") for r in rows], "conv_id long, turn int, role string, text string, place string")
     found, repaired = turn_repair.repair_conversations(turns)
     by_id = {r.conv_id: r for r in found.collect()}
