@@ -8,6 +8,10 @@ than the source. The words taken so far are the source's cumulative demand;
 inverting that demand turns a document's place among them into the moment of
 training at which it is read. Sorting by that moment gives the order.
 
+Documents are taken whole. Long ones get their part of the share first, and
+the others what these leave of it. A last gap is filled with smaller documents
+of the source, read at the end of its demand.
+
 A source may hold any part of the rows: its running word count is taken in
 blocks, whose totals are added up first.
 """
@@ -22,6 +26,9 @@ from pyspark.sql import functions as F
 #: Blocks that the documents of a source are dealt to by hash.
 BLOCKS = 2048
 
+#: A document is long if so many of its size exceed its source's share.
+SHARES = 20
+
 
 def phase_areas(weights: Column, ends: Sequence[float]) -> list[Column]:
     """Integral of the weight over each phase; ``ends`` are the phases' last moments, the final one 1."""
@@ -66,6 +73,54 @@ def moment_of(place: Column, target: Column, weights: Column, ends: Sequence[flo
     return moment
 
 
+def times_taken(max_repeats: int) -> Column:
+    """How often a document lies whole within ``_aim``, what its part of the source is to give."""
+    ends = [F.col("_end") + F.lit(turn) * F.col("_part_size") for turn in range(max_repeats)]
+    return sum((end <= F.col("_aim")).cast("int") for end in ends)
+
+
+def gap_fillers(placed: DataFrame, max_repeats: int) -> DataFrame:
+    """``_source, _fillers``: documents that fill what whole documents in order leave of each target.
+
+    One document for each power of two of the size is enough: from large to
+    small, each is taken as often as it fits and may still repeat. The smallest
+    may exceed the gap by half its size.
+    """
+    power = F.floor(F.log2(F.nullif("size", F.lit(0))))
+    counted = placed.select("*", times_taken(max_repeats).alias("_taken"), power.alias("_power"))
+    free = F.when((F.col("_taken") < max_repeats) & (F.col("size") > 0), F.col("_end"))
+    powers = counted.groupBy("_source", "target", "_long", "_power").agg(
+        F.sum(F.col("size") * F.col("_taken")).alias("_words"),
+        F.max(free).alias("end"),
+        F.max_by("size", free).alias("size"),
+        (max_repeats - F.max_by("_taken", free)).alias("room"),
+    )
+    one = F.when(F.col("end").isNotNull(), F.struct("size", F.col("_long").alias("long"), "end", "room"))
+    sources = powers.groupBy("_source", "target").agg(
+        (F.col("target") - F.sum("_words")).alias("_gap"), F.sort_array(F.collect_list(one), asc=False).alias("_found")
+    )
+
+    def fill(state: Column, x: Column) -> Column:
+        spare = F.when(x == F.element_at("_found", -1), 0.5).otherwise(1e-6)
+        times = F.greatest(F.lit(0), F.least(x["room"], F.floor(state["gap"] / x["size"] + spare))).cast("int")
+        start = F.col("target") - state["gap"]
+        filler = F.struct(x["long"].alias("long"), x["end"].alias("end"), times.alias("times"), start.alias("start"))
+        return F.struct((state["gap"] - times * x["size"]).alias("gap"), F.concat(state["fillers"], F.array(filler)).alias("fillers"))
+
+    none = F.array().cast("array<struct<long:boolean,end:bigint,times:int,start:double>>")
+    filled = F.aggregate("_found", F.struct(F.col("_gap").cast("double").alias("gap"), none.alias("fillers")), fill)
+    return sources.select("_source", F.filter(filled["fillers"], lambda x: x["times"] > 0).alias("_fillers"))
+
+
+def part_starts(parted: DataFrame) -> DataFrame:
+    """Where each block begins among the long or the other documents of its source, and the size of all of these."""
+    blocks = parted.groupBy("_source", "_block", "_long", "source_size", "target").agg(F.sum("size").alias("_block_size"))
+    part = Window.partitionBy("_source", "_long")
+    earlier = part.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_block_size").over(earlier), F.lit(0))
+    return blocks.select("_source", "_block", "_long", "source_size", "target", start.alias("_start"), F.sum("_block_size").over(part).alias("_part_size"))
+
+
 def mix(docs: DataFrame, schedule: DataFrame, ends: Sequence[float], max_repeats: int = 3) -> DataFrame:
     """``docs`` with ``source_size, target`` and ``moments``, when in [0, 1] each document is read.
 
@@ -86,17 +141,31 @@ def mix(docs: DataFrame, schedule: DataFrame, ends: Sequence[float], max_repeats
     sizes = blocks.groupBy("_source").agg(F.sum("_block_size").alias("source_size"))
     weights = schedule.select(key.alias("_source"), "weights")
     targets = source_targets(sizes.join(weights, "_source", "left"), ends, max_repeats)
-    earlier = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.withColumn("_start", F.coalesce(F.sum("_block_size").over(earlier), F.lit(0))).drop("_block_size")
-    starts = starts.join(targets, "_source")
-
-    inside = Window.partitionBy("_source", "_block").orderBy("_shuffled", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = keyed.withColumn("_end", F.sum("size").over(inside)).join(starts, ["_source", "_block"])
-    middle = F.col("_start") + F.col("_end") - F.col("size") / 2
-    places = F.array(*[middle + F.lit(turn) * F.col("source_size") for turn in range(max_repeats)])
-    taken = F.filter(places, lambda place: place <= F.col("target"))
-    moments = F.transform(taken, lambda place: moment_of(place, F.col("target"), F.col("weights"), ends))
-    return placed.select(*docs.columns, "source_size", "target", F.coalesce(moments, F.array().cast("array<double>")).alias("moments"))
+    size, target = F.col("size"), F.col("target")
+    parted = keyed.join(blocks.select("_source", "_block").join(targets, "_source"), ["_source", "_block"])
+    parted = parted.withColumn("_long", size * SHARES > target)
+    starts = part_starts(parted)
+
+    inside = Window.partitionBy("_source", "_block", "_long").orderBy("_shuffled", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = parted.withColumn("_in_block", F.sum("size").over(inside)).drop("source_size", "target")
+
+    def placed(starts: DataFrame) -> DataFrame:
+        return in_block.join(starts, ["_source", "_block", "_long"]).withColumn("_end", F.col("_start") + F.col("_in_block"))
+
+    share = F.coalesce(target * F.col("_part_size") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    long = placed(starts.where("_long").withColumn("_aim", share))
+    given = long.groupBy("_source").agg(F.sum(size * times_taken(max_repeats)).alias("_given"))
+    left = target - F.coalesce("_given", F.lit(0))
+    starts = starts.join(given, "_source", "left").withColumn("_aim", F.when(F.col("_long"), share).otherwise(left)).drop("_given")
+    whole = placed(starts.join(gap_fillers(placed(starts), max_repeats), "_source"))
+
+    turns = F.filter(F.array(*map(F.lit, range(max_repeats))), lambda turn: turn < times_taken(max_repeats))
+    scale = target / F.nullif("_aim", F.lit(0.0))
+    in_order = F.transform(turns, lambda turn: (F.col("_end") - size / 2 + turn * F.col("_part_size")) * scale)
+    own = F.filter("_fillers", lambda x: (x["long"] == F.col("_long")) & (x["end"] == F.col("_end")) & (size > 0))
+    added = F.flatten(F.transform(own, lambda x: F.transform(F.sequence(F.lit(1), x["times"]), lambda i: x["start"] + (i - 0.5) * size)))
+    moments = F.transform(F.concat(in_order, added), lambda place: moment_of(place, target, F.col("weights"), ends))
+    return whole.select(*docs.columns, "source_size", "target", F.coalesce(moments, F.array().cast("array<double>")).alias("moments"))
 
 
 def training_order(mixed: DataFrame) -> DataFrame:

@@ -194,6 +194,20 @@ def test_mix_follows_its_schedule_and_reruns_agree(spark, no_docs):
     assert curriculum.mix(no_docs, curriculum.repeating_weights(no_docs), (0.5, 1.0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    # Made-up sizes: few documents a source, one of them as long as all others together.
+    draw = random.Random(4)
+    rows = [(i, f"s{i % 9}", 9000 if i < 9 else draw.randint(0, 400)) for i in range(450)] + [(1000, None, 7), (None, "s1", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = curriculum.mix(docs, curriculum.repeating_weights(docs), ends=(0.5, 1.0)).collect()
+    assert len(mixed) == len(rows) and max(len(r.moments) for r in mixed) == 3
+    for source in {source for _, source, _ in rows}:
+        own = [r for r in mixed if r.source == source]
+        assert sum(r.size for r in own) == own[0].source_size
+        assert sum(r.size * len(r.moments) for r in own) == pytest.approx(own[0].target, rel=0.005)
+    assert all(0 <= moment <= 1 for r in mixed for moment in r.moments)
+
+
 def test_smallest_capacity_equals_trying_all_cuts():
     draw = random.Random(5)
     for _ in range(200):
