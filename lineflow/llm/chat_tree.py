@@ -11,6 +11,10 @@ by hash. What belongs to one conversation is the end of its path, and is written
 as one run of tokens. So the ancestors of a node are a few intervals (about the
 logarithm of the number of conversations), however many turns they have.
 
+Tokens are written depth-first. A run is followed by those that leave it, the
+deepest first, so every subtree stands in one piece. The order comes from the
+few runs that lead to a node, not from its turns.
+
 A turn is written as a start mark, the role, a line feed, the text, an end
 mark and a line feed. Marks are single tokens beyond the vocabulary. Texts that
 hold something like a mark get a backslash into it, which reading takes out.
@@ -115,11 +119,19 @@ def turn_paths(turns: DataFrame) -> DataFrame:
     return named(numbered, talk, [F.bit_xor(half).over(so_far) for half in halves]).unionByName(named(single, F.col("path"), halves))
 
 
-def written_nodes(paths: DataFrame, rank_file: str) -> DataFrame:
-    """Each distinct turn path once, encoded and stored by conversation and depth.
+def branches(steps: DataFrame) -> DataFrame:
+    """``talk, branch``: the runs that a conversation goes through, each with its owner and the ``depth`` at which it is entered."""
+    owners = steps.groupBy("path").agg(F.min("talk").alias("owner"))
+    entered = steps.select("talk", "path", "depth").join(owners, "path").groupBy("talk", "owner").agg(F.min("depth").alias("depth"))
+    branch = F.sort_array(F.collect_list(F.struct("depth", "owner")))
+    return entered.groupBy("talk").agg(branch.alias("branch")).where(F.element_at("branch", -1)["owner"] == F.col("talk"))
+
+
+def written_nodes(steps: DataFrame, runs: DataFrame, rank_file: str) -> DataFrame:
+    """Each distinct turn path once, encoded and stored depth-first.
 
     ``path, talk, depth, role, start, n_tokens, text_from, text_to, token_ids``.
-    ``start`` is the place of its first token among all tokens.
+    ``talk`` owns the node, ``start`` is the place of its first token among all tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,16 +155,33 @@ def written_nodes(paths: DataFrame, rank_file: str) -> DataFrame:
     schema = "path string, talk string, depth int, role string, file_number int, file_start long, n_tokens long, text_from int, text_to int, token_ids array<int>"
     names = [column.split()[0] for column in schema.split(", ")]
     turn = F.min(F.struct("talk", "depth", "role", "text")).alias("_turn")
-    nodes = paths.groupBy("path").agg(turn).select("path", "_turn.talk", "_turn.depth", "_turn.role", "_turn.text")
-    rows = stored(nodes.repartitionByRange("talk", "depth").sortWithinPartitions("talk", "depth").mapInArrow(run, schema), "chat-nodes")
+    nodes = steps.groupBy("path").agg(turn).select("path", "_turn.talk", "_turn.depth", "_turn.role", "_turn.text")
+    # A run sorts before those that leave it, and of these the deepest come first.
+    place = F.transform("branch", lambda x: F.struct((-x["depth"]).alias("depth"), x["owner"].alias("owner")))
+    placed = nodes.join(runs.select("talk", place.alias("_place")), "talk")
+    ordered = placed.repartitionByRange("_place", "depth").sortWithinPartitions("_place", "depth")
+    rows = stored(ordered.select("path", "talk", "depth", "role", "text").mapInArrow(run, schema), "chat-nodes")
     files = rows.groupBy("file_number").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file_number", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_start"))
-    return rows.join(starts, "file_number").select(
+    # One row for each partition of the write above.
+    return rows.join(F.broadcast(starts), "file_number").select(
         "path", "talk", "depth", "role", (F.col("_start") + F.col("file_start")).alias("start"), "n_tokens", "text_from", "text_to", "token_ids"
     )
 
 
+def run_intervals(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``talk, _runs``: the tokens of each run that a conversation goes through, as far as it does; of its own run, the first node's."""
+    following = F.get("branch", F.col("_i") + 1)["depth"] - 1
+    steps = runs.select("talk", "branch", F.posexplode("branch").alias("_i", "_run"))
+    steps = steps.select("talk", "_run.owner", F.col("_run.depth").alias("_first"), F.coalesce(following, "_run.depth").alias("_last"))
+    edges = steps.select("talk", "owner", "_first", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("depth"))
+    places = nodes.select(F.col("talk").alias("owner"), "depth", "start", (F.col("start") + F.col("n_tokens")).alias("end"))
+    passed = edges.join(places, ["owner", "depth"]).groupBy("talk", "_first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    interval = F.struct("start", "end", F.col("_first").alias("depth"))
+    return passed.groupBy("talk").agg(F.sort_array(F.collect_list(interval)).alias("_runs"))
+
+
 def prefix_tree(turns: DataFrame, rank_file: str) -> tuple[DataFrame, DataFrame]:
     """The nodes of all conversations, and where each conversation ends.
 
@@ -165,24 +194,18 @@ def prefix_tree(turns: DataFrame, rank_file: str) -> tuple[DataFrame, DataFrame]
     all nodes; each row with a null ``conv_id`` is a conversation of its own. An
     empty table gives two empty ones.
     """
-    paths = turn_paths(turns)
-    nodes = stored(written_nodes(paths, rank_file), "chat-tree")
-    steps = stored(paths.select("conv_id", "talk", "path", "depth"), "chat-steps")
-    places = nodes.select("path", F.col("talk").alias("_owner"), "start", (F.col("start") + F.col("n_tokens")).alias("end"))
-    passed = steps.join(places, "path").groupBy("talk", "_owner").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("depth").alias("depth")
-    )
-    runs = passed.groupBy("talk").agg(F.sort_array(F.collect_list(F.struct("start", "end", "depth"))).alias("_runs"))
-    entered = F.filter("_runs", lambda x: x["start"] <= F.col("start"))
-    before = F.transform("_runs", lambda x: F.struct(x["start"].alias("start"), F.least(x["end"], F.col("start")).alias("end"), x["depth"].alias("depth")))
-    joined = nodes.join(runs, "talk").withColumn("_runs", entered).withColumn("run", F.element_at("_runs", -1)["start"])
-    joined = joined.withColumn("attends", F.filter(before, lambda x: x["start"] < x["end"])).drop("_runs")
+    steps = stored(turn_paths(turns), "chat-steps")
+    runs = stored(branches(steps), "chat-runs")
+    nodes = written_nodes(steps, runs, rank_file)
+    joined = nodes.join(run_intervals(runs, nodes), "talk").withColumn("run", F.element_at("_runs", -1)["start"])
+    own = F.struct(F.col("run").alias("start"), F.col("start").alias("end"), F.element_at("_runs", -1)["depth"].alias("depth"))
+    attends = F.concat(F.slice("_runs", F.lit(1), F.size("_runs") - 1), F.when(F.col("run") < F.col("start"), F.array(own)).otherwise(F.slice("_runs", 1, 0)))
+    tree = stored(joined.withColumn("attends", attends).drop("_runs"), "chat-tree")
     first = F.aggregate("attends", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
-    tree = joined.select(
-        "*", F.sequence(first, first + F.col("n_tokens") - 1).alias("position_ids"), (F.col("role") == TRAINED_ROLE).alias("trained")
-    )
+    positions = F.sequence(first, first + F.col("n_tokens") - 1)
     ends = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.max_by("path", "depth").alias("path"))
-    return tree, ends.unionByName(steps.where("conv_id IS NULL").select("conv_id", "path"))
+    ends = ends.unionByName(steps.where("conv_id IS NULL").select("conv_id", "path"))
+    return tree.select("*", positions.alias("position_ids"), (F.col("role") == TRAINED_ROLE).alias("trained")), ends
 
 
 def conversations_at(tree: DataFrame, ends: DataFrame) -> DataFrame:

@@ -384,6 +384,23 @@ def test_long_conversations_take_few_intervals_and_rows_without_id_stand_alone(s
     assert {r.conv_id: template.turns(template.text([i for node in r.nodes for i in node.token_ids])) for r in read} == talks
 
 
+def test_chat_tokens_are_written_depth_first(spark):
+    # Made-up conversations: random walks that share their first turns, some of them equal.
+    draw = random.Random(8)
+    rows = [(c, t, "user", f"turn {draw.randint(0, 1)}") for c in range(60) for t in range(draw.randint(1, 7))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    tree, _ = chat_tree.prefix_tree(turns.repartition(5), tokenizer("byte_bpe_50k.tiktoken"))
+    nodes = tree.orderBy("start").collect()
+    talks = {c: tuple(text for conv, _, _, text in rows if conv == c) for c in range(60)}
+    assert len(nodes) == len({talk[:n] for talk in talks.values() for n in range(1, len(talk) + 1)})
+    assert [n.start for n in nodes] == [sum(m.n_tokens for m in nodes[:i]) for i in range(len(nodes))]
+    above = [{i for i, x in enumerate(nodes) if any(part.start <= x.start < part.end for part in n.attends)} for n in nodes]
+    for i, node in enumerate(nodes):
+        assert len(above[i]) == node.depth - 1
+        below = [j for j in range(len(nodes)) if i in above[j]]
+        assert below == list(range(i + 1, i + 1 + len(below)))
+
+
 # --- long and broken texts ------------------------------------------------------------------------------------
 
 
