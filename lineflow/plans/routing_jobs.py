@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lineflow.operators import records
 from lineflow.plans.sql_rules import sql_ints, sql_sales
 from lineflow.sources.tables import stream_table
-from lineflow.streaming.runner import foreach_batch, parquet_route, print_rows, read_batches, routed_batches, text_route
+from lineflow.streaming.runner import foreach_batch, parquet_route, print_rows, read_batches, routed_batches, side_by_side, text_route
 from lineflow.workspace import run_folder
 
 # --- odd/even routing ----------------------------------------------------------
@@ -111,7 +111,7 @@ def odd_even_split_over(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, work + "/routed", "seq long, route string, n int")
 
 
-# --- fan-out of one read to independent sinks ------------------------------------
+# --- fan-out to independent sinks ------------------------------------
 
 
 def sales_fan_out_job(lines: DataFrame, raw: str, valid: str, quarantine: str, checkpoint: str, until_done: bool = True):
@@ -134,10 +134,13 @@ def stream_fan_out_over(spark: SparkSession, folder: str) -> DataFrame:
     """Fan profit_lines and number_lines out to their sinks; returns ``branch, rows`` written per sink."""
     work = run_folder(spark, "fan-out")
     sinks = {name: f"{work}/{name}" for name in ("raw", "valid", "invalid", "main", "even", "odd", "not_int")}
-    sales = stream_table(spark, folder, "profit_lines")
-    sales_fan_out_job(sales, sinks["raw"], sinks["valid"], sinks["invalid"], work + "/sales-checkpoint")
-    numbers = stream_table(spark, folder, "number_lines")
-    split_outputs_job(numbers, sinks["main"], sinks["even"], sinks["odd"], work + "/numbers-checkpoint", sinks["not_int"])
+    sales, numbers = (stream_table(spark, folder, name) for name in ("profit_lines", "number_lines"))
+    side_by_side(spark, {
+        "sales": lambda: sales_fan_out_job(sales, sinks["raw"], sinks["valid"], sinks["invalid"], work + "/sales-checkpoint"),
+        "numbers": lambda: split_outputs_job(
+            numbers, sinks["main"], sinks["even"], sinks["odd"], work + "/numbers-checkpoint", sinks["not_int"]
+        ),
+    })
     written = [read_batches(spark, path, "seq long").select(F.lit(branch).alias("branch")) for branch, path in sinks.items()]
     rows = written[0]
     for more in written[1:]:

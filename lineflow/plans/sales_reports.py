@@ -79,6 +79,41 @@ def monthly_top_products_over(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(records.valid_sales(read_table(spark, folder, "profit_lines")))
 
 
+# --- unusual profits -----------------------------------------------------------------
+
+
+def exact_medians(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The median of ``value`` for each ``key``, as ``name``; ``counts`` has ``n`` for each different value."""
+    whole = Window.partitionBy(key).orderBy(value)
+    upto = F.sum("n").over(whole.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("n").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = counts.select(key, value, upto.alias("_upto"), total.alias("_total"))
+    lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_total"), F.col(value)))
+    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_total"), F.col(value)))
+    return placed.groupBy(key).agg(((lower + upper) / 2).alias(name))
+
+
+def profit_outliers(sales: DataFrame, spreads: int = 50) -> DataFrame:
+    """Sales whose profit is more than ``spreads`` times the usual spread away from what their product usually earns.
+
+    The usual profit is the product's median and the spread the median distance
+    from it, taken as 1 where it is less. Both come from counts of the different
+    profits, so a product with many sales costs no more than one with many prices.
+    """
+    counts = sales.groupBy("product", "profit").agg(F.count("*").alias("n"))
+    usual = exact_medians(counts, "product", "profit", "usual_profit")
+    distance = F.abs(F.col("profit") - F.col("usual_profit"))
+    distances = counts.join(usual, "product").groupBy("product", distance.alias("distance")).agg(F.sum("n").alias("n"))
+    limits = usual.join(exact_medians(distances, "product", "distance", "spread"), "product")
+    far = sales.join(limits, "product").where(distance > spreads * F.greatest("spread", F.lit(1.0)))
+    return far.select("seq", "product", F.col("profit").cast("int").alias("profit"), "usual_profit", "spread")
+
+
+def profit_outliers_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales in profit_lines to review before totals are published."""
+    return profit_outliers(stored(records.valid_sales(read_table(spark, folder, "profit_lines")), "valid-sales"))
+
+
 # --- typed sales table ---------------------------------------------------------------
 
 
@@ -129,3 +164,13 @@ FROM {sql_dated_sales(
     'src, line_no, seq',
 )}
 """
+
+PROFIT_OUTLIERS_SQL = f"""
+WITH sales AS (FROM {sql_valid_sales()}),
+usual AS (SELECT product, median(profit)::DOUBLE AS usual_profit FROM sales GROUP BY product),
+spreads AS (
+  SELECT product, usual_profit, median(abs(profit - usual_profit))::DOUBLE AS spread FROM sales JOIN usual USING (product) GROUP BY ALL
+)
+SELECT seq, product, profit::INTEGER AS profit, usual_profit, spread FROM sales JOIN spreads USING (product)
+WHERE abs(profit - usual_profit) > 50 * greatest(spread, 1)
+"""

@@ -9,7 +9,9 @@ it picks up only what arrived since, which is how a stopped job resumes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +90,21 @@ def foreach_batch(stream: DataFrame, run, checkpoint: str, until_done: bool):
     return start(writer, until_done)
 
 
+def side_by_side(spark: SparkSession, branches: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run streaming jobs at the same time, each with a checkpoint of its own, and return what they return.
+
+    A branch that fails doesn't stop the others: its error is raised when all
+    have ended. Run again, it resumes from its checkpoint and the others find
+    nothing new. A branch can just as well be stopped and run by itself.
+    """
+    with ThreadPoolExecutor(len(branches)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(branch)) for name, branch in branches.items()}
+    failed = {name: job.exception() for name, job in running.items() if job.exception()}
+    if failed:
+        raise RuntimeError(f"failed branches: {', '.join(failed)}") from next(iter(failed.values()))
+    return {name: job.result() for name, job in running.items()}
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int, kind: str) -> None:
     """Write a micro-batch to ``<path>/batch=<id>``.
 

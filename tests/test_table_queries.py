@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from lineflow.plans import delivery_audit
 from lineflow.plans import sales_reports as reports
 from lineflow.plans import table_queries as q
 from tests.oracle import assert_same_rows
@@ -35,6 +36,8 @@ CASES = [
     (reports.monthly_profit_by_sale_month_over, reports.PROFIT_BY_SALE_MONTH_SQL),
     (reports.monthly_top_products_over, reports.TOP_PRODUCTS_SQL),
     (reports.sales_table_load_over, reports.SALES_TABLE_SQL),
+    (reports.profit_outliers_over, reports.PROFIT_OUTLIERS_SQL),
+    (delivery_audit.file_delivery_audit_over, delivery_audit.FILE_DELIVERY_AUDIT_SQL),
 ]
 
 
