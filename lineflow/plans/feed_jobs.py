@@ -15,7 +15,6 @@ from lineflow.plans.sql_rules import sql_ints
 from lineflow.plans.stream_jobs import store_route, word_counts, words_of
 from lineflow.sources import sinks
 from lineflow.sources.tables import read_table, stream_parquet_folder, stream_table
-from lineflow.sources.text import stream_text_scan
 from lineflow.streaming.runner import foreach_batch, parquet_route, print_rows, read_batches, routed_batches, start
 from lineflow.streaming.running_rows import read_running, running_job
 from lineflow.workspace import run_folder
@@ -108,9 +107,12 @@ def live_prefix_running_count_over(spark: SparkSession, folder: str) -> DataFram
     return read_running(spark, work + "/out", "seq long, word string, cnt long")
 
 
-def text_lines_job(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int | None = None, until_done: bool = True):
-    """Store every line of the text files landing in ``folder`` as ``value`` rows."""
-    lines = stream_text_scan(spark, folder, files_per_trigger)
+def text_lines_job(lines: DataFrame, output: str, checkpoint: str, until_done: bool = True):
+    """Store every line of a text stream as ``value`` rows.
+
+    A stopped job resumes with the same ``lines``; making the stream anew lists
+    all of its files once more.
+    """
     writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     return start(writer, until_done)
 

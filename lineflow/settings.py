@@ -10,10 +10,17 @@ starting point rather than a fixed fan-out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
 
+# Spark lists folders and files in up to 10,000 tasks, which take longer to start, and
+# report more to the driver, than the listing itself.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * MIB, min_partitions: int = 200) -> dict[str, str]:
     """Settings for jobs reading about ``input_bytes`` of line tables."""
@@ -39,3 +46,18 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set every entry on the session (runtime SQL settings only)."""
     for name, value in settings.items():
         spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Set every entry on the session for the duration of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    apply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
