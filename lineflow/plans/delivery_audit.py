@@ -16,17 +16,29 @@ FILE_TABLES = ("word_lines", "person_lines", "location_lines", "profit_lines", "
 STEP = 65536
 
 
+# Lines travel in runs of this many numbers of a file, which pack well and leave no file to one task.
+RUN = 4096
+
+
 def delivered_lines(rows: DataFrame) -> DataFrame:
-    """``source, src, line_no, copies, texts``: how often each line was delivered, and with how many different texts."""
-    line = ("source", "src", "line_no")
-    texts = rows.groupBy(*line, "line").agg(F.count("*").alias("copies"))
-    return texts.groupBy(*line).agg(F.sum("copies").alias("copies"), F.count("*").alias("texts"))
+    """``source, src, line_no, copies, conflicting``: how often each line was delivered, and whether its texts differ."""
+    runs = rows.withColumn("_run", F.floor(F.col("line_no") / RUN)).repartition("source", "src", "_run")
+    copies, texts = F.count("*"), F.count("line")
+    differ = F.coalesce(F.min("line") != F.max("line"), F.lit(False)) | ((texts > 0) & (texts < copies))
+    # The number first, as whole numbers sort faster than names.
+    lines = runs.groupBy("line_no", "src", "source", "_run").agg(copies.alias("copies"), differ.alias("conflicting"))
+    return lines.select("source", "src", "line_no", "copies", "conflicting")
 
 
 def missing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``source, src, line_no`` of the numbers from 1 to a file's last line that it has no line for."""
+    """``source, src, line_no`` of the numbers from 1 to a file's last line that it has no line for.
+
+    Files without such numbers are set aside first, so that their lines stay where they are.
+    """
+    files = stored(files.where("missing_cnt > 0").select("source", "src", "last_line"), "incomplete-files")
+    lines = lines.join(files, ["source", "src"], "left_semi")
     firsts = F.sequence(*[c.cast("long") for c in (F.lit(1), F.col("last_line"), F.lit(STEP))])
-    steps = files.where("missing_cnt > 0").select("source", "src", "last_line", F.explode(firsts).alias("_first"))
+    steps = files.select("source", "src", "last_line", F.explode(firsts).alias("_first"))
     last = F.least(F.col("_first") + STEP - 1, F.col("last_line"))
     numbers = F.sequence(F.col("_first").cast("int"), last.cast("int"))
     expected = steps.select("source", "src", F.explode(numbers).alias("line_no"))
@@ -49,9 +61,10 @@ def file_delivery_audit_job(rows: DataFrame, issues: str) -> DataFrame:
         F.max("line_no").alias("last_line"),
         (last - F.count_if(F.col("line_no") >= 1)).alias("missing_cnt"),
         F.count_if(F.col("copies") > 1).alias("repeated_cnt"),
-        F.count_if(F.col("texts") > 1).alias("conflicting_cnt"),
+        F.count_if("conflicting").alias("conflicting_cnt"),
     )
-    conflicts = lines.where("texts > 1").select("source", "src", "line_no", F.lit("conflicting").alias("issue"))
+    files = stored(files, "audited-files")
+    conflicts = lines.where("conflicting").select("source", "src", "line_no", F.lit("conflicting").alias("issue"))
     found = missing_lines(lines, files).withColumn("issue", F.lit("missing")).unionByName(conflicts)
     found.write.mode("overwrite").partitionBy("issue").parquet(issues)
     return files

@@ -41,6 +41,13 @@ def test_missing_and_conflicting_lines_are_listed(spark, scratch, monkeypatch):
     assert issues == {("missing", "t", "a", n) for n in range(3, 9)} | {("conflicting", "t", "a", 10), ("conflicting", "u", "a", 1)}
 
 
+def test_delivered_lines_travel_once(spark):
+    rows = [("t", "a", 1, None), ("t", "a", 1, None), ("t", "a", 2, ""), ("t", "a", 2, None), ("t", "a", 5000, "x"), ("t", None, None, "x"), ("t", None, None, "X")]
+    lines = delivery_audit.delivered_lines(spark.createDataFrame(rows, "source string, src string, line_no int, line string"))
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in lines.collect()} == {("t", "a", 1, 2, False), ("t", "a", 2, 2, True), ("t", "a", 5000, 1, False), ("t", None, None, 2, True)}
+
+
 def test_an_even_number_of_profits_has_its_median_between(spark):
     sales = spark.createDataFrame([(i, "p", x) for i, x in enumerate([1, 2, 2, 3, 60, -48])] + [(9, "q", 7)], "seq long, product string, profit long")
     assert [tuple(r) for r in sales_reports.profit_outliers(sales, 50).collect()] == [(4, "p", 60, 2.0, 1.0)]
