@@ -63,15 +63,27 @@ def load_text_lines(spark: SparkSession, folder: str, output: str, source: str,
         F.monotonically_increasing_id().alias("row"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     ).write.parquet(blocks)
-    rows = spark.read.schema("src string, file string, block long, row long, line string").parquet(blocks)
+    numbered = numbered_lines(spark.read.schema("src string, file string, block long, row long, line string").parquet(blocks), source)
+    numbered.write.mode("overwrite").parquet(output)
+    return spark.read.schema(numbered.schema).parquet(output)
+
+
+def numbered_lines(rows: DataFrame, source: str) -> DataFrame:
+    """``source, src, line_no, line, seq`` of the stored blocks' ``src, file, block, row, line``.
 
-    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    counted = rows.groupBy("file", "block").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    Lines meet the place of their block by a hash of its path and start, so
+    that they travel without the long path and wait unsorted. The rows of a
+    block follow each other, which tells blocks of one hash apart.
+    """
+    before = Window.orderBy("src", "file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = rows.groupBy("src", "file", "block").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count("*").alias("lines"))
     placed = counted.withColumn("start", F.coalesce(F.sum("lines").over(before), F.lit(0)))
     placed = placed.withColumn("file_start", F.min("start").over(Window.partitionBy("file")))
+
+    key = F.xxhash64("file", "block").alias("key")
+    places = placed.select(key, "src", "first", "last", "start", "file_start").hint("shuffle_hash")
+    found = rows.select(key, "row", "line").join(places, "key").where(F.col("row").between(F.col("first"), F.col("last")))
     seq = F.col("start") + F.col("row") - F.col("first")
-    numbered = rows.join(placed, ["file", "block"]).select(
+    return found.select(
         F.lit(source).alias("source"), "src", (seq - F.col("file_start") + 1).cast("int").alias("line_no"), "line", seq.alias("seq")
     )
-    numbered.write.mode("overwrite").parquet(output)
-    return spark.read.schema(numbered.schema).parquet(output)

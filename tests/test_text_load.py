@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from lineflow.plans import batch_jobs
-from lineflow.sources.text import load_text_lines
+from lineflow.sources.text import load_text_lines, numbered_lines
 
 
 def write(folder, name, text):
@@ -28,6 +28,16 @@ def test_lines_are_numbered_across_blocks_of_a_file(spark, scratch):
         assert loaded == [(i + 1, line.removesuffix("\r")) for i, line in enumerate(lines)]
 
 
+def test_numbering_leaves_lines_unsorted_and_paths_behind(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [("a", "f", 0, 5, "x"), ("a", "f", 0, 6, "y"), ("a", "f", 9, 2, "z"), ("b", "g", 0, 7, "x")]
+    numbered = numbered_lines(session.createDataFrame(rows, "src string, file string, block long, row long, line string"), "t")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(tuple(r) for r in numbered.collect()) == [("t", "a", 1, "x", 0), ("t", "a", 2, "y", 1), ("t", "a", 3, "z", 2), ("t", "b", 1, "x", 3)]
+
+
 def test_jobs_take_text_folders(spark, scratch):
     write(scratch + "/words", "a.txt", "Nora\nOla\nNora\r\nNils")
     counts = batch_jobs.prefix_word_count_job(spark, scratch + "/words", scratch + "/counts", text=True)
