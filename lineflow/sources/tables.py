@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """``path`` and its own file system, shared storage included."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,19 +31,19 @@ def _file_system(spark: SparkSession, path: str):
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; a missing path is an error."""
-    found, files = _file_system(spark, path)
+    found, files = file_system(spark, path)
     return files.getFileStatus(found).isDirectory()
 
 
 def holds_files(spark: SparkSession, path: str) -> bool:
     """Whether the folder ``path`` exists and has something in it."""
-    found, files = _file_system(spark, path)
+    found, files = file_system(spark, path)
     return files.exists(found) and len(files.listStatus(found)) > 0
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` has finished."""
-    marker, files = _file_system(spark, path.rstrip("/") + "/_SUCCESS")
+    marker, files = file_system(spark, path.rstrip("/") + "/_SUCCESS")
     return files.exists(marker)
 
 
