Running average: parse the sales lines once

Symptom: running_avg_batch scanned and parsed every sales line twice, once for the running values and once for the totals of earlier blocks.
Evidence: two scan stages of 3.43 million lines each took 95 s and 78 s of the query's task time, the window and the write 10 s.
Fix: rows are shuffled once by month and block, and the running values and the block totals both read that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 455 s, shuffle 0.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4809 -> 1781 s, shuffle 1.97 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.88 GB, longest task 68 -> 42 s, peak JVM execution memory of a task 673 -> 707 MB; with hot keys, at 1 GB of input CPU 962 -> 459 s, shuffle 0.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,10 +10,10 @@ So the prefix sums are computed in two phases:
 
 1. Rows are cut into blocks of ``block`` consecutive ``seq`` values. Each
    ``(key, block)`` group is small and is scanned by an ordinary window.
-2. Per key, the totals of earlier blocks (one row per block, pre-aggregated
-   before their shuffle) are summed by a second, tiny window and joined back
-   on ``(key, block)``. The big side is already hash-partitioned and sorted on
-   exactly those columns by phase 1, so only the small offsets table moves.
+2. Per key, the totals of earlier blocks (one row per block) are summed by a
+   second, tiny window and joined back on ``(key, block)``. The big side is
+   already hash-partitioned and sorted on exactly those columns by phase 1, so
+   only the small offsets table moves.
 
 Rows that share a ``seq`` are identical redeliveries; a ``ROWS`` frame counts
 each of them, and their relative order cannot change any output value.
@@ -30,6 +30,10 @@ DEFAULT_BLOCK = 1 << 16
 _BLK = "_blk"
 
 
+# The block of rows without an order value: before all others, as nulls sort first.
+_UNORDERED = -(1 << 63)
+
+
 def block_of(order: str, block: int) -> Column:
     """Block number of an order value; monotone in ``order``."""
     return F.expr(f"`{order}` div {int(block)}")
@@ -46,6 +50,7 @@ def running_totals(
     init_sums: dict[str, int] | None = None,
     init_count: int = 0,
     base: DataFrame | None = None,
+    one_shuffle: bool = False,
 ) -> DataFrame:
     """Add running sums, a running count and first-row values per ``key``.
 
@@ -58,6 +63,11 @@ def running_totals(
     ``base`` continues earlier totals: one row per key with the output names
     of ``sums``, ``count`` and ``firsts``. Its values are added before every
     row of the key and its first-row values win.
+
+    With ``one_shuffle``, both phases read the rows from one shuffle, so that
+    ``df`` is worked out once. This is for a ``df`` of no more columns than are
+    named here, when the caller uses them all: if the phases need different
+    columns, Spark shuffles the rows for each.
     """
     sums = dict(sums or {})
     firsts = dict(firsts or {})
@@ -65,23 +75,27 @@ def running_totals(
     count_name = count or "_cnt"
     cols = df.columns
 
-    staged = df.withColumn(_BLK, block_of(order, block))
+    staged = df.withColumn(_BLK, F.coalesce(block_of(order, block), F.lit(_UNORDERED)))
+    if one_shuffle:
+        staged = staged.repartition(key, _BLK)
     w_row = Window.partitionBy(key, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_exprs = [F.sum(F.col(src).cast("bigint")).over(w_row).alias(f"_ls_{out}") for out, src in sums.items()]
     local_exprs.append(F.count(F.lit(1)).over(w_row).alias("_lc"))
     local = staged.select(*cols, _BLK, *local_exprs)
 
-    # Block totals come straight from the input with a map-side partial
-    # aggregate, so only one row per (key, block) and map task is shuffled
-    # for them; the full rows are shuffled once, for the window above.
-    block_exprs = [F.sum(F.col(src).cast("bigint")).alias(f"_bs_{out}") for out, src in sums.items()]
+    # Without a shuffle in common, block totals come straight from the input
+    # with a map-side partial aggregate, so only one row per (key, block) and
+    # map task is shuffled for them; the full rows are shuffled once, for the
+    # window above. Blocks follow each other by their first row.
+    block_exprs = [F.min(order).alias("_start")]
+    block_exprs += [F.sum(F.col(src).cast("bigint")).alias(f"_bs_{out}") for out, src in sums.items()]
     block_exprs.append(F.count(F.lit(1)).alias("_bc"))
     if firsts:
         block_exprs.append(F.min_by(F.struct(*[F.col(src).alias(out) for out, src in firsts.items()]), F.col(order)).alias("_bf"))
     blocks = staged.groupBy(key, _BLK).agg(*block_exprs)
 
-    w_before = Window.partitionBy(key).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy(key).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_before = Window.partitionBy(key).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    w_upto = Window.partitionBy(key).orderBy("_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset_exprs = [
         (F.coalesce(F.sum(f"_bs_{out}").over(w_before), F.lit(0)) + F.lit(int(init_sums.get(out, 0)))).alias(f"_os_{out}")
         for out in sums
@@ -106,7 +120,7 @@ def running_totals(
             *([F.coalesce(F.col("_p_first"), F.col("_first")).alias("_first")] if firsts else []),
         )
 
-    joined = local.join(offsets, [key, _BLK], "inner")
+    joined = local.join(offsets, [key, _BLK], "inner").where(F.col(order).isNotNull())
     out_exprs = [(F.col(f"_ls_{o}") + F.col(f"_os_{o}")).alias(o) for o in sums]
     if count:
         out_exprs.append((F.col("_lc") + F.col("_oc")).alias(count))
@@ -169,7 +183,9 @@ def running_fold(
 
 def running_average(sales: DataFrame, key: str = "month", order: str = "seq", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Running average profit per key: ``seq, key, cnt, avg_profit`` (unrounded double)."""
-    out = running_totals(sales.select(order, key, "profit"), key, order, sums={"profit_sum": "profit"}, count="cnt", block=block)
+    out = running_totals(
+        sales.select(order, key, "profit"), key, order, sums={"profit_sum": "profit"}, count="cnt", block=block, one_shuffle=True
+    )
     return out.select(order, key, "cnt", (F.col("profit_sum") / F.col("cnt")).alias("avg_profit"))
 
 
