@@ -59,15 +59,11 @@ class RunningRows:
     def changed(self, spark: SparkSession, since: int, until: int) -> DataFrame:
         """Running rows of batches up to ``until`` that are new or changed after batch ``since``."""
         rows = spark.read.parquet(f"{self.state}/rows").where(F.col("batch") <= until)
-        if since >= 0:
-            new = rows.where(F.col("batch") > since).groupBy(self.key).agg(F.min(self.order).alias("_from"))
-            rows = rows.join(new, self.key)
-        else:
-            rows = rows.withColumn("_from", F.col(self.order))
-        rows = rows.drop("batch")
-        running = running_totals(
-            rows, self.key, self.order, self.sums, self.count, self.firsts, self.block, self.init_sums, self.init_count
-        )
+        settings = (self.key, self.order, self.sums, self.count, self.firsts, self.block, self.init_sums, self.init_count)
+        if since < 0:
+            return running_totals(rows.drop("batch"), *settings, one_shuffle=True)
+        new = rows.where(F.col("batch") > since).groupBy(self.key).agg(F.min(self.order).alias("_from"))
+        running = running_totals(rows.join(new, self.key).drop("batch"), *settings)
         return running.where(F.col(self.order) >= F.col("_from")).drop("_from")
 
     # --- an open feed: totals per key, and the rows since its first change ------------------
@@ -215,8 +211,11 @@ def current_text_route(table: str, path: str, text: Callable[[DataFrame], DataFr
 
 def read_running(spark: SparkSession, path: str, schema: str, order: str = "seq") -> DataFrame:
     """The current running rows of an output: each ``order`` value as its last batch left it."""
-    if not batches_in(spark, path):
+    batches = batches_in(spark, path)
+    if not batches:
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(path)
+    if len(batches) == 1:
+        return rows.drop("batch")
     last = Window.partitionBy(order)
     return rows.withColumn("_last", F.max("batch").over(last)).where("batch = _last").drop("batch", "_last")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from lineflow.operators import running
+from lineflow.plans import stream_jobs
+from lineflow.streaming.running_rows import read_running
 
 SALES = "seq long, month string, category string, product string, profit long"
 # Made-up sales: repeated, without a month, without a place in the order.
@@ -38,3 +40,22 @@ def test_running_average_of_odd_rows(spark, scratch):
     # A row without a place in the order counts before all others, and has no row of its own.
     want = [(1, "June", 2, 55.0), (2, "June", 3, 115 / 3), (2, "June", 4, 30.0), (9, "June", 5, 119 / 5), (9, "", 1, 4.0)]
     assert sorted(map(tuple, rows)) == sorted(want)
+
+
+def test_stream_that_ends_reads_its_stored_rows_once(spark, scratch):
+    totals = stream_jobs.month_totals(scratch, block=2)
+    totals.store(spark.createDataFrame(ROWS, SALES), 0)
+    found = totals.changed(spark, since=-1, until=0)
+    plan = executed_plan(found)
+    assert plan.count("FileScan") == 1
+    assert "ReusedExchange" in plan
+    sums = sorted((r.seq, r.month, r.profit_sum, r.cnt) for r in found.collect())
+    assert sums == [(1, "June", 110, 2), (2, "June", 115, 3), (2, "June", 120, 4), (9, "", 4, 1), (9, "June", 119, 5)]
+
+
+def test_output_of_one_batch_is_read_without_a_shuffle(spark, scratch):
+    rows = spark.createDataFrame(ROWS, SALES)
+    rows.write.parquet(scratch + "/out/batch=0")
+    found = read_running(spark, scratch + "/out", SALES)
+    assert "Exchange" not in executed_plan(found)
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.collect()))
