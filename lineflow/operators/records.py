Sales lines: drop invalid ones before taking their columns

Symptom: running_avg_batch spent most of its CPU on parsing, as do other queries over valid sales.
Evidence: the scan stage took 39 s of 45 s of task time; its filter repeated the whole validity check for each tested column and split a line seven times.
Fix: valid lines are picked by their profit alone, and their columns are then taken without checking again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 455 s, shuffle 0.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4809 -> 1781 s, shuffle 1.97 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.88 GB, longest task 68 -> 42 s, peak JVM execution memory of a task 673 -> 707 MB; with hot keys, at 1 GB of input CPU 962 -> 459 s, shuffle 0.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -51,35 +51,39 @@ def sales_columns(line: Column) -> dict[str, Column]:
     return _sales_from(java_split_fields(line))
 
 
-def _sales_from(fields: Column) -> dict[str, Column]:
-    profit = int32_or_null(fields[4])
-    valid = F.coalesce((F.size(fields) >= 5) & profit.isNotNull(), F.lit(False))
-    return {
-        "valid": valid,
-        "month": F.when(valid, fields[1]),
-        "category": F.when(valid, fields[2]),
-        "product": F.when(valid, fields[3]),
-        "profit": F.when(valid, profit),
-        "cnt": F.when(valid, F.lit(1)),
+def _sales_from(fields: Column, all_valid: bool = False) -> dict[str, Column]:
+    """The columns of a line's fields. With ``all_valid``, the lines were checked before and aren't for each column."""
+    # A line of fewer than five fields has no profit.
+    profit = int32_or_null(F.get(fields, F.lit(4)))
+    valid = profit.isNotNull()
+    columns = {
+        "month": F.get(fields, F.lit(1)),
+        "category": F.get(fields, F.lit(2)),
+        "product": F.get(fields, F.lit(3)),
+        "profit": profit,
+        "cnt": F.lit(1),
     }
+    return {"valid": valid} | {name: c if all_valid else F.when(valid, c) for name, c in columns.items()}
 
 
-def parse_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def parse_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",), only_valid: bool = False) -> DataFrame:
     """Parse sales lines into month, category, product, int profit and a count of one.
 
-    The fields are split once per line and shared by every output column.
+    The fields are split once per line and shared by every output column. With
+    ``only_valid``, other lines are dropped first: a filter on the parsed
+    columns would split the line again for each of them.
     """
     split = lines.select(*keep, java_split_fields(F.col("line")).alias("_fields"))
-    cols = _sales_from(F.col("_fields"))
+    if only_valid:
+        split = split.where(_sales_from(F.col("_fields"))["valid"])
+    cols = _sales_from(F.col("_fields"), only_valid)
     return split.select(*keep, *[c.alias(name) for name, c in cols.items()])
 
 
 def valid_sales(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Only the valid sales records, with ``profit`` widened to 64 bits for summing."""
-    return (
-        parse_sales(lines, keep)
-        .where("valid")
-        .select(*keep, "month", "category", "product", F.col("profit").cast("bigint").alias("profit"))
+    return parse_sales(lines, keep, only_valid=True).select(
+        *keep, "month", "category", "product", F.col("profit").cast("bigint").alias("profit")
     )
 
 

@@ -1,8 +1,8 @@
-"""Running values read and shuffle their rows once, and keep odd rows as they were."""
+"""Running values and their sales are worked out once, and odd rows stay as they were."""
 
 from __future__ import annotations
 
-from lineflow.operators import running
+from lineflow.operators import records, running
 from lineflow.plans import stream_jobs
 from lineflow.streaming.running_rows import read_running
 
@@ -59,3 +59,16 @@ def test_output_of_one_batch_is_read_without_a_shuffle(spark, scratch):
     found = read_running(spark, scratch + "/out", SALES)
     assert "Exchange" not in executed_plan(found)
     assert sorted(map(str, found.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_valid_sales_are_checked_once(spark, scratch):
+    # Made-up lines: valid, with too few fields, with a wrong profit, with more fields, empty and missing.
+    lines = ["d,June,a,x,10", "d,June,a,10", "d,June,a,x,1x", "d,,,,７,more", ",,,,5", "d,June,a,x,,", "", ",,,,", "June", None]
+    spark.createDataFrame(list(enumerate(lines)), "seq long, line string").write.parquet(scratch + "/lines")
+    table = spark.read.parquet(scratch + "/lines")
+    found = records.valid_sales(table)
+    assert sorted(map(tuple, found.collect())) == [(0, "June", "a", "x", 10), (3, "", "", "", 7), (4, "", "", "", 5)]
+    assert [r.seq for r in records.parse_sales(table).where("valid").orderBy("seq").collect()] == [0, 3, 4]
+    condition = next(line for line in executed_plan(found.where("month is not null")).splitlines() if " Filter " in line)
+    # Two for the profit and one for the month.
+    assert condition.count("split(") <= 3
